@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions import json as J
+from shoptide.sources.messages import distinct_messages
 
 DATA_SCHEMA = "struct<data: map<string,string>>"
 
 
+def change_messages(raw: DataFrame) -> DataFrame:
+    """Distinct change messages, parsed once: variant ``v`` and the text map ``_data``."""
+    return distinct_messages(
+        raw,
+        {"v": J.parse, "_data": lambda text: F.from_json(text, DATA_SCHEMA).getField("data")},
+    )
+
+
 def classify_changes(messages: DataFrame) -> DataFrame:
     """Parse each change message; ``reason`` is null for usable changes.
 
@@ -23,7 +32,7 @@ def classify_changes(messages: DataFrame) -> DataFrame:
     (normalised), ``commit_ts``, ``data`` (every key as text, numbers as
     written) and ``pk`` (``data.id``).
     """
-    df = messages.withColumn("v", J.parse(F.col("payload")))
+    df = messages if "v" in messages.columns else change_messages_parse(messages)
     v = F.col("v")
     is_obj = F.coalesce(J.is_object_text(F.col("payload"), v), F.lit(False))
     table = J.text(v, "$.table")
@@ -33,7 +42,7 @@ def classify_changes(messages: DataFrame) -> DataFrame:
         .when(J.key_count(v, "$.data") < 1, F.lit("no_data"))
     )
     raw_type = J.text(v, "$.type")
-    data = F.from_json(F.col("payload"), DATA_SCHEMA).getField("data")
+    data = F.col("_data")
     return (
         df.withColumn("reason", reason)
         .withColumn("source_table", table)
@@ -43,6 +52,13 @@ def classify_changes(messages: DataFrame) -> DataFrame:
         .withColumn("commit_ts", J.strict_int(v, "$.ts"))
         .withColumn("data", F.when(F.col("reason").isNull(), data))
         .withColumn("pk", F.try_element_at(F.col("data"), F.lit("id")))
+        .drop("_data")
+    )
+
+
+def change_messages_parse(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("v", J.parse(F.col("payload"))).withColumn(
+        "_data", F.from_json(F.col("payload"), DATA_SCHEMA).getField("data")
     )
 
 

@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 from shoptide.config import DEFAULT_CLOCK, Clock
 from shoptide.functions import json as J
 from shoptide.functions.time import business_day
+from shoptide.sources.messages import distinct_messages
 
 COMMON_FIELDS = ("mid", "ar", "ch", "vc", "uid")
 
 
+def log_messages(raw: DataFrame) -> DataFrame:
+    """Distinct log messages with their payload parsed once (variant ``v``)."""
+    return distinct_messages(raw, {"v": J.parse})
+
+
 def classify_logs(messages: DataFrame) -> DataFrame:
     """Parse each message and tag it with ``reason`` (null when usable) and ``kind``.
 
     Adds a variant column ``v`` for later field access, plus ``ts``, ``mid`` and
     the raw ``is_new`` claim.  ``kind`` is 'start', 'page' or 'reject'.
     """
-    v = J.parse(F.col("payload"))
-    df = messages.withColumn("v", v)
+    df = messages if "v" in messages.columns else messages.withColumn("v", J.parse(F.col("payload")))
     is_obj = J.is_object_text(F.col("payload"), F.col("v"))
     ts = J.strict_int(F.col("v"), "$.ts")
     reason = (

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shoptide.config import DEFAULT_CLOCK, STATS_WINDOW_MS, Clock
 from shoptide.operators import cdc, dims, logs, orders, stats, traffic
 from shoptide.session import ensure_utc
-from shoptide.sources.messages import distinct_messages
 from shoptide.sources.tables import Warehouse
 
 SNAPSHOT_TABLES = ("user_info", "sku_info", "spu_info", "base_trademark", "base_category3", "base_province")
@@ -27,12 +26,13 @@ class Inputs:
         self.spark = spark
         self.wh = Warehouse(spark, base_dir)
         self.clock = clock
+        self._plans: dict = {}
 
     # Behaviour log -----------------------------------------------------
 
     @cached_property
     def log_messages(self) -> DataFrame:
-        return distinct_messages(self.wh.app_log())
+        return logs.log_messages(self.wh.app_log())
 
     @cached_property
     def log_classified(self) -> DataFrame:
@@ -63,14 +63,17 @@ class Inputs:
         return traffic.bounces(self.pages)
 
     def visitor_stats(self, window_ms: int = STATS_WINDOW_MS, align_to_zone: bool = False) -> DataFrame:
-        measures = traffic.visitor_measures(self.pages, self.visits, self.jumps)
-        return traffic.visitor_stats(measures, window_ms, self.clock, align_to_zone)
+        def build():
+            measures = traffic.visitor_measures(self.pages, self.visits, self.jumps)
+            return traffic.visitor_stats(measures, window_ms, self.clock, align_to_zone)
+
+        return self._memo(("visitor_stats", window_ms, align_to_zone), build)
 
     # Change records ----------------------------------------------------
 
     @cached_property
     def change_messages(self) -> DataFrame:
-        return distinct_messages(self.wh.db_changes())
+        return cdc.change_messages(self.wh.db_changes())
 
     @cached_property
     def changes_classified(self) -> DataFrame:
@@ -149,25 +152,33 @@ class Inputs:
     def lines(self) -> DataFrame:
         return orders.order_lines(self.orders, self.details, clock=self.clock)
 
+    def _memo(self, key, build):
+        if key not in self._plans:
+            self._plans[key] = build()
+        return self._plans[key]
+
     def enriched(self, as_of=None) -> DataFrame:
-        return orders.enrich_lines(
+        return self._memo(("enriched", as_of), lambda: orders.enrich_lines(
             self.lines, self.wh.table("base_province"), self.wh.table("user_info"), self.products, as_of
-        )
+        ))
 
     def wide(self, as_of=None) -> DataFrame:
-        return orders.order_wide(self.enriched(as_of))
+        return self._memo(("wide", as_of), lambda: orders.order_wide(self.enriched(as_of)))
 
     def paid(self, as_of=None) -> DataFrame:
-        return orders.payment_wide(self.payments, self.wide(as_of), clock=self.clock)
+        return self._memo(("paid", as_of), lambda: orders.payment_wide(self.payments, self.wide(as_of), clock=self.clock))
 
     # Statistics --------------------------------------------------------
 
     def province_stats(self, window_ms: int = STATS_WINDOW_MS) -> DataFrame:
-        return stats.province_stats(self.wide(), window_ms, self.clock)
+        return self._memo(("province_stats", window_ms), lambda: stats.province_stats(self.wide(), window_ms, self.clock))
 
     def product_stats(self, window_ms: int = STATS_WINDOW_MS) -> DataFrame:
-        items = stats.product_items(
-            self.log_events, self.favors, self.carts, self.comments,
-            self.wide(), self.paid(), self.refunds, self.clock,
-        )
-        return stats.product_stats(stats.product_measures(items, window_ms), self.products, self.clock)
+        def build():
+            items = stats.product_items(
+                self.log_events, self.favors, self.carts, self.comments,
+                self.wide(), self.paid(), self.refunds, self.clock,
+            )
+            return stats.product_stats(stats.product_measures(items, window_ms), self.products, self.clock)
+
+        return self._memo(("product_stats", window_ms), build)

@@ -7,21 +7,33 @@ message per distinct payload text survives, at its smallest ``msg_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_messages(raw: DataFrame) -> DataFrame:
+def distinct_messages(raw: DataFrame, parsed: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per distinct payload text: its smallest msg_id and that row's msg_time.
 
     A single hash aggregate on the payload; partial aggregation before the
     shuffle collapses copies map-side, so a payload repeated many times (for
     example empty lines) does not create a hot reducer.
+
+    ``parsed`` maps output names to functions of the payload column (for
+    example its JSON parse).  They are evaluated once per distinct message,
+    after the shuffle, inside a one-element ``inline``: the optimizer cannot
+    push later filters on parsed fields beneath a generator, so the text is
+    never re-parsed for each field a filter reads.
     """
-    return raw.groupBy("payload").agg(
+    msgs = raw.groupBy("payload").agg(
         F.min("msg_id").alias("msg_id"),
         F.min_by("msg_time", "msg_id").alias("msg_time"),
-    ).select("msg_id", "msg_time", "payload")
+    )
+    if not parsed:
+        return msgs.select("msg_id", "msg_time", "payload")
+    once = F.array(F.struct(*[fn(F.col("payload")).alias(name) for name, fn in parsed.items()]))
+    return msgs.select("msg_id", "msg_time", "payload", F.inline(once))
 
 
 def distinct_msg_ids(raw: DataFrame) -> DataFrame:

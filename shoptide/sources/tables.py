@@ -20,9 +20,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        """The table's DataFrame; one per name, so every use shares one scan plan."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.base_dir, name)
+        return self._tables[name]
 
     def app_log(self) -> DataFrame:
         return self.table("app_log")
