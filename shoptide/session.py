@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -44,15 +45,19 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A fallback is only used where the setting is unset (local tests); it is
-    then registered so later ``checkpoint()`` calls use it too.
+    When the setting is unset, ``fallback`` is used; without one, a fresh
+    local folder is made, but only for local-mode sessions, since a
+    machine-local folder would not survive a lost executor on a cluster.
+    The chosen folder is registered so later ``checkpoint()`` calls use it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder as fallback")
-    if "://" not in fallback:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        fallback = tempfile.mkdtemp(prefix="shoptide-checkpoints-")
+    elif "://" not in fallback:
         os.makedirs(fallback, exist_ok=True)
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
