@@ -44,6 +44,12 @@ def strict_int(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(sub) == F.lit("BIGINT"), _get(v, path, "bigint"))
 
 
+def strict_text(v: Column, path: str) -> Column:
+    """Field as text only when the JSON value is a string."""
+    sub = _get(v, path, "variant")
+    return F.when(F.schema_of_variant(sub) == F.lit("STRING"), _get(v, path, "string"))
+
+
 def strict_int_type(v: Column, path: str, type_: str) -> Column:
     sub = _get(v, path, "variant")
     return F.when(F.schema_of_variant(sub) == F.lit("BIGINT"), _get(v, path, type_))

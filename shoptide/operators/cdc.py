@@ -134,6 +134,24 @@ def dim_provision(rules: DataFrame) -> DataFrame:
     )
 
 
+def insert_rule_columns(rules: DataFrame, source_table: str) -> list[str] | None:
+    """Trimmed column list of a table's dimension insert rule; None when it lists none.
+
+    The rule table is a small control table, so its one matching row is read
+    on the driver to prune the snapshot scan to the listed columns.
+    """
+    row = (
+        normalise_rules(rules)
+        .filter((F.col("source_table") == source_table) & (F.col("operate_type") == "insert") & (F.col("kind") == "dim"))
+        .select("sink_columns")
+        .first()
+    )
+    if row is None or not row["sink_columns"]:
+        return None
+    cols = [c.strip() for c in row["sink_columns"].split(",")]
+    return [c for c in cols if c]
+
+
 # Typed fact layouts: (column, kind) with kind long, money or text.
 ORDER_INFO = (
     ("id", "long"), ("user_id", "long"), ("province_id", "long"), ("order_status", "text"),

@@ -143,7 +143,7 @@ def start_log(events: DataFrame) -> DataFrame:
         "mid",
         *_common_columns(),
         "is_new",
-        J.text(v, "$.start.entry").alias("entry"),
+        J.strict_text(v, "$.start.entry").alias("entry"),
         J.strict_int(v, "$.start.loading_time").alias("loading_time"),
         "ts",
     )

@@ -101,7 +101,11 @@ class Inputs:
         insert_rules = rules.filter((F.col("operate_type") == "insert") & (F.col("kind") == "dim"))
         maps = None
         for name in source_tables:
-            m = dims.snapshot_map(self.wh.table(name), name, self.clock)
+            snap = self.wh.table(name)
+            listed = cdc.insert_rule_columns(self.rules, name)
+            if listed is not None:
+                snap = snap.select(*[c for c in snap.columns if c in listed])
+            m = dims.snapshot_map(snap, name, self.clock)
             maps = m if maps is None else maps.unionByName(m)
         base = dims.snapshot_cells(maps, insert_rules)
         routed = self.routed.filter(F.col("source_table").isin(*source_tables)) if source_tables != SNAPSHOT_TABLES else self.routed
