@@ -278,3 +278,222 @@ j AS (
 SELECT * FROM j WHERE reason IS NOT NULL
 """
 )
+
+# More log tables -------------------------------------------------------------
+
+START_LOG_SQL = "WITH " + _LOG_EVENTS + """
+SELECT msg_id, mid,
+  json_extract_string(payload, '$.common.ar') AS ar, json_extract_string(payload, '$.common.ch') AS ch,
+  json_extract_string(payload, '$.common.vc') AS vc, json_extract_string(payload, '$.common.uid') AS uid,
+  is_new,
+  CASE WHEN json_type(payload, '$.start.entry') = 'VARCHAR' THEN json_extract_string(payload, '$.start.entry') END AS entry,
+  CASE WHEN json_type(payload, '$.start.loading_time') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(payload, '$.start.loading_time') AS BIGINT) END AS loading_time,
+  ts
+FROM repaired WHERE kind = 'start'
+"""
+
+PAGE_LOG_SQL = "WITH " + _LOG_EVENTS + """
+SELECT msg_id, mid,
+  json_extract_string(payload, '$.common.ar') AS ar, json_extract_string(payload, '$.common.ch') AS ch,
+  json_extract_string(payload, '$.common.vc') AS vc, json_extract_string(payload, '$.common.uid') AS uid,
+  is_new,
+  json_extract_string(payload, '$.page.page_id') AS page_id,
+  json_extract_string(payload, '$.page.last_page_id') AS last_page_id,
+  json_extract_string(payload, '$.page.item') AS item,
+  json_extract_string(payload, '$.page.item_type') AS item_type,
+  CASE WHEN json_type(payload, '$.page.during_time') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(payload, '$.page.during_time') AS BIGINT) END AS during_time,
+  ts
+FROM repaired WHERE kind = 'page'
+"""
+
+DISPLAY_LOG_SQL = "WITH " + _LOG_EVENTS + """,
+elements AS (
+  SELECT e.msg_id, json_extract_string(e.payload, '$.page.page_id') AS page_id, i,
+    json_extract(e.payload, '$.displays[' || i || ']') AS d
+  FROM log_events e,
+    range(CASE WHEN json_type(e.payload, '$.displays') = 'ARRAY' THEN CAST(json_array_length(e.payload, '$.displays') AS BIGINT) ELSE 0 END) t(i)
+  WHERE e.kind = 'page'
+)
+SELECT msg_id, CAST(i + 1 AS INTEGER) AS idx, page_id,
+  json_extract_string(d, '$.display_type') AS display_type,
+  json_extract_string(d, '$.item') AS item,
+  json_extract_string(d, '$.item_type') AS item_type,
+  CASE WHEN json_type(d, '$.order') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(d, '$.order') AS INTEGER) END AS display_order,
+  CASE WHEN json_type(d, '$.pos_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(d, '$.pos_id') AS INTEGER) END AS pos_id
+FROM elements
+"""
+
+SEARCH_PHRASES_SQL = "WITH " + _LOG_EVENTS + """
+SELECT msg_id, mid, json_extract_string(payload, '$.page.item') AS fullword, ts
+FROM log_events
+WHERE kind = 'page' AND json_extract_string(payload, '$.page.page_id') = 'good_list'
+  AND json_extract_string(payload, '$.page.item') IS NOT NULL
+"""
+
+# Change records: cleaning, routing, provisioning -------------------------------
+
+_CHANGE_MAPS = _CHANGES + """,
+change_rows AS (
+  SELECT msg_id, tbl AS source_table,
+    CASE WHEN typ = 'bootstrap-insert' THEN 'insert' ELSE typ END AS operate_type,
+    CASE WHEN json_type(payload, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(payload, '$.ts') AS BIGINT) END AS commit_ts,
+    json_extract_string(payload, '$.data.id') AS pk,
+    map_from_entries(list_transform(json_keys(payload, '$.data'),
+      lambda k: {'key': k, 'value': json_extract_string(payload, '$.data."' || k || '"')})) AS data
+  FROM changes
+)
+"""
+
+CHANGE_CLEAN_SQL = "WITH " + _CHANGE_MAPS + """
+SELECT msg_id, source_table, operate_type, commit_ts, pk, data FROM change_rows
+"""
+
+CHANGE_ROUTING_SQL = "WITH " + _CHANGE_MAPS + """
+SELECT c.msg_id, c.source_table, c.operate_type,
+  CASE lower(r.sink_type) WHEN 'kafka' THEN 'fact' ELSE 'dim' END AS kind,
+  r.sink_table,
+  CASE WHEN coalesce(r.sink_pk, '') = '' THEN 'id' ELSE r.sink_pk END AS sink_pk,
+  CASE WHEN coalesce(r.sink_columns, '') = '' THEN c.data
+       ELSE map_from_entries(list_filter(map_entries(c.data), lambda e: list_contains(string_split(r.sink_columns, ','), e.key)))
+  END AS data
+FROM change_rows c
+JOIN table_process r ON r.source_table = c.source_table AND r.operate_type = c.operate_type
+WHERE lower(r.sink_type) IN ('kafka', 'hbase')
+"""
+
+DIM_PROVISION_SQL = """
+SELECT sink_table AS dim_table,
+  CASE WHEN coalesce(sink_pk, '') = '' THEN 'id' ELSE sink_pk END AS pk,
+  CASE WHEN coalesce(sink_columns, '') = '' THEN []::VARCHAR[]
+       ELSE list_filter(list_transform(string_split(sink_columns, ','), lambda c: trim(c)), lambda c: c <> '') END AS columns,
+  sink_extend AS extend
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY sink_table ORDER BY source_table) AS rn
+  FROM table_process WHERE operate_type = 'insert' AND lower(sink_type) = 'hbase'
+) WHERE rn = 1
+"""
+
+PAYMENT_FACTS_SQL = "WITH " + _CHANGES + """
+SELECT msg_id, """ + ", ".join([
+    _long("id"), _long("order_id"), _long("user_id"), _text("payment_type"), _money("total_amount"),
+    _text("subject"), _text("payment_status"), _text("create_time"), _text("callback_time"),
+]) + """
+FROM changes WHERE tbl = 'payment_info' AND typ = 'update'
+"""
+
+FAVOR_FACTS_SQL = _fact_sql(
+    "favor_info", "'insert', 'bootstrap-insert'",
+    ", ".join([_long("id"), _long("user_id"), _long("sku_id"), _long("spu_id"), _text("is_cancel"), _text("create_time")]),
+)
+
+CART_FACTS_SQL = _fact_sql(
+    "cart_info", "'insert', 'bootstrap-insert'",
+    ", ".join([_long("id"), _long("user_id"), _long("sku_id"), _money("cart_price"), _long("sku_num"),
+               _text("sku_name"), _text("create_time")]),
+)
+
+REFUND_FACTS_SQL = _fact_sql(
+    "order_refund_info", "'insert', 'bootstrap-insert'",
+    ", ".join([_long("id"), _long("user_id"), _long("order_id"), _long("sku_id"), _text("refund_type"),
+               _long("refund_num"), _money("refund_amount"), _text("create_time")]),
+)
+
+COMMENT_FACTS_SQL = _fact_sql(
+    "comment_info", "'insert', 'bootstrap-insert'",
+    ", ".join([_long("id"), _long("user_id"), _long("sku_id"), _long("spu_id"), _long("order_id"),
+               _text("appraise"), _text("create_time")]),
+)
+
+# Wide orders and payments (ages as of the run date) ---------------------------------
+
+_WIDE_FLAGGED = (
+    "o AS (" + ORDER_FACTS_SQL + "), d AS (" + ORDER_DETAIL_FACTS_SQL + """),
+lines AS (
+  SELECT d.id AS detail_id, d.order_id, d.sku_id, d.sku_name, d.order_price, d.sku_num,
+    d.split_total_amount, d.split_activity_amount, d.split_coupon_amount,
+    o.province_id, o.user_id, o.order_status, o.total_amount, o.activity_reduce_amount,
+    o.coupon_reduce_amount, o.original_total_amount, o.feight_fee, o.expire_time, o.create_time, o.operate_time
+  FROM d JOIN o ON d.order_id = o.id AND substr(d.create_time, 1, 10) = substr(o.create_time, 1, 10)
+),
+wide_flagged AS (
+  SELECT l.detail_id, l.order_id, l.sku_id,
+    CASE WHEN s.id IS NOT NULL THEN s.sku_name ELSE l.sku_name END AS sku_name,
+    l.order_price, l.sku_num, l.split_total_amount, l.split_activity_amount, l.split_coupon_amount,
+    l.province_id, l.user_id, l.order_status, l.total_amount, l.activity_reduce_amount, l.coupon_reduce_amount,
+    l.original_total_amount, l.feight_fee, l.expire_time, l.create_time, l.operate_time,
+    CAST(NULL AS DECIMAL(16,2)) AS split_feight_fee,
+    substr(l.create_time, 1, 10) AS create_date, substr(l.create_time, 12, 2) AS create_hour,
+    p.name AS province_name, p.area_code AS province_area_code, p.iso_code AS province_iso_code,
+    p.iso_3166_2 AS province_3166_2_code,
+    CAST(floor(datediff('day', u.birthday, current_date) / 365) AS INTEGER) AS user_age,
+    u.gender AS user_gender, s.spu_id, s.tm_id, s.category3_id, sp.spu_name, t.tm_name, c.name AS category3_name,
+    p.id IS NOT NULL AS prov_hit, u.id IS NOT NULL AS user_hit, s.id IS NOT NULL AS sku_hit,
+    sp.id IS NOT NULL AS spu_hit, c.id IS NOT NULL AS c3_hit, t.id IS NOT NULL AS tm_hit
+  FROM lines l
+  LEFT JOIN base_province p ON p.id = l.province_id
+  LEFT JOIN user_info u ON u.id = l.user_id
+  LEFT JOIN sku_info s ON s.id = l.sku_id
+  LEFT JOIN spu_info sp ON sp.id = s.spu_id
+  LEFT JOIN base_trademark t ON t.id = s.tm_id
+  LEFT JOIN base_category3 c ON c.id = s.category3_id
+)
+"""
+)
+
+ORDER_WIDE_SQL = "WITH " + _WIDE_FLAGGED + """
+SELECT * EXCLUDE (prov_hit, user_hit, sku_hit, spu_hit, c3_hit, tm_hit) FROM wide_flagged
+"""
+
+DIM_LOOKUP_MISSES_SQL = "WITH " + _WIDE_FLAGGED + """
+SELECT 'province' AS dimension, count(*) FILTER (WHERE province_id IS NULL) AS null_keys,
+  count(province_id) AS lookups, count(*) FILTER (WHERE province_id IS NOT NULL AND NOT prov_hit) AS misses FROM wide_flagged
+UNION ALL SELECT 'user', count(*) FILTER (WHERE user_id IS NULL), count(user_id),
+  count(*) FILTER (WHERE user_id IS NOT NULL AND NOT user_hit) FROM wide_flagged
+UNION ALL SELECT 'sku', count(*) FILTER (WHERE sku_id IS NULL), count(sku_id),
+  count(*) FILTER (WHERE sku_id IS NOT NULL AND NOT sku_hit) FROM wide_flagged
+UNION ALL SELECT 'spu', count(*) FILTER (WHERE spu_id IS NULL), count(spu_id),
+  count(*) FILTER (WHERE spu_id IS NOT NULL AND NOT spu_hit) FROM wide_flagged
+UNION ALL SELECT 'category3', count(*) FILTER (WHERE category3_id IS NULL), count(category3_id),
+  count(*) FILTER (WHERE category3_id IS NOT NULL AND NOT c3_hit) FROM wide_flagged
+UNION ALL SELECT 'trademark', count(*) FILTER (WHERE tm_id IS NULL), count(tm_id),
+  count(*) FILTER (WHERE tm_id IS NOT NULL AND NOT tm_hit) FROM wide_flagged
+"""
+
+_PAYMENTS = """,
+pays AS (""" + PAYMENT_FACTS_SQL + """),
+pays_t AS (SELECT *, epoch(try_strptime(callback_time, '%Y-%m-%d %H:%M:%S')) AS cb FROM pays),
+wide_t AS (SELECT *, epoch(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')) AS ot FROM wide_flagged)
+"""
+
+PAYMENT_WIDE_SQL = "WITH " + _WIDE_FLAGGED + _PAYMENTS + """
+SELECT p.id AS payment_id, p.subject, p.payment_type, p.create_time AS payment_create_time, p.callback_time,
+  w.detail_id, w.order_id, w.sku_id, w.sku_name, w.order_price, w.sku_num, w.split_total_amount,
+  w.split_activity_amount, w.split_coupon_amount, w.province_id, p.user_id, w.order_status, p.total_amount,
+  w.activity_reduce_amount, w.coupon_reduce_amount, w.original_total_amount, w.feight_fee,
+  w.create_time AS order_create_time, w.split_feight_fee, w.province_name, w.province_area_code,
+  w.province_iso_code, w.province_3166_2_code, w.user_age, w.user_gender, w.spu_id, w.tm_id, w.category3_id,
+  w.spu_name, w.tm_name, w.category3_name
+FROM pays_t p JOIN wide_t w ON w.order_id = p.order_id AND w.ot BETWEEN p.cb - 1800 AND p.cb
+"""
+
+UNMATCHED_PAYMENTS_SQL = "WITH " + _WIDE_FLAGGED + _PAYMENTS + """,
+per AS (
+  SELECT p.msg_id, p.id AS payment_id, p.order_id, p.callback_time,
+    count(w.detail_id) AS n_lines,
+    count(w.detail_id) FILTER (WHERE w.ot BETWEEN p.cb - 1800 AND p.cb) AS n_in
+  FROM pays_t p LEFT JOIN wide_t w ON w.order_id = p.order_id
+  GROUP BY ALL
+)
+SELECT msg_id, payment_id, order_id, callback_time,
+  CASE WHEN callback_time IS NULL THEN 'no_callback' WHEN n_lines = 0 THEN 'no_order_lines' ELSE 'out_of_range' END AS reason
+FROM per WHERE callback_time IS NULL OR n_in = 0
+"""
+
+PROVINCE_AMOUNTS_DAY_SQL = "WITH " + _WIDE_FLAGGED + """
+SELECT CAST(substr(create_time, 1, 10) AS DATE) AS day, province_id, max(province_name) AS province_name,
+  CAST(sum(coalesce(split_total_amount, 0)) AS DECIMAL(20,2)) AS order_amount
+FROM wide_flagged WHERE try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -26,6 +26,23 @@ CASES = {
     "order_lines": R.ORDER_LINES_SQL,
     "order_lines_tolerance": R.ORDER_LINES_TOLERANCE_SQL,
     "unjoined_order_lines": R.UNJOINED_ORDER_LINES_SQL,
+    "start_log": R.START_LOG_SQL,
+    "page_log": R.PAGE_LOG_SQL,
+    "display_log": R.DISPLAY_LOG_SQL,
+    "search_phrases": R.SEARCH_PHRASES_SQL,
+    "change_clean": R.CHANGE_CLEAN_SQL,
+    "change_routing": R.CHANGE_ROUTING_SQL,
+    "dim_provision": R.DIM_PROVISION_SQL,
+    "payment_facts": R.PAYMENT_FACTS_SQL,
+    "favor_facts": R.FAVOR_FACTS_SQL,
+    "cart_facts": R.CART_FACTS_SQL,
+    "refund_facts": R.REFUND_FACTS_SQL,
+    "comment_facts": R.COMMENT_FACTS_SQL,
+    "order_wide": R.ORDER_WIDE_SQL,
+    "dim_lookup_misses": R.DIM_LOOKUP_MISSES_SQL,
+    "payment_wide": R.PAYMENT_WIDE_SQL,
+    "unmatched_payments": R.UNMATCHED_PAYMENTS_SQL,
+    "province_amounts_day": R.PROVINCE_AMOUNTS_DAY_SQL,
 }
 
 
