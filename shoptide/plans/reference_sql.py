@@ -497,3 +497,92 @@ SELECT CAST(substr(create_time, 1, 10) AS DATE) AS day, province_id, max(provinc
 FROM wide_flagged WHERE try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Windowed statistics without their emission time ---------------------------------
+
+_STT_TEXT = "strftime(make_timestamp((stt_ms + 28800000) * 1000), '%Y-%m-%d %H:%M:%S')"
+_EDT_TEXT = "strftime(make_timestamp((stt_ms + {size} + 28800000) * 1000), '%Y-%m-%d %H:%M:%S')"
+
+VISITOR_STATS_WITHOUT_TS_SQL = "WITH " + _VISITOR_STATS + f"""
+SELECT {_STT_TEXT} AS stt, {_EDT_TEXT.format(size=10000)} AS edt, vc, ch, ar, is_new,
+  uv_ct, pv_ct, sv_ct, uj_ct, dur_sum
+FROM vstats
+"""
+
+VISITOR_STATS_HOURLY_WITHOUT_TS_SQL = "WITH " + _VISITOR_STATS + f""",
+hourly AS (
+  SELECT ts - ((ts + 28800000) % 3600000) AS stt_ms, vc, ch, ar, is_new,
+    sum(uv)::BIGINT AS uv_ct, sum(pv)::BIGINT AS pv_ct, sum(sv)::BIGINT AS sv_ct,
+    sum(uj)::BIGINT AS uj_ct, sum(dur)::BIGINT AS dur_sum
+  FROM measures GROUP BY ALL
+)
+SELECT {_STT_TEXT} AS stt, {_EDT_TEXT.format(size=3600000)} AS edt, vc, ch, ar, is_new,
+  uv_ct, pv_ct, sv_ct, uj_ct, dur_sum
+FROM hourly
+"""
+
+HOURLY_SERIES_SQL = "WITH " + _VISITOR_STATS + """,
+days AS (SELECT DISTINCT day FROM vdays),
+grid AS (SELECT day, h FROM days, range(24) t(h)),
+per AS (
+  SELECT day, hr, sum(uv_ct) AS uv, sum(pv_ct) AS pv, sum(uv_ct) FILTER (WHERE is_new = '1') AS new_uv
+  FROM vdays GROUP BY day, hr
+)
+SELECT g.day, lpad(CAST(g.h AS VARCHAR), 2, '0') AS hr,
+  coalesce(per.uv, 0)::BIGINT AS uv, coalesce(per.pv, 0)::BIGINT AS pv, coalesce(per.new_uv, 0)::BIGINT AS new_uv
+FROM grid g LEFT JOIN per ON per.day = g.day AND per.hr = g.h
+"""
+
+PROVINCE_STATS_WITHOUT_TS_SQL = "WITH " + _WIDE_FLAGGED + """,
+timed AS (
+  SELECT *, CAST(epoch_ms(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')) AS BIGINT) - 28800000 AS ms
+  FROM wide_flagged
+),
+per AS (
+  SELECT ms - (ms % 10000) AS stt_ms, province_id, max(province_name) AS province_name,
+    max(province_area_code) AS area_code, max(province_iso_code) AS iso_code, max(province_3166_2_code) AS iso_3166_2,
+    CAST(coalesce(sum(split_total_amount), 0) AS DECIMAL(16,2)) AS order_amount, count(DISTINCT order_id) AS order_count
+  FROM timed WHERE ms IS NOT NULL GROUP BY 1, 2
+)
+SELECT strftime(make_timestamp((stt_ms + 28800000) * 1000), '%Y-%m-%d %H:%M:%S') AS stt,
+  strftime(make_timestamp((stt_ms + 10000 + 28800000) * 1000), '%Y-%m-%d %H:%M:%S') AS edt,
+  province_id, province_name, area_code, iso_code, iso_3166_2, order_amount, order_count
+FROM per
+"""
+
+# Daily top products.  Every line of an order shares the order's time and so
+# its window: the per-window distinct order count summed over a group's SKUs
+# and windows is the number of distinct (order, SKU) pairs.
+_DAILY_PRODUCT_LINES = "WITH " + _WIDE_FLAGGED + """,
+product_lines AS (
+  SELECT CAST(substr(w.create_time, 1, 10) AS DATE) AS day, w.order_id, w.sku_id, w.split_total_amount,
+    s.spu_id, sp.spu_name, s.tm_id, t.tm_name, s.category3_id, c.name AS category3_name
+  FROM wide_flagged w
+  LEFT JOIN sku_info s ON s.id = w.sku_id
+  LEFT JOIN spu_info sp ON sp.id = s.spu_id
+  LEFT JOIN base_trademark t ON t.id = s.tm_id
+  LEFT JOIN base_category3 c ON c.id = s.category3_id
+  WHERE w.sku_id IS NOT NULL AND try_strptime(w.create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+)
+"""
+
+
+def _top_sql(id_col: str, name_col: str, limit: int) -> str:
+    return _DAILY_PRODUCT_LINES + f""",
+grouped AS (
+  SELECT day, {id_col}, {name_col}, CAST(sum(coalesce(split_total_amount, 0)) AS DECIMAL(20,2)) AS order_amount,
+    count(DISTINCT (order_id, sku_id)) AS order_ct
+  FROM product_lines GROUP BY day, {id_col}, {name_col}
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY order_amount DESC, {id_col} ASC NULLS LAST,
+    {name_col} ASC NULLS LAST) AS INTEGER) AS rank
+  FROM grouped WHERE order_amount > 0
+)
+SELECT day, rank, {id_col}, {name_col}, order_amount, order_ct FROM ranked WHERE rank <= {limit}
+"""
+
+
+TOP_SPU_DAY_SQL = _top_sql("spu_id", "spu_name", 10)
+TOP_CATEGORY_DAY_SQL = _top_sql("category3_id", "category3_name", 4)
+TOP_TRADEMARK_DAY_SQL = _top_sql("tm_id", "tm_name", 20)

@@ -43,6 +43,17 @@ CASES = {
     "payment_wide": R.PAYMENT_WIDE_SQL,
     "unmatched_payments": R.UNMATCHED_PAYMENTS_SQL,
     "province_amounts_day": R.PROVINCE_AMOUNTS_DAY_SQL,
+    "hourly_series": R.HOURLY_SERIES_SQL,
+    "top_spu_day": R.TOP_SPU_DAY_SQL,
+    "top_category_day": R.TOP_CATEGORY_DAY_SQL,
+    "top_trademark_day": R.TOP_TRADEMARK_DAY_SQL,
+}
+
+# Jobs whose rows carry an emission time: compared on every other column.
+WITHOUT_TS = {
+    "visitor_stats": R.VISITOR_STATS_WITHOUT_TS_SQL,
+    "visitor_stats_hourly": R.VISITOR_STATS_HOURLY_WITHOUT_TS_SQL,
+    "province_stats": R.PROVINCE_STATS_WITHOUT_TS_SQL,
 }
 
 
@@ -56,3 +67,15 @@ def test_job_matches_reference_sql(spark, name, scale):
     want = rows_of_duck(duck(base), CASES[name], cols)
     only_spark, only_sql = diff(got, want)
     assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(WITHOUT_TS))
+def test_windowed_job_matches_reference_sql(spark, name, scale):
+    base = data_dir(scale)
+    df = getattr(jobs, name)(spark, base).drop("ts")
+    cols = df.columns
+    got = rows_of_spark(df, cols)
+    want = rows_of_duck(duck(base), WITHOUT_TS[name], cols)
+    only_spark, only_sql = diff(got, want)
+    assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
