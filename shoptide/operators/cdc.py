@@ -227,6 +227,43 @@ def insert_facts(classified: DataFrame, table: str, layout: tuple) -> DataFrame:
     return first_per_id(typed_changes(classified, table, INSERTS, layout))
 
 
+# Fact tables that are streams of inserts, with their typed layouts.
+INSERT_FACT_TABLES = {
+    "order_info": ORDER_INFO,
+    "order_detail": ORDER_DETAIL,
+    "favor_info": FAVOR_INFO,
+    "cart_info": CART_INFO,
+    "order_refund_info": REFUND_INFO,
+    "comment_info": COMMENT_INFO,
+}
+
+
+def all_insert_facts(classified: DataFrame) -> DataFrame:
+    """Every insert fact of every fact table in one pass: first message per (table, id).
+
+    All fact tables share one shuffle (on table and id) instead of one each;
+    ``facts_of`` then selects one table's rows and columns, and every such
+    selection reuses the same exchange.
+    """
+    kinds: dict[str, str] = {}
+    for layout in INSERT_FACT_TABLES.values():
+        for name, kind in layout:
+            kinds.setdefault(name, kind)
+    v = F.col("v")
+    typed = (
+        valid_changes(classified)
+        .filter(F.col("source_table").isin(*INSERT_FACT_TABLES) & J.text(v, "$.type").isin(*INSERTS))
+        .select("msg_id", "source_table", *[_typed(v, name, kind) for name, kind in kinds.items()])
+        .filter(F.col("id").isNotNull())
+    )
+    w = Window.partitionBy("source_table", "id").orderBy("msg_id")
+    return typed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "msg_id")
+
+
+def facts_of(all_facts: DataFrame, table: str) -> DataFrame:
+    return all_facts.filter(F.col("source_table") == table).select(*[name for name, _ in INSERT_FACT_TABLES[table]])
+
+
 def order_facts(classified: DataFrame) -> DataFrame:
     return insert_facts(classified, "order_info", ORDER_INFO)
 

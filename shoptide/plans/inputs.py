@@ -115,13 +115,17 @@ class Inputs:
 
     # Facts -------------------------------------------------------------
 
+    @cached_property
+    def insert_facts(self) -> DataFrame:
+        return cdc.all_insert_facts(self.changes_classified)
+
     @cached_property
     def orders(self) -> DataFrame:
-        return cdc.order_facts(self.changes_classified)
+        return cdc.facts_of(self.insert_facts, "order_info")
 
     @cached_property
     def details(self) -> DataFrame:
-        return cdc.order_detail_facts(self.changes_classified)
+        return cdc.facts_of(self.insert_facts, "order_detail")
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -129,19 +133,19 @@ class Inputs:
 
     @cached_property
     def favors(self) -> DataFrame:
-        return cdc.favor_facts(self.changes_classified)
+        return cdc.facts_of(self.insert_facts, "favor_info")
 
     @cached_property
     def carts(self) -> DataFrame:
-        return cdc.cart_facts(self.changes_classified)
+        return cdc.facts_of(self.insert_facts, "cart_info")
 
     @cached_property
     def refunds(self) -> DataFrame:
-        return cdc.refund_facts(self.changes_classified)
+        return cdc.facts_of(self.insert_facts, "order_refund_info")
 
     @cached_property
     def comments(self) -> DataFrame:
-        return cdc.comment_facts(self.changes_classified)
+        return cdc.facts_of(self.insert_facts, "comment_info")
 
     # Orders ------------------------------------------------------------
 
