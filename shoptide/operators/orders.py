@@ -225,3 +225,27 @@ def unmatched_payments(
     return per_payment.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "msg_id", "payment_id", "order_id", "callback_time", "reason"
     )
+
+
+# Fields of a wide order line that a second copy may fill when they are null;
+# the three split amounts are deliberately left as they are.
+FILLABLE_WIDE_FIELDS = (
+    "order_status", "create_time", "create_date", "coupon_reduce_amount", "activity_reduce_amount",
+    "original_total_amount", "feight_fee", "total_amount", "user_id", "sku_id", "sku_name",
+    "order_price", "sku_num",
+)
+
+
+def fill_order_wide(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Fill null header and line fields of wide order lines from another copy of the same lines.
+
+    ``right`` may hold several copies of a line; they are first reduced to one
+    row per ``detail_id`` (smallest non-null value per field, a map-side
+    combinable aggregate), then joined on ``detail_id``.
+    """
+    present = [c for c in FILLABLE_WIDE_FIELDS if c in left.columns and c in right.columns]
+    other = right.groupBy("detail_id").agg(*[F.min(c).alias(f"_o_{c}") for c in present])
+    joined = left.join(other, on="detail_id", how="left")
+    return joined.select(
+        *[F.coalesce(F.col(c), F.col(f"_o_{c}")).alias(c) if c in present else F.col(c) for c in left.columns]
+    )
