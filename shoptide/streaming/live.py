@@ -342,3 +342,56 @@ def order_wide_live(spark: SparkSession, base_dir: str) -> DataFrame:
 
     _finish(order_wide_query(spark, f"{run}/db_changes", dimensions, f"{run}/order_wide", f"{run}/checkpoints/order_wide"))
     return spark.read.parquet(f"{run}/order_wide")
+
+
+# Log split with flag repair ------------------------------------------------------
+
+
+def split_batch(batch: DataFrame, batch_id: int, out: str, spark: SparkSession, clock: Clock = DEFAULT_CLOCK) -> None:
+    """Split one micro-batch of log messages and repair new-visitor flags against stored state.
+
+    The state is one row per device with its first claimed day, kept as
+    versioned tables ``state/version=<batch id>``; each batch merges its own
+    claims (smallest day wins) and writes a new version.  Outputs go to
+    ``<kind>/batch_id=<id>``, so replaying a batch after a failure replaces
+    its own files and nothing is written twice.
+    """
+    base = out.rstrip("/")
+    msgs = logs.log_messages(batch)
+    classified = logs.classify_logs(msgs).persist()
+    try:
+        events = logs.valid_events(classified)
+        claims = logs.first_new_days(events, clock).select("mid", "first_new_day")
+        prev = sinks.read_latest_snapshot(spark, f"{base}/state")
+        if prev is not None:
+            claims = claims.unionByName(prev.select("mid", "first_new_day"))
+        state = claims.groupBy("mid").agg(F.min("first_new_day").alias("first_new_day"))
+        sinks.write_dim_snapshot(state, f"{base}/state", batch_id)
+        current = sinks.read_latest_snapshot(spark, f"{base}/state")
+        repaired = logs.repair_new_flag(events, current, clock)
+        tag = f"batch_id={int(batch_id)}"
+        logs.start_log(repaired).write.mode("overwrite").parquet(f"{base}/start_log/{tag}")
+        logs.page_columns(repaired).write.mode("overwrite").parquet(f"{base}/page_log/{tag}")
+        logs.display_log(events).write.mode("overwrite").parquet(f"{base}/display_log/{tag}")
+        classified.filter(F.col("reason").isNotNull()).select("msg_id", "msg_time", "payload", "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{base}/log_rejects/{tag}")
+    finally:
+        classified.unpersist()
+
+
+def log_split_query(
+    spark: SparkSession, topic: str, out: str, checkpoint: str, dedupe_delay: str = "2 hours",
+    clock: Clock = DEFAULT_CLOCK, available_now: bool = True,
+) -> StreamingQuery:
+    """Route the running log into start, page, display and reject tables.
+
+    Identical payloads arriving within ``dedupe_delay`` of each other are
+    kept once.  Flag repair state is per device and never expires, as a
+    device's first claimed day stays its first.
+    """
+    raw = read_topic(spark, topic).withWatermark("msg_time", dedupe_delay).dropDuplicatesWithinWatermark(["payload"])
+    w = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, bid: split_batch(df, bid, out, spark, clock)
+    )
+    return (w.trigger(availableNow=True) if available_now else w).start()

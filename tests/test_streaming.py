@@ -57,3 +57,16 @@ def test_live_visitor_stats_count_every_page_once(spark):
     # Late pages are dropped by the watermark; nothing is counted twice.
     assert 0 < live_pv <= batch_pv
     assert live_rows.groupBy("stt", "vc", "ch", "ar", "is_new").count().filter("count > 1").count() == 0
+
+
+def test_streamed_split_repairs_flags_across_batches(spark, scratch_dir):
+    from builders import DAY
+
+    src, out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "out", "ck"))
+    topic(spark, [(1, page("m", BASE_MS + DAY, is_new="1")), (2, "{")]).write.parquet(os.path.join(src, "b1"))
+    live._finish(live.log_split_query(spark, os.path.join(src, "*"), out, ck))
+    topic(spark, [(3, page("m", BASE_MS + 2 * DAY, is_new="1")), (4, page("m", BASE_MS + DAY + 1, is_new="1", page_id="x"))]).write.parquet(os.path.join(src, "b2"))
+    live._finish(live.log_split_query(spark, os.path.join(src, "*"), out, ck))
+    pages = {r["msg_id"]: r["is_new"] for r in spark.read.parquet(os.path.join(out, "page_log")).collect()}
+    assert pages == {1: "1", 3: "0", 4: "1"}
+    assert [r["msg_id"] for r in spark.read.parquet(os.path.join(out, "log_rejects")).collect()] == [2]
