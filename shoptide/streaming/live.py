@@ -76,6 +76,7 @@ def _stream_log_events(raw: DataFrame, delay: str) -> DataFrame:
 def visitor_stats_query(
     spark: SparkSession, topic: str, out: str, checkpoint: str, window_ms: int = STATS_WINDOW_MS,
     delay: str = TRAFFIC_WATERMARK, clock: Clock = DEFAULT_CLOCK, available_now: bool = True,
+    bounce_timeout_ms: int = 10_000,
 ) -> StreamingQuery:
     """Windowed traffic statistics on the log stream, appended when each window closes.
 
@@ -115,7 +116,10 @@ def visitor_stats_query(
             zero.alias("sv_ct"), zero.alias("uj_ct"), zero.alias("dur_sum"),
         )
     )
-    measures = pv.unionByName(uv)
+    uj = bounces_stream(
+        _stream_pages(read_topic(spark, topic), delay), _stream_pages(read_topic(spark, topic), delay), bounce_timeout_ms
+    ).select("et", *keys, zero.alias("uv_ct"), zero.alias("pv_ct"), zero.alias("sv_ct"), one.alias("uj_ct"), zero.alias("dur_sum"))
+    measures = pv.unionByName(uv).unionByName(uj)
     size = f"{window_ms // 1000} seconds"
     agg = measures.groupBy(F.window("et", size).alias("w"), *keys).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")]
@@ -182,17 +186,17 @@ def route_query(
 
 def visitor_stats_live(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "visitor_stats_live")
-    land_topic(Warehouse(spark, base_dir).app_log(), f"{run}/app_log")
-    _finish(visitor_stats_query(spark, f"{run}/app_log", f"{run}/visitor_stats", f"{run}/checkpoints/visitor_stats"))
+    logs_topic = land_topic(Warehouse(spark, base_dir).app_log(), f"{run}/app_log")
+    _finish(visitor_stats_query(spark, logs_topic, f"{run}/visitor_stats", f"{run}/checkpoints/visitor_stats"))
     return spark.read.parquet(f"{run}/visitor_stats")
 
 
 def route_live(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, base_dir)
     run = run_folder(spark, "route_live")
-    land_topic(wh.db_changes(), f"{run}/db_changes")
+    changes_topic = land_topic(wh.db_changes(), f"{run}/db_changes")
     wh.rules().write.mode("overwrite").parquet(f"{run}/rules")
-    _finish(route_query(spark, f"{run}/db_changes", f"{run}/rules", f"{run}/facts", f"{run}/dims", f"{run}/checkpoints/route"))
+    _finish(route_query(spark, changes_topic, f"{run}/rules", f"{run}/facts", f"{run}/dims", f"{run}/checkpoints/route"))
     return spark.read.parquet(f"{run}/facts")
 
 
@@ -280,10 +284,10 @@ def product_stats_query(
 def product_stats_live(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, base_dir)
     run = run_folder(spark, "product_stats_live")
-    land_topic(wh.app_log(), f"{run}/app_log")
-    land_topic(wh.db_changes(), f"{run}/db_changes")
+    logs_topic = land_topic(wh.app_log(), f"{run}/app_log")
+    changes_topic = land_topic(wh.db_changes(), f"{run}/db_changes")
     products = dims.product_dimension(wh.table("sku_info"), wh.table("spu_info"), wh.table("base_trademark"), wh.table("base_category3"))
-    _finish(product_stats_query(spark, f"{run}/app_log", f"{run}/db_changes", products, f"{run}/product_stats", f"{run}/checkpoints/product_stats"))
+    _finish(product_stats_query(spark, logs_topic, changes_topic, products, f"{run}/product_stats", f"{run}/checkpoints/product_stats"))
     return spark.read.parquet(f"{run}/product_stats")
 
 
@@ -332,7 +336,7 @@ def order_wide_query(
 
 def order_wide_live(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "order_wide_live")
-    land_topic(Warehouse(spark, base_dir).db_changes(), f"{run}/db_changes")
+    changes_topic = land_topic(Warehouse(spark, base_dir).db_changes(), f"{run}/db_changes")
 
     def dimensions():
         # Re-read on every micro-batch so later orders see updated rows.
@@ -340,7 +344,7 @@ def order_wide_live(spark: SparkSession, base_dir: str) -> DataFrame:
         products = dims.product_dimension(wh.table("sku_info"), wh.table("spu_info"), wh.table("base_trademark"), wh.table("base_category3"))
         return wh.table("base_province"), wh.table("user_info"), products
 
-    _finish(order_wide_query(spark, f"{run}/db_changes", dimensions, f"{run}/order_wide", f"{run}/checkpoints/order_wide"))
+    _finish(order_wide_query(spark, changes_topic, dimensions, f"{run}/order_wide", f"{run}/checkpoints/order_wide"))
     return spark.read.parquet(f"{run}/order_wide")
 
 
@@ -395,3 +399,59 @@ def log_split_query(
         lambda df, bid: split_batch(df, bid, out, spark, clock)
     )
     return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+# Bounces ----------------------------------------------------------------------------
+
+
+def _stream_pages(raw: DataFrame, delay: str) -> DataFrame:
+    events = _stream_log_events(raw, delay)
+    v = F.col("v")
+    return events.filter((F.col("kind") == "page") & F.col("mid").isNotNull()).select(
+        "et", "mid", "msg_id", "ts",
+        J.text(v, "$.page.page_id").alias("page_id"),
+        J.text(v, "$.page.last_page_id").alias("last_page_id"),
+        J.text(v, "$.common.ar").alias("ar"), J.text(v, "$.common.ch").alias("ch"),
+        J.text(v, "$.common.vc").alias("vc"), F.col("is_new_claim").alias("is_new"),
+    )
+
+
+def bounces_stream(pages: DataFrame, followers: DataFrame, timeout_ms: int) -> DataFrame:
+    """Visit entries with no follower in ``[ts, ts + timeout)``, as a stream.
+
+    A left outer stream-stream join on the device with that time range keeps
+    each entry in state until the watermark passes its timeout, then emits it
+    with null follower columns when none arrived; matched rows are dropped.
+    A follower at exactly the timeout does not cancel the bounce.
+    """
+    entries = pages.filter(traffic.is_entry())
+    f = followers.select(
+        F.col("mid").alias("f_mid"), F.col("msg_id").alias("f_msg_id"), F.col("et").alias("f_et")
+    )
+    cond = F.expr(
+        f"mid = f_mid AND f_msg_id <> msg_id AND f_et >= et AND f_et < et + INTERVAL {int(timeout_ms)} MILLISECONDS "
+        "AND (f_et > et OR f_msg_id > msg_id)"
+    )
+    joined = entries.join(f, cond, "leftOuter")
+    return joined.filter(F.col("f_msg_id").isNull()).select(
+        "msg_id", "mid", "page_id", "ts", "ar", "ch", "vc", "is_new", "et"
+    )
+
+
+def user_jump_query(
+    spark: SparkSession, topic: str, out: str, checkpoint: str, timeout_ms: int = 10_000,
+    delay: str = TRAFFIC_WATERMARK, available_now: bool = True,
+) -> StreamingQuery:
+    """Write bounces as they become final (the watermark has passed entry time plus timeout)."""
+    pages = _stream_pages(read_topic(spark, topic), delay)
+    followers = _stream_pages(read_topic(spark, topic), delay)
+    rows = bounces_stream(pages, followers, timeout_ms).drop("et")
+    w = _file_sink(rows, out, checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def user_jump_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = run_folder(spark, "user_jump_live")
+    logs_topic = land_topic(Warehouse(spark, base_dir).app_log(), f"{run}/app_log")
+    _finish(user_jump_query(spark, logs_topic, f"{run}/bounces", f"{run}/checkpoints/bounces"))
+    return spark.read.parquet(f"{run}/bounces")

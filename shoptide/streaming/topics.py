@@ -25,19 +25,31 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/shoptide/{job}/{uuid.uuid4().hex}"
 
 
-def land_topic(topic: DataFrame, folder: str, files: int = 8) -> None:
-    """Write a topic table as ``files`` Parquet files, each a contiguous msg_id range.
+def land_topic(topic: DataFrame, folder: str, files: int = 8) -> str:
+    """Land a topic table as ``files`` chunks of consecutive msg_ids, oldest first.
 
-    Replaying the folder with one file per trigger feeds the topic in rough
-    arrival order, as a message queue would.
+    The file source takes files in modification order, so chunks are written
+    one after another; replaying the returned glob with one file per trigger
+    feeds the topic in arrival order, as a message queue would.  This is a
+    replay aid for backfills and tests, not an ingestion path.
     """
-    (
-        topic.select("msg_id", F.col("msg_time").cast("timestamp").alias("msg_time"), "payload")
-        .repartitionByRange(files, "msg_id")
-        .sortWithinPartitions("msg_id")
-        .write.mode("overwrite")
-        .parquet(folder)
-    )
+    rows = topic.select("msg_id", F.col("msg_time").cast("timestamp").alias("msg_time"), "payload")
+    lo, hi = rows.agg(F.min("msg_id"), F.max("msg_id")).first()
+    base = folder.rstrip("/")
+    if lo is None:
+        rows.limit(0).write.mode("overwrite").parquet(f"{base}/chunk_00000")
+        return f"{base}/*"
+    step = (hi - lo) // files + 1
+    for i in range(files):
+        start = lo + i * step
+        (
+            rows.filter((F.col("msg_id") >= start) & (F.col("msg_id") < start + step))
+            .coalesce(1)
+            .sortWithinPartitions("msg_id")
+            .write.mode("overwrite")
+            .parquet(f"{base}/chunk_{i:05d}")
+        )
+    return f"{base}/*"
 
 
 def read_topic(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:

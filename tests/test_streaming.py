@@ -48,17 +48,31 @@ def test_route_rereads_rules_every_batch(spark, scratch_dir):
     assert got == [(1, "dwd_order_info", '{"id":"1"}'), (3, "dwd_cart_info", '{"id":"3"}')]
 
 
-def test_live_visitor_stats_count_every_page_once(spark):
-    base = data_dir("sf0.001")
+def test_live_visitor_stats_equal_batch_up_to_late_pages(spark):
+    base = data_dir("sf0.01")
+    sums = [F.sum(c).alias(c) for c in ("uv_ct", "pv_ct", "sv_ct", "uj_ct")]
     live_rows = live.visitor_stats_live(spark, base)
-    batch_rows = jobs.visitor_stats(spark, base)
-    live_pv = live_rows.agg(F.sum("pv_ct")).first()[0]
-    batch_pv = batch_rows.agg(F.sum("pv_ct")).first()[0]
-    # Late pages are dropped by the watermark; nothing is counted twice.
-    assert 0 < live_pv <= batch_pv
+    got = live_rows.agg(*sums).first()
+    want = jobs.visitor_stats(spark, base).agg(*sums).first()
+    # Pages behind the 3 s watermark are dropped; nothing is counted twice.
+    assert 0.99 * want["pv_ct"] <= got["pv_ct"] <= want["pv_ct"]
+    assert (got["uv_ct"], got["sv_ct"], got["uj_ct"]) == (want["uv_ct"], want["sv_ct"], want["uj_ct"])
     assert live_rows.groupBy("stt", "vc", "ch", "ar", "is_new").count().filter("count > 1").count() == 0
 
 
+def test_live_bounces_equal_batch(spark):
+    base = data_dir("sf0.001")
+    got = {r["msg_id"] for r in live.user_jump_live(spark, base).collect()}
+    batch = {r["msg_id"]: r["ts"] for r in jobs.user_jump_detail(spark, base).collect()}
+    assert got <= set(batch)
+    # A bounce is only final once the watermark passes its timeout, so entries
+    # in the last 13 s of event time stay pending; late entries are dropped.
+    last_ts = jobs.page_log(spark, base).agg(F.max("ts")).first()[0]
+    late = {r["msg_id"] for r in jobs.late_log_events(spark, base).collect()}
+    for msg_id in set(batch) - got:
+        assert batch[msg_id] > last_ts - 13_000 or msg_id in late, msg_id
+
+
 def test_streamed_split_repairs_flags_across_batches(spark, scratch_dir):
     from builders import DAY
 
