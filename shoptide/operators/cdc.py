@@ -196,13 +196,13 @@ def _typed(v: F.Column, name: str, kind: str) -> F.Column:
     return J.text(v, path).alias(name)
 
 
-def typed_changes(classified: DataFrame, table: str, types: tuple, layout: tuple) -> DataFrame:
-    """Usable changes of one table and operation types, typed by field name (msg_id kept)."""
+def typed_changes(classified: DataFrame, table: str, types: tuple, layout: tuple, keep: tuple = ()) -> DataFrame:
+    """Usable changes of one table and operation types, typed by field name (msg_id and ``keep`` kept)."""
     v = F.col("v")
     return (
         valid_changes(classified)
         .filter((F.col("source_table") == table) & J.text(v, "$.type").isin(*types))
-        .select("msg_id", *[_typed(v, name, kind) for name, kind in layout])
+        .select("msg_id", *keep, *[_typed(v, name, kind) for name, kind in layout])
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.config import (
     DEFAULT_CLOCK,
+    PAYMENT_WINDOW_S,
     STATS_WINDOW_MS,
     TRAFFIC_WATERMARK,
     Clock,
@@ -208,12 +209,6 @@ def _stream_changes(raw: DataFrame) -> DataFrame:
     return cdc.classify_changes(parsed)
 
 
-def _timed(df: DataFrame, column: str, delay: str, clock: Clock) -> DataFrame:
-    """Event time from a business-time text column, watermarked per input."""
-    ms = text_to_ms(F.col(column), clock)
-    return df.withColumn("et", F.timestamp_millis(ms)).filter(F.col("et").isNotNull()).withWatermark("et", delay)
-
-
 def product_stats_query(
     spark: SparkSession, log_topic: str, change_topic: str, products: DataFrame, out: str, checkpoint: str,
     window_ms: int = STATS_WINDOW_MS, log_delay: str = "3 seconds", change_delay: str = "3 seconds",
@@ -225,7 +220,9 @@ def product_stats_query(
     reviews, refunds and ordered lines from the change stream.  Items behind
     their input's watermark are dropped.  Distinct order counts use
     ``size(collect_set(order_id))`` per window, which streams support.
-    Payments need the payment-to-order join and are left to the batch job.
+    Paid amounts come from joining callbacks to order lines on the stream.
+    Unlike the batch job, ordered lines are counted without their header
+    join (a line carries the order time).
     """
     events = _stream_log_events(read_topic(spark, log_topic), log_delay)
     v = F.col("v")
@@ -233,7 +230,7 @@ def product_stats_query(
     one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     money0 = F.lit(0).cast("decimal(16,2)")
     cols = ("display_ct", "click_ct", "favor_ct", "cart_ct", "order_sku_num", "comment_ct", "good_comment_ct")
-    amounts = ("order_amount", "refund_amount")
+    amounts = ("order_amount", "refund_amount", "payment_amount")
 
     def item(df, sku, src, oid=None, **m):
         out = [F.col("et"), sku.try_cast("bigint").alias("sku_id"), F.lit(src).alias("_src"),
@@ -246,12 +243,50 @@ def product_stats_query(
     shown = pages.select("et", F.explode(J.array(v, "$.displays")).alias("d")).filter(J.text(F.col("d"), "$.item_type") == "sku_id")
     displays = item(shown, J.text(F.col("d"), "$.item"), "display", display_ct=one)
 
+    # One watermark for the whole change stream: every change's event time is
+    # its row's create_time (a payment's callback_time), read before the
+    # stream splits into fact types, so a sparse fact type cannot hold back
+    # every window.
     changes = _stream_changes(read_topic(spark, change_topic))
-    favors = _timed(cdc.typed_changes(changes, "favor_info", cdc.INSERTS, cdc.FAVOR_INFO), "create_time", change_delay, clock)
-    carts = _timed(cdc.typed_changes(changes, "cart_info", cdc.INSERTS, cdc.CART_INFO), "create_time", change_delay, clock)
-    comments = _timed(cdc.typed_changes(changes, "comment_info", cdc.INSERTS, cdc.COMMENT_INFO), "create_time", change_delay, clock)
-    refunds = _timed(cdc.typed_changes(changes, "order_refund_info", cdc.INSERTS, cdc.REFUND_INFO), "create_time", change_delay, clock)
-    lines = _timed(cdc.typed_changes(changes, "order_detail", cdc.INSERTS, cdc.ORDER_DETAIL), "create_time", change_delay, clock)
+    cv = F.col("v")
+    event_text = F.when(F.col("source_table") == "payment_info", J.text(cv, "$.data.callback_time")).otherwise(
+        J.text(cv, "$.data.create_time")
+    )
+    changes = (
+        changes.withColumn("et", F.timestamp_millis(text_to_ms(event_text, clock)))
+        .filter(F.col("et").isNotNull())
+        .withWatermark("et", change_delay)
+    )
+
+    def facts(table, types, layout):
+        typed = cdc.typed_changes(changes, table, types, layout, keep=("et",))
+        # An insert fact counts once per id, as in the batch job.
+        return typed.dropDuplicatesWithinWatermark(["id"]) if types == cdc.INSERTS else typed
+
+    favors = facts("favor_info", cdc.INSERTS, cdc.FAVOR_INFO)
+    carts = facts("cart_info", cdc.INSERTS, cdc.CART_INFO)
+    comments = facts("comment_info", cdc.INSERTS, cdc.COMMENT_INFO)
+    refunds = facts("order_refund_info", cdc.INSERTS, cdc.REFUND_INFO)
+    lines = facts("order_detail", cdc.INSERTS, cdc.ORDER_DETAIL)
+    # Paid lines: each callback joined to its order's lines placed in the 30
+    # minutes before it (a time-bounded stream-stream join), counted at the
+    # payment's creation time.
+    pays = facts("payment_info", ("update",), cdc.PAYMENT_INFO).select(
+        F.col("order_id").alias("p_order_id"), F.col("et").alias("p_et"),
+        F.timestamp_millis(text_to_ms(F.col("create_time"), clock)).alias("p_created"),
+    )
+    paid_lines = lines.select(
+        F.col("order_id").alias("l_order_id"), F.col("sku_id").alias("l_sku_id"),
+        F.col("split_total_amount").alias("l_amount"), F.col("et").alias("l_et"),
+    ).join(
+        pays,
+        F.expr(f"l_order_id = p_order_id AND l_et BETWEEN p_et - INTERVAL {PAYMENT_WINDOW_S} SECONDS AND p_et"),
+        "inner",
+    )
+    paid = paid_lines.filter(F.col("p_created").isNotNull()).select(
+        F.col("p_created").alias("et"), F.col("l_sku_id").alias("sku_id"), F.col("l_order_id").alias("order_id"),
+        F.col("l_amount").alias("amount"),
+    )
     items = clicks.unionByName(displays)
     for part in (
         item(favors, F.col("sku_id"), "favor", favor_ct=one),
@@ -261,6 +296,7 @@ def product_stats_query(
         item(refunds, F.col("sku_id"), "refund", F.col("order_id"), refund_amount=F.coalesce(F.col("refund_amount"), money0)),
         item(lines, F.col("sku_id"), "order", F.col("order_id"),
              order_sku_num=F.coalesce(F.col("sku_num"), zero), order_amount=F.coalesce(F.col("split_total_amount"), money0)),
+        item(paid, F.col("sku_id"), "payment", F.col("order_id"), payment_amount=F.coalesce(F.col("amount"), money0)),
     ):
         items = items.unionByName(part)
     items = items.filter(F.col("sku_id").isNotNull())
@@ -270,10 +306,11 @@ def product_stats_query(
         *[F.sum(c).cast("decimal(16,2)").alias(c) for c in amounts],
         F.size(F.collect_set(F.when(F.col("_src") == "order", F.col("_oid")))).cast("bigint").alias("order_ct"),
         F.size(F.collect_set(F.when(F.col("_src") == "refund", F.col("_oid")))).cast("bigint").alias("refund_order_ct"),
+        F.size(F.collect_set(F.when(F.col("_src") == "payment", F.col("_oid")))).cast("bigint").alias("paid_order_ct"),
     )
     measures = agg.select(
         F.unix_millis(F.col("w.start")).alias("_stt"), F.unix_millis(F.col("w.end")).alias("_edt"), "sku_id", *cols, *amounts,
-        "order_ct", "refund_order_ct", F.lit(0).cast("decimal(16,2)").alias("payment_amount"), F.lit(0).cast("bigint").alias("paid_order_ct"),
+        "order_ct", "refund_order_ct", "paid_order_ct",
     )
     rows = stats.product_stats(measures, products, clock)
     stored = sinks.stats_rows(rows, stats.PRODUCT_COLUMNS)
@@ -307,11 +344,16 @@ def order_wide_query(
     ``batch_id=<id>`` folders, so a replayed batch replaces its own rows.
     """
     changes = _stream_changes(read_topic(spark, change_topic))
-    heads = _timed(cdc.typed_changes(changes, "order_info", cdc.INSERTS, cdc.ORDER_INFO), "create_time", delay, clock)
+    changes = (
+        changes.withColumn("et", F.timestamp_millis(text_to_ms(J.text(F.col("v"), "$.data.create_time"), clock)))
+        .filter(F.col("et").isNotNull())
+        .withWatermark("et", delay)
+    )
+    heads = cdc.typed_changes(changes, "order_info", cdc.INSERTS, cdc.ORDER_INFO, keep=("et",))
     heads = heads.dropDuplicatesWithinWatermark(["id"]).select(
         F.col("id").alias("order_id"), *orders.ORDER_COLUMNS, F.col("et").alias("_oet")
     )
-    details = _timed(cdc.typed_changes(changes, "order_detail", cdc.INSERTS, cdc.ORDER_DETAIL), "create_time", delay, clock)
+    details = cdc.typed_changes(changes, "order_detail", cdc.INSERTS, cdc.ORDER_DETAIL, keep=("et",))
     details = details.dropDuplicatesWithinWatermark(["id"]).select(
         F.col("id").alias("detail_id"), F.col("order_id").alias("_d_order_id"), *orders.LINE_COLUMNS,
         F.col("create_time").alias("_line_time"), F.col("et").alias("_det"),

@@ -84,3 +84,14 @@ def test_streamed_split_repairs_flags_across_batches(spark, scratch_dir):
     pages = {r["msg_id"]: r["is_new"] for r in spark.read.parquet(os.path.join(out, "page_log")).collect()}
     assert pages == {1: "1", 3: "0", 4: "1"}
     assert [r["msg_id"] for r in spark.read.parquet(os.path.join(out, "log_rejects")).collect()] == [2]
+
+
+def test_live_orders_and_products_track_batch(spark):
+    base = data_dir("sf0.001")
+    assert live.order_wide_live(spark, base).count() <= jobs.order_wide(spark, base).count()
+    cols = ("click_ct", "display_ct", "order_ct", "paid_order_ct", "refund_order_ct", "comment_ct")
+    got = live.product_stats_live(spark, base).agg(*[F.sum(c).alias(c) for c in cols]).first()
+    want = jobs.product_stats(spark, base).agg(*[F.sum(c).alias(c) for c in cols]).first()
+    for c in cols:
+        # Items behind their input's watermark are dropped, never double counted.
+        assert 0.9 * want[c] <= got[c] <= want[c] + 1, c
