@@ -13,14 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.config import BOUNCE_TIMEOUT_MS, DEFAULT_CLOCK, HOUR_MS, STATS_WINDOW_MS, Clock
+from shoptide.config import BOUNCE_TIMEOUT_MS, DEFAULT_CLOCK, STATS_WINDOW_MS, Clock
 from shoptide.functions.time import business_day, ms_to_text, window_start
 
 STAT_KEYS = ("vc", "ch", "ar", "is_new")
 
 # Events of one device are cut into buckets of this size before ordering them,
-# so a device that sends a large share of the traffic spreads over many tasks.
-DEFAULT_BUCKET_MS = HOUR_MS
+# so a device that sends a large share of the traffic spreads over many tasks
+# (a week of one device is about 10,000 one-minute buckets).  Any size gives
+# exact results; smaller buckets mean smaller tasks and a longer, but still
+# per-device small, bucket link table.
+DEFAULT_BUCKET_MS = 60_000
 
 
 def device_pages(pages: DataFrame) -> DataFrame:
