@@ -108,7 +108,10 @@ class Inputs:
             m = dims.snapshot_map(snap, name, self.clock)
             maps = m if maps is None else maps.unionByName(m)
         base = dims.snapshot_cells(maps, insert_rules)
-        routed = self.routed.filter(F.col("source_table").isin(*source_tables)) if source_tables != SNAPSHOT_TABLES else self.routed
+        routed = self.routed
+        if set(source_tables) != set(SNAPSHOT_TABLES):
+            # A single dimension only needs its own changes.
+            routed = routed.filter(F.col("source_table").isin(*source_tables))
         events = dims.routed_dim_events(routed)
         rows = dims.upsert_state(events, base)
         return dims.with_declared_columns(rows, self.provision)

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.config import BOUNCE_SWEEP_MS, HOUR_MS, LATE_DELAY_MS, ORDER_TOLERANCE_S
+from shoptide.config import BOUNCE_SWEEP_MS, DEFAULT_CLOCK, HOUR_MS, LATE_DELAY_MS, ORDER_TOLERANCE_S
+from shoptide.functions import json as J
+from shoptide.functions.time import timestamp_to_text
 from shoptide.operators import cdc, dims, keywords, logs, orders, reports, traffic
 from shoptide.plans.inputs import Inputs
 from shoptide.sources.messages import distinct_msg_ids
-from shoptide.functions.time import timestamp_to_text
-from shoptide.config import DEFAULT_CLOCK
 
 
 # Behaviour log ---------------------------------------------------------
@@ -63,11 +63,9 @@ def late_log_events(spark: SparkSession, base_dir: str, delay_ms: int = LATE_DEL
 
 def visit_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     events = Inputs(spark, base_dir).log_events
+    v = F.col("v")
     pages = events.filter(F.col("kind") == "page").select(
-        "msg_id", "mid",
-        F.try_variant_get("v", "$.page.page_id", "string").alias("page_id"),
-        F.try_variant_get("v", "$.page.last_page_id", "string").alias("last_page_id"),
-        "ts",
+        "msg_id", "mid", J.text(v, "$.page.page_id").alias("page_id"), J.text(v, "$.page.last_page_id").alias("last_page_id"), "ts"
     )
     return traffic.visit_entries(pages).select("msg_id", "mid", "page_id", "ts")
 
