@@ -62,7 +62,7 @@ def first_new_days(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame
     The earliest event by (ts, msg_id) lies on the smallest day, so a plain
     ``min`` per device suffices; it aggregates map-side before the shuffle,
     so a device sending a large share of all events is no hot spot.
-    Also returns how many events claimed new on and after that day.
+    Also returns the device's number of claims.
     """
     claims = events.filter(F.col("mid").isNotNull() & (F.col("is_new_claim") == "1")).select(
         "mid", business_day(F.col("ts"), clock).alias("day")

@@ -126,3 +126,13 @@ def top_products(product_stats: DataFrame, id_col: str, name_col: str, limit: in
         .filter(F.col("rank") <= limit)
         .select("day", "rank", id_col, name_col, "order_amount", "order_ct")
     )
+
+
+def order_status_day(current_orders: DataFrame) -> DataFrame:
+    """Per order day (date of create_time) and current status: orders and their total amount."""
+    return current_orders.groupBy(
+        F.to_date(F.substring("create_time", 1, 10)).alias("day"), "order_status"
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"),
+    )

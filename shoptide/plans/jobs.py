@@ -190,6 +190,11 @@ def comment_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).comments
 
 
+def order_status_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily orders and amounts by current status (for example paid versus unpaid)."""
+    return reports.order_status_day(orders_current(spark, base_dir))
+
+
 def orders_current(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     events = (

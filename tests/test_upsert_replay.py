@@ -96,8 +96,7 @@ def test_dim_upsert_matches_replay(spark):
         assert all(v is None for k, v in row.items() if k not in attrs), key
 
 
-def test_orders_current_matches_replay(spark):
-    base = data_dir("sf0.01")
+def _order_replay(base):
     state = {}
     for _, payload in _messages(base):
         ch = _change(payload)
@@ -110,6 +109,12 @@ def test_orders_current_matches_replay(spark):
             state.pop(key, None)
         else:
             state.setdefault(key, {}).update(ch[2])
+    return state
+
+
+def test_orders_current_matches_replay(spark):
+    base = data_dir("sf0.01")
+    state = _order_replay(base)
     got = {str(r["id"]): r for r in jobs.orders_current(spark, base).collect()}
     assert set(got) == set(state)
     for key, row in state.items():
@@ -117,3 +122,19 @@ def test_orders_current_matches_replay(spark):
         assert g["order_status"] == row.get("order_status")
         assert g["create_time"] == row.get("create_time") and g["operate_time"] == row.get("operate_time")
         assert g["total_amount"] == (Decimal(row["total_amount"]).quantize(Decimal("0.01")) if row.get("total_amount") else None)
+
+
+def test_order_status_day_matches_replay(spark):
+    base = data_dir("sf0.01")
+    want = {}
+    for row in _order_replay(base).values():
+        created = row.get("create_time")
+        key = (created[:10] if created else None, row.get("order_status"))
+        n, amount = want.get(key, (0, Decimal("0")))
+        extra = Decimal(row["total_amount"]) if row.get("total_amount") else Decimal("0")
+        want[key] = (n + 1, amount + extra)
+    got = {
+        (str(r["day"]) if r["day"] else None, r["order_status"]): (r["orders"], r["total_amount"])
+        for r in jobs.order_status_day(spark, base).collect()
+    }
+    assert got == {k: (n, a.quantize(Decimal("0.01"))) for k, (n, a) in want.items()}
