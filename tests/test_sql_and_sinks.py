@@ -60,3 +60,15 @@ def test_fill_order_wide_leaves_split_amounts(spark):
     )
     got = {r["detail_id"]: (r["order_status"], r["sku_num"], r["split_total_amount"]) for r in orders.fill_order_wide(left, right).collect()}
     assert got == {1: ("1002", 3, 5.0), 2: ("1001", 7, None)}
+
+
+def test_day_slice_prunes_partitions(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    stats = jobs.visitor_stats(spark, base)
+    path = os.path.join(scratch_dir, "visitor_stats")
+    sinks.write_stats(stats, path, tuple(stats.columns))
+    day = sinks.read_stats_day(spark, path, 20210603)
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "2021-06-03" in plan
+    assert day.count() == stats.filter(F.substring("stt", 1, 10) == "2021-06-03").count() > 0
+    assert sinks.day_text("2021-06-03") == sinks.day_text(20210603) == "2021-06-03"
