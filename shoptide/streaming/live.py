@@ -33,10 +33,21 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | No
     return w
 
 
-def _finish(query: StreamingQuery) -> None:
+def _finish(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows a query's stateful operators dropped as late, over its recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total
 
 
 # Raw log archive -------------------------------------------------------------

@@ -95,3 +95,13 @@ def test_live_orders_and_products_track_batch(spark):
     for c in cols:
         # Items behind their input's watermark are dropped, never double counted.
         assert 0.9 * want[c] <= got[c] <= want[c] + 1, c
+
+
+def test_late_rows_are_reported(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "out", "ck"))
+    topic(spark, [(1, page("a", BASE_MS + 100_000)), (2, page("b", BASE_MS + 101_000))]).write.parquet(os.path.join(src, "b1"))
+    q = live._finish(live.visitor_stats_query(spark, os.path.join(src, "*"), out, ck))
+    # A page 100 s behind the watermark arrives in the next batch.
+    topic(spark, [(3, page("c", BASE_MS, page_id="late"))]).write.parquet(os.path.join(src, "b2"))
+    q = live._finish(live.visitor_stats_query(spark, os.path.join(src, "*"), out, ck))
+    assert live.rows_dropped_by_watermark(q) > 0
