@@ -262,6 +262,7 @@ def extract_keywords_dict(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     toks = keywords.extract_keywords(keywords.search_phrases(inp.log_events), "fullword")
     words = keywords.normalised_words(inp.wh.table("word_dict"))
+    # One scalar, the longest dictionary word, bounds the candidate substrings.
     longest = words.agg(F.max(F.length("word"))).first()[0] or 1
     return keywords.segment_with_dictionary(toks, words, longest)
 
