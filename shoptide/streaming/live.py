@@ -154,8 +154,9 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str
     """Route one micro-batch with the rule table as it is now.
 
     Facts are written under ``batch_id=<id>`` (a replayed batch replaces its
-    own output, so facts land exactly once); dimension rows are upserted into
-    a new complete snapshot version.
+    own output, so facts land exactly once).  Each dimension table the batch
+    touches gets a new complete version built from its previous version and
+    the batch's changes; untouched tables keep their version.
     """
     rules = spark.read.parquet(rules_path)
     msgs = cdc.change_messages(batch)
@@ -169,14 +170,19 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str
             .partitionBy("sink_table")
             .parquet(f"{facts_out.rstrip('/')}/batch_id={int(batch_id)}")
         )
-        prev = sinks.read_latest_snapshot(spark, dims_out)
-        base = None
-        if prev is not None:
-            base = prev.select(
-                "dim_table", "pk", F.lit(-1).cast("bigint").alias("msg_id"), F.explode("attrs").alias("k", "v")
-            )
-        state = dims.upsert_state(dims.routed_dim_events(routed), base)
-        sinks.write_dim_snapshot(state, dims_out, batch_id)
+        events = dims.routed_dim_events(routed).persist()
+        # The names of the touched tables are a handful of strings.
+        touched = [r["dim_table"] for r in events.select("dim_table").distinct().collect()]
+        prev = sinks.read_latest_dim_tables(spark, dims_out)
+        for table in touched:
+            base = None
+            if prev is not None:
+                base = prev.filter(F.col("dim_table") == table).select(
+                    "dim_table", "pk", F.lit(-1).cast("bigint").alias("msg_id"), F.explode("attrs").alias("k", "v")
+                )
+            state = dims.upsert_state(events.filter(F.col("dim_table") == table), base)
+            sinks.write_dim_table_version(state, dims_out, table, batch_id)
+        events.unpersist()
     finally:
         routed.unpersist()
 

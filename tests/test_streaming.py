@@ -48,6 +48,28 @@ def test_route_rereads_rules_every_batch(spark, scratch_dir):
     assert got == [(1, "dwd_order_info", '{"id":"1"}'), (3, "dwd_cart_info", '{"id":"3"}')]
 
 
+def test_route_versions_only_touched_dimensions(spark, scratch_dir):
+    from shoptide.sources import sinks as S
+
+    src, rp, facts, dims_out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "rules", "facts", "dims", "ck"))
+    rules(spark, [
+        ("sku_info", "insert", "hbase", "dim_sku_info", "id,price", None, None),
+        ("sku_info", "update", "hbase", "dim_sku_info", "id,price", None, None),
+        ("spu_info", "insert", "hbase", "dim_spu_info", "id,spu_name", None, None),
+    ]).write.parquet(rp)
+    topic(spark, [(1, change("sku_info", "insert", {"id": 1, "price": 2})), (2, change("spu_info", "insert", {"id": 7, "spu_name": "s"}))]).write.parquet(os.path.join(src, "b1"))
+    live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, ck))
+    topic(spark, [(3, change("sku_info", "update", {"id": 1, "price": 3}))]).write.parquet(os.path.join(src, "b2"))
+    live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, ck))
+    versions = {}
+    for r in spark.read.parquet(dims_out).select("dim_table", "version").distinct().collect():
+        versions.setdefault(r["dim_table"], []).append(r["version"])
+    # The second batch touched only the SKU table, so only it got a new version.
+    assert len(versions["dim_sku_info"]) == 2 and len(versions["dim_spu_info"]) == 1
+    latest = {(r["dim_table"], r["pk"]): r["attrs"] for r in S.read_latest_dim_tables(spark, dims_out).collect()}
+    assert latest == {("dim_sku_info", "1"): {"id": "1", "price": "3"}, ("dim_spu_info", "7"): {"id": "7", "spu_name": "s"}}
+
+
 def test_live_visitor_stats_equal_batch_up_to_late_pages(spark):
     base = data_dir("sf0.01")
     sums = [F.sum(c).alias(c) for c in ("uv_ct", "pv_ct", "sv_ct", "uj_ct")]
