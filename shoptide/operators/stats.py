@@ -44,14 +44,11 @@ def province_stats(
 
 
 def _item(ms: F.Column, sku: F.Column, src: str, oid: F.Column | None = None, **measures: F.Column) -> list:
+    """Columns of one item source: time, SKU, source, order id and only its own measures."""
     cols = [ms.alias("_ms"), sku.alias("sku_id"), F.lit(src).alias("_src"),
             (oid if oid is not None else F.lit(None)).cast("bigint").alias("_oid")]
-    for name in (*PRODUCT_COUNTS, *PRODUCT_AMOUNTS):
-        value = measures.get(name)
-        if name in PRODUCT_AMOUNTS:
-            cols.append((value if value is not None else F.lit(0)).cast("decimal(16,2)").alias(name))
-        else:
-            cols.append((value if value is not None else F.lit(0)).cast("bigint").alias(name))
+    for name, value in measures.items():
+        cols.append(value.cast("decimal(16,2)" if name in PRODUCT_AMOUNTS else "bigint").alias(name))
     return cols
 
 
@@ -108,9 +105,11 @@ def product_items(
             refund_amount=F.coalesce(F.col("refund_amount"), F.lit(0)),
         )
     )
+    # Each source carries only its own measures; the others stay null and
+    # count as zero after aggregation.
     items = clicks
     for part in (displays, fav, cart, com, orders, pays, refs):
-        items = items.unionByName(part)
+        items = items.unionByName(part, allowMissingColumns=True)
     return items.filter(F.col("sku_id").isNotNull() & F.col("_ms").isNotNull())
 
 
@@ -121,15 +120,19 @@ def product_measures(items: DataFrame, window_ms: int = STATS_WINDOW_MS) -> Data
     appears once per source; stage two sums and counts those rows per
     (window, SKU).  Both stages combine map-side, so a hot SKU is cheap.
     """
-    sums = [F.sum(c).alias(c) for c in (*PRODUCT_COUNTS, *PRODUCT_AMOUNTS)]
+    present = set(items.columns)
+    sums = [
+        (F.sum(c) if c in present else F.lit(None).cast("decimal(16,2)" if c in PRODUCT_AMOUNTS else "bigint")).alias(c)
+        for c in (*PRODUCT_COUNTS, *PRODUCT_AMOUNTS)
+    ]
     stage1 = items.groupBy(window_start(F.col("_ms"), window_ms).alias("_stt"), "sku_id", "_src", "_oid").agg(*sums)
 
     def distinct_orders(src: str) -> F.Column:
         return F.count(F.when((F.col("_src") == src) & F.col("_oid").isNotNull(), F.lit(1)))
 
     stage2 = stage1.groupBy("_stt", "sku_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in PRODUCT_COUNTS],
-        *[F.sum(c).cast("decimal(16,2)").alias(c) for c in PRODUCT_AMOUNTS],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in PRODUCT_COUNTS],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(16,2)").alias(c) for c in PRODUCT_AMOUNTS],
         distinct_orders("order").cast("bigint").alias("order_ct"),
         distinct_orders("payment").cast("bigint").alias("paid_order_ct"),
         distinct_orders("refund").cast("bigint").alias("refund_order_ct"),
