@@ -226,6 +226,27 @@ def _stream_changes(raw: DataFrame) -> DataFrame:
     return cdc.classify_changes(parsed)
 
 
+def _change_events(spark: SparkSession, topic: str, delay: str, clock: Clock) -> DataFrame:
+    """Usable changes of a change stream with one event time and one watermark.
+
+    The event time is the row's create_time (a payment's callback_time), read
+    before the stream splits into fact types, so a sparse fact type cannot
+    hold back every window.  Identical payloads (redeliveries and retries)
+    are kept once while the watermark covers them.
+    """
+    changes = _stream_changes(read_topic(spark, topic))
+    cv = F.col("v")
+    event_text = F.when(F.col("source_table") == "payment_info", J.text(cv, "$.data.callback_time")).otherwise(
+        J.text(cv, "$.data.create_time")
+    )
+    return (
+        changes.withColumn("et", F.timestamp_millis(text_to_ms(event_text, clock)))
+        .filter(F.col("et").isNotNull())
+        .withWatermark("et", delay)
+        .dropDuplicatesWithinWatermark(["payload"])
+    )
+
+
 def product_stats_query(
     spark: SparkSession, log_topic: str, change_topic: str, products: DataFrame, out: str, checkpoint: str,
     window_ms: int = STATS_WINDOW_MS, log_delay: str = "3 seconds", change_delay: str = "3 seconds",
@@ -260,20 +281,7 @@ def product_stats_query(
     shown = pages.select("et", F.explode(J.array(v, "$.displays")).alias("d")).filter(J.text(F.col("d"), "$.item_type") == "sku_id")
     displays = item(shown, J.text(F.col("d"), "$.item"), "display", display_ct=one)
 
-    # One watermark for the whole change stream: every change's event time is
-    # its row's create_time (a payment's callback_time), read before the
-    # stream splits into fact types, so a sparse fact type cannot hold back
-    # every window.
-    changes = _stream_changes(read_topic(spark, change_topic))
-    cv = F.col("v")
-    event_text = F.when(F.col("source_table") == "payment_info", J.text(cv, "$.data.callback_time")).otherwise(
-        J.text(cv, "$.data.create_time")
-    )
-    changes = (
-        changes.withColumn("et", F.timestamp_millis(text_to_ms(event_text, clock)))
-        .filter(F.col("et").isNotNull())
-        .withWatermark("et", change_delay)
-    )
+    changes = _change_events(spark, change_topic, change_delay, clock)
 
     def facts(table, types, layout):
         typed = cdc.typed_changes(changes, table, types, layout, keep=("et",))
@@ -360,12 +368,7 @@ def order_wide_query(
     while rows already written stay as they were.  Output goes to
     ``batch_id=<id>`` folders, so a replayed batch replaces its own rows.
     """
-    changes = _stream_changes(read_topic(spark, change_topic))
-    changes = (
-        changes.withColumn("et", F.timestamp_millis(text_to_ms(J.text(F.col("v"), "$.data.create_time"), clock)))
-        .filter(F.col("et").isNotNull())
-        .withWatermark("et", delay)
-    )
+    changes = _change_events(spark, change_topic, delay, clock)
     heads = cdc.typed_changes(changes, "order_info", cdc.INSERTS, cdc.ORDER_INFO, keep=("et",))
     heads = heads.dropDuplicatesWithinWatermark(["id"]).select(
         F.col("id").alias("order_id"), *orders.ORDER_COLUMNS, F.col("et").alias("_oet")
@@ -514,3 +517,84 @@ def user_jump_live(spark: SparkSession, base_dir: str) -> DataFrame:
     logs_topic = land_topic(Warehouse(spark, base_dir).app_log(), f"{run}/app_log")
     _finish(user_jump_query(spark, logs_topic, f"{run}/bounces", f"{run}/checkpoints/bounces"))
     return spark.read.parquet(f"{run}/bounces")
+
+
+# Wide payments ----------------------------------------------------------------------
+
+
+def payment_wide_query(
+    spark: SparkSession, change_topic: str, dimensions, out: str, checkpoint: str,
+    delay: str = "3 seconds", within_s: int = PAYMENT_WINDOW_S, clock: Clock = DEFAULT_CLOCK,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Payment callbacks joined on the stream to same-day order lines placed in the prior ``within_s``.
+
+    One watermark covers the change stream (event time: a row's create_time,
+    a payment's callback_time).  The header-to-line join keeps one day of
+    state and the payment join ``within_s`` seconds; each micro-batch is then
+    enriched with the current dimensions and written under ``batch_id=<id>``.
+    """
+    changes = _change_events(spark, change_topic, delay, clock)
+    heads = cdc.typed_changes(changes, "order_info", cdc.INSERTS, cdc.ORDER_INFO, keep=("et",))
+    heads = heads.dropDuplicatesWithinWatermark(["id"]).select(
+        F.col("id").alias("order_id"), *orders.ORDER_COLUMNS, F.col("et").alias("_oet")
+    )
+    details = cdc.typed_changes(changes, "order_detail", cdc.INSERTS, cdc.ORDER_DETAIL, keep=("et",))
+    details = details.dropDuplicatesWithinWatermark(["id"]).select(
+        F.col("id").alias("detail_id"), F.col("order_id").alias("_d_order_id"), *orders.LINE_COLUMNS,
+        F.col("create_time").alias("_line_time"), F.col("et").alias("_det"),
+    )
+    lines = details.join(
+        heads,
+        F.expr(
+            "_d_order_id = order_id AND substring(_line_time, 1, 10) = substring(create_time, 1, 10) "
+            "AND _det BETWEEN _oet - INTERVAL 1 DAY AND _oet + INTERVAL 1 DAY"
+        ),
+        "inner",
+    ).select(*orders.ORDER_LINE_COLUMNS, "_oet")
+    pays = cdc.typed_changes(changes, "payment_info", ("update",), cdc.PAYMENT_INFO, keep=("et",)).select(
+        F.col("msg_id").alias("_pay_msg_id"), F.col("id").alias("_pay_id"), F.col("order_id").alias("_pay_order_id"),
+        F.col("user_id").alias("_pay_user_id"), F.col("total_amount").alias("_pay_total_amount"),
+        F.col("subject").alias("_pay_subject"), F.col("payment_type").alias("_pay_type"),
+        F.col("create_time").alias("_pay_create_time"), F.col("callback_time").alias("_pay_callback_time"),
+        F.col("et").alias("_cbet"),
+    )
+    paid = lines.join(
+        pays,
+        F.expr(f"order_id = _pay_order_id AND _oet BETWEEN _cbet - INTERVAL {int(within_s)} SECONDS AND _cbet"),
+        "inner",
+    ).drop("_oet", "_cbet")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        provinces, users, products = dimensions()
+        wide = orders.order_wide(orders.enrich_lines(batch.drop(*[c for c in batch.columns if c.startswith("_pay")]), provinces, users, products))
+        pay_cols = batch.select("detail_id", *[c for c in batch.columns if c.startswith("_pay")])
+        joined = wide.join(pay_cols, on="detail_id", how="inner")
+        rows = (
+            joined.withColumn("payment_id", F.col("_pay_id"))
+            .withColumn("subject", F.col("_pay_subject"))
+            .withColumn("payment_type", F.col("_pay_type"))
+            .withColumn("payment_create_time", F.col("_pay_create_time"))
+            .withColumn("callback_time", F.col("_pay_callback_time"))
+            .withColumn("user_id", F.col("_pay_user_id"))
+            .withColumn("total_amount", F.col("_pay_total_amount"))
+            .withColumnRenamed("create_time", "order_create_time")
+        )
+        rows.select(*orders.PAYMENT_WIDE_COLUMNS).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={int(batch_id)}")
+
+    w = paid.writeStream.option("checkpointLocation", checkpoint).foreachBatch(enrich)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def payment_wide_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = run_folder(spark, "payment_wide_live")
+    changes_topic = land_topic(Warehouse(spark, base_dir).db_changes(), f"{run}/db_changes")
+
+    def dimensions():
+        # Re-read on every micro-batch so later payments see updated rows.
+        wh = Warehouse(spark, base_dir)
+        products = dims.product_dimension(wh.table("sku_info"), wh.table("spu_info"), wh.table("base_trademark"), wh.table("base_category3"))
+        return wh.table("base_province"), wh.table("user_info"), products
+
+    _finish(payment_wide_query(spark, changes_topic, dimensions, f"{run}/payment_wide", f"{run}/checkpoints/payment_wide"))
+    return spark.read.parquet(f"{run}/payment_wide")

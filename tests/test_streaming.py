@@ -127,3 +127,11 @@ def test_late_rows_are_reported(spark, scratch_dir):
     topic(spark, [(3, page("c", BASE_MS, page_id="late"))]).write.parquet(os.path.join(src, "b2"))
     q = live._finish(live.visitor_stats_query(spark, os.path.join(src, "*"), out, ck))
     assert live.rows_dropped_by_watermark(q) > 0
+
+
+def test_live_payments_equal_batch(spark):
+    base = data_dir("sf0.001")
+    got = sorted((r["payment_id"], r["detail_id"]) for r in live.payment_wide_live(spark, base).collect())
+    want = sorted((r["payment_id"], r["detail_id"]) for r in jobs.payment_wide(spark, base).collect())
+    assert set(got) <= set(want) and len(got) == len(set(got))
+    assert len(got) >= 0.95 * len(want)
