@@ -203,6 +203,7 @@ def route_query(
 
 
 def visitor_stats_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the behaviour log through the running visitor-statistics query; returns the appended windows."""
     run = run_folder(spark, "visitor_stats_live")
     logs_topic = land_topic(Warehouse(spark, base_dir).app_log(), f"{run}/app_log")
     _finish(visitor_stats_query(spark, logs_topic, f"{run}/visitor_stats", f"{run}/checkpoints/visitor_stats"))
@@ -210,6 +211,7 @@ def visitor_stats_live(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the change log through live routing; returns the routed facts written per micro-batch."""
     wh = Warehouse(spark, base_dir)
     run = run_folder(spark, "route_live")
     changes_topic = land_topic(wh.db_changes(), f"{run}/db_changes")
@@ -344,6 +346,7 @@ def product_stats_query(
 
 
 def product_stats_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay both topics through the running product-statistics query; returns the appended windows."""
     wh = Warehouse(spark, base_dir)
     run = run_folder(spark, "product_stats_live")
     logs_topic = land_topic(wh.app_log(), f"{run}/app_log")
@@ -397,6 +400,7 @@ def order_wide_query(
 
 
 def order_wide_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the change log through the running wide-order query; returns the written wide lines."""
     run = run_folder(spark, "order_wide_live")
     changes_topic = land_topic(Warehouse(spark, base_dir).db_changes(), f"{run}/db_changes")
 
@@ -513,6 +517,7 @@ def user_jump_query(
 
 
 def user_jump_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the behaviour log through the running bounce query; returns the bounces emitted."""
     run = run_folder(spark, "user_jump_live")
     logs_topic = land_topic(Warehouse(spark, base_dir).app_log(), f"{run}/app_log")
     _finish(user_jump_query(spark, logs_topic, f"{run}/bounces", f"{run}/checkpoints/bounces"))
@@ -587,6 +592,7 @@ def payment_wide_query(
 
 
 def payment_wide_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the change log through the running wide-payment query; returns the written paid lines."""
     run = run_folder(spark, "payment_wide_live")
     changes_topic = land_topic(Warehouse(spark, base_dir).db_changes(), f"{run}/db_changes")
 
