@@ -586,3 +586,39 @@ SELECT day, rank, {id_col}, {name_col}, order_amount, order_ct FROM ranked WHERE
 TOP_SPU_DAY_SQL = _top_sql("spu_id", "spu_name", 10)
 TOP_CATEGORY_DAY_SQL = _top_sql("category3_id", "category3_name", 4)
 TOP_TRADEMARK_DAY_SQL = _top_sql("tm_id", "tm_name", 20)
+
+# Scorecard: class totals per day, ratios rounded half up with integer
+# arithmetic (floor((2 * a * 10^d + b) / (2 * b)) / 10^d), zero without visits.
+_SCORECARD_METRICS = "WITH " + _VISITOR_STATS + """,
+cls AS (
+  SELECT day, CASE WHEN is_new = '1' THEN 'new' ELSE 'old' END AS c,
+    sum(uv_ct) AS uv, sum(pv_ct) AS pv, sum(sv_ct) AS sv, sum(uj_ct) AS uj, sum(dur_sum) AS dur
+  FROM vdays GROUP BY ALL
+),
+classes AS (SELECT d.day, t.c FROM (SELECT DISTINCT day FROM vdays) d, (VALUES ('new'), ('old')) t(c)),
+totals AS (
+  SELECT k.day, k.c, coalesce(uv, 0)::HUGEINT AS uv, coalesce(pv, 0)::HUGEINT AS pv, coalesce(sv, 0)::HUGEINT AS sv,
+    coalesce(uj, 0)::HUGEINT AS uj, coalesce(dur, 0)::HUGEINT AS dur
+  FROM classes k LEFT JOIN cls ON cls.day = k.day AND cls.c = k.c
+),
+m AS (
+  SELECT day, c,
+    CAST(uv AS DECIMAL(20,2)) AS visitors,
+    CAST(pv AS DECIMAL(20,2)) AS page_views,
+    CASE WHEN uv = 0 OR sv = 0 THEN CAST(0 AS DECIMAL(20,2))
+         ELSE CAST(CAST((20000 * uj + sv) // (2 * sv) AS DECIMAL(20,2)) * 0.01 AS DECIMAL(20,2)) END AS bounce_rate,
+    CASE WHEN uv = 0 OR sv = 0 THEN CAST(0 AS DECIMAL(20,2))
+         ELSE CAST(CAST((((2 * dur + sv) // (2 * sv)) + 50) // 100 AS DECIMAL(20,2)) * 0.1 AS DECIMAL(20,2)) END AS visit_seconds,
+    CASE WHEN uv = 0 OR sv = 0 THEN CAST(0 AS DECIMAL(20,2))
+         ELSE CAST(CAST((200 * pv + sv) // (2 * sv) AS DECIMAL(20,2)) * 0.01 AS DECIMAL(20,2)) END AS pages_per_visit
+  FROM totals
+)
+"""
+
+
+VISITOR_SCORECARD_SQL = _SCORECARD_METRICS + "\nUNION ALL\n".join(
+    f"""SELECT day, '{metric}' AS metric, max({metric}) FILTER (WHERE c = 'new') AS new,
+  max({metric}) FILTER (WHERE c = 'old') AS old FROM m GROUP BY day
+"""
+    for metric in ("visitors", "page_views", "bounce_rate", "visit_seconds", "pages_per_visit")
+)

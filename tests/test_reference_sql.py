@@ -47,6 +47,7 @@ CASES = {
     "top_spu_day": R.TOP_SPU_DAY_SQL,
     "top_category_day": R.TOP_CATEGORY_DAY_SQL,
     "top_trademark_day": R.TOP_TRADEMARK_DAY_SQL,
+    "visitor_scorecard": R.VISITOR_SCORECARD_SQL,
 }
 
 # Jobs whose rows carry an emission time: compared on every other column.
