@@ -622,3 +622,45 @@ VISITOR_SCORECARD_SQL = _SCORECARD_METRICS + "\nUNION ALL\n".join(
 """
     for metric in ("visitors", "page_views", "bounce_rate", "visit_seconds", "pages_per_visit")
 )
+
+# GMV per day: order-line amounts by order day, over every day from the first
+# to the last day with any product activity (clicks, impressions, favourites,
+# cart adds, reviews, orders, payments, refunds) on a numeric SKU.
+GMV_DAY_SQL = "WITH " + _LOG_EVENTS + ", " + _WIDE_FLAGGED + _PAYMENTS + """,
+fav AS (""" + FAVOR_FACTS_SQL + """),
+crt AS (""" + CART_FACTS_SQL + """),
+com AS (""" + COMMENT_FACTS_SQL + """),
+ref AS (""" + REFUND_FACTS_SQL + """),
+paid AS (
+  SELECT w.sku_id, p.create_time AS pay_time
+  FROM pays_t p JOIN wide_t w ON w.order_id = p.order_id AND w.ot BETWEEN p.cb - 1800 AND p.cb
+),
+shown AS (
+  SELECT e.day, json_extract(e.payload, '$.displays[' || i || ']') AS d
+  FROM log_days e,
+    range(CASE WHEN json_type(e.payload, '$.displays') = 'ARRAY' THEN CAST(json_array_length(e.payload, '$.displays') AS BIGINT) ELSE 0 END) t(i)
+  WHERE e.kind = 'page'
+),
+activity_days AS (
+  SELECT day FROM log_days
+  WHERE kind = 'page' AND json_extract_string(payload, '$.page.page_id') = 'good_detail'
+    AND TRY_CAST(json_extract_string(payload, '$.page.item') AS BIGINT) IS NOT NULL
+  UNION ALL SELECT day FROM shown
+  WHERE json_extract_string(d, '$.item_type') = 'sku_id' AND TRY_CAST(json_extract_string(d, '$.item') AS BIGINT) IS NOT NULL
+  UNION ALL SELECT CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) FROM fav WHERE sku_id IS NOT NULL
+  UNION ALL SELECT CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) FROM crt WHERE sku_id IS NOT NULL
+  UNION ALL SELECT CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) FROM com WHERE sku_id IS NOT NULL
+  UNION ALL SELECT CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) FROM ref WHERE sku_id IS NOT NULL
+  UNION ALL SELECT CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) FROM wide_flagged WHERE sku_id IS NOT NULL
+  UNION ALL SELECT CAST(try_strptime(pay_time, '%Y-%m-%d %H:%M:%S') AS DATE) FROM paid WHERE sku_id IS NOT NULL
+),
+span AS (SELECT min(day) AS lo, max(day) AS hi FROM activity_days WHERE day IS NOT NULL),
+daily AS (
+  SELECT CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, sum(coalesce(split_total_amount, 0)) AS gmv
+  FROM wide_flagged WHERE sku_id IS NOT NULL AND try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  GROUP BY 1
+)
+SELECT CAST(g.day AS DATE) AS day, CAST(coalesce(daily.gmv, 0) AS DECIMAL(20,2)) AS gmv
+FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS day FROM span) g
+LEFT JOIN daily ON daily.day = CAST(g.day AS DATE)
+"""

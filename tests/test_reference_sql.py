@@ -48,6 +48,7 @@ CASES = {
     "top_category_day": R.TOP_CATEGORY_DAY_SQL,
     "top_trademark_day": R.TOP_TRADEMARK_DAY_SQL,
     "visitor_scorecard": R.VISITOR_SCORECARD_SQL,
+    "gmv_day": R.GMV_DAY_SQL,
 }
 
 # Jobs whose rows carry an emission time: compared on every other column.
