@@ -664,3 +664,35 @@ SELECT CAST(g.day AS DATE) AS day, CAST(coalesce(daily.gmv, 0) AS DECIMAL(20,2))
 FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS day FROM span) g
 LEFT JOIN daily ON daily.day = CAST(g.day AS DATE)
 """
+
+# Current orders: per order id and field, the value of the newest insert or
+# update after the order's last delete; orders whose last change is a delete
+# have no such values and so no row.
+ORDERS_CURRENT_SQL = "WITH " + _CHANGES + """,
+ev AS (
+  SELECT msg_id, typ, payload, json_extract_string(payload, '$.data.id') AS pk
+  FROM changes WHERE tbl = 'order_info' AND typ IN ('insert', 'bootstrap-insert', 'update', 'delete')
+),
+last_delete AS (SELECT pk, max(msg_id) AS del FROM ev WHERE typ = 'delete' AND pk IS NOT NULL GROUP BY pk),
+cells AS (
+  SELECT e.pk, e.msg_id, k, json_extract_string(e.payload, '$.data."' || k || '"') AS v
+  FROM ev e, unnest(json_keys(e.payload, '$.data')) t(k)
+  WHERE e.typ <> 'delete' AND e.pk IS NOT NULL
+),
+alive AS (
+  SELECT c.* FROM cells c LEFT JOIN last_delete d ON c.pk = d.pk WHERE d.del IS NULL OR c.msg_id > d.del
+),
+latest AS (
+  SELECT pk, k, v FROM (
+    SELECT *, row_number() OVER (PARTITION BY pk, k ORDER BY msg_id DESC) AS rn FROM alive
+  ) WHERE rn = 1
+)
+SELECT TRY_CAST(pk AS BIGINT) AS id,
+  TRY_CAST(max(v) FILTER (WHERE k = 'user_id') AS BIGINT) AS user_id,
+  TRY_CAST(max(v) FILTER (WHERE k = 'province_id') AS BIGINT) AS province_id,
+  max(v) FILTER (WHERE k = 'order_status') AS order_status,
+  TRY_CAST(max(v) FILTER (WHERE k = 'total_amount') AS DECIMAL(16,2)) AS total_amount,
+  max(v) FILTER (WHERE k = 'create_time') AS create_time,
+  max(v) FILTER (WHERE k = 'operate_time') AS operate_time
+FROM latest GROUP BY pk
+"""

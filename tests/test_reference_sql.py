@@ -49,6 +49,7 @@ CASES = {
     "top_trademark_day": R.TOP_TRADEMARK_DAY_SQL,
     "visitor_scorecard": R.VISITOR_SCORECARD_SQL,
     "gmv_day": R.GMV_DAY_SQL,
+    "orders_current": R.ORDERS_CURRENT_SQL,
 }
 
 # Jobs whose rows carry an emission time: compared on every other column.
