@@ -696,3 +696,9 @@ SELECT TRY_CAST(pk AS BIGINT) AS id,
   max(v) FILTER (WHERE k = 'operate_time') AS operate_time
 FROM latest GROUP BY pk
 """
+
+ORDER_STATUS_DAY_SQL = "WITH cur AS (" + ORDERS_CURRENT_SQL + """)
+SELECT TRY_CAST(substr(create_time, 1, 10) AS DATE) AS day, order_status, count(*) AS orders,
+  CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS total_amount
+FROM cur GROUP BY 1, 2
+"""

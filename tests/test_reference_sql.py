@@ -50,6 +50,7 @@ CASES = {
     "visitor_scorecard": R.VISITOR_SCORECARD_SQL,
     "gmv_day": R.GMV_DAY_SQL,
     "orders_current": R.ORDERS_CURRENT_SQL,
+    "order_status_day": R.ORDER_STATUS_DAY_SQL,
 }
 
 # Jobs whose rows carry an emission time: compared on every other column.
