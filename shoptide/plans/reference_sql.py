@@ -702,3 +702,58 @@ SELECT TRY_CAST(substr(create_time, 1, 10) AS DATE) AS day, order_status, count(
   CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS total_amount
 FROM cur GROUP BY 1, 2
 """
+
+# Current SKUs: snapshot values (insert-rule columns, trimmed) as the oldest
+# cells, then routed sku_info changes (rule columns matched exactly) in msg_id
+# order; a delete drops everything older for that id.
+DIM_SKU_CURRENT_SQL = "WITH " + _CHANGES + """,
+sku_rules AS (
+  SELECT operate_type, sink_columns, CASE WHEN coalesce(sink_pk, '') = '' THEN 'id' ELSE sink_pk END AS pkcol
+  FROM table_process WHERE source_table = 'sku_info' AND lower(sink_type) = 'hbase'
+),
+ev AS (
+  SELECT c.msg_id, r.operate_type AS op, c.payload, r.sink_columns, r.pkcol
+  FROM changes c JOIN sku_rules r
+    ON c.tbl = 'sku_info' AND r.operate_type = CASE WHEN c.typ = 'bootstrap-insert' THEN 'insert' ELSE c.typ END
+),
+kept AS (
+  SELECT e.msg_id, e.op, e.pkcol, k, json_extract_string(e.payload, '$.data."' || k || '"') AS v
+  FROM ev e, unnest(json_keys(e.payload, '$.data')) t(k)
+  WHERE coalesce(e.sink_columns, '') = '' OR list_contains(string_split(e.sink_columns, ','), k)
+),
+keyed AS (
+  SELECT kept.*, max(v) FILTER (WHERE k = pkcol) OVER (PARTITION BY msg_id) AS pk FROM kept
+),
+last_delete AS (SELECT pk, max(msg_id) AS del FROM keyed WHERE op = 'delete' AND pk IS NOT NULL GROUP BY pk),
+insert_cols AS (
+  SELECT list_filter(list_transform(string_split(sink_columns, ','), lambda c: trim(c)), lambda c: c <> '') AS cols
+  FROM sku_rules WHERE operate_type = 'insert'
+),
+snap AS (
+  SELECT CAST(id AS VARCHAR) AS pk, -1 AS msg_id, k, v FROM (
+    SELECT id, CAST(spu_id AS VARCHAR) AS spu_id, CAST(tm_id AS VARCHAR) AS tm_id,
+      CAST(category3_id AS VARCHAR) AS category3_id, CAST(price AS VARCHAR) AS price, sku_name,
+      CAST(id AS VARCHAR) AS id_text
+    FROM sku_info
+  ) UNPIVOT INCLUDE NULLS (v FOR k IN (id_text AS 'id', spu_id, tm_id, category3_id, price, sku_name))
+  WHERE list_contains((SELECT cols FROM insert_cols), k)
+),
+cells AS (
+  SELECT pk, msg_id, k, v FROM keyed WHERE op <> 'delete' AND pk IS NOT NULL
+  UNION ALL SELECT pk, msg_id, k, v FROM snap
+),
+alive AS (
+  SELECT c.* FROM cells c LEFT JOIN last_delete d ON c.pk = d.pk WHERE d.del IS NULL OR c.msg_id > d.del
+),
+latest AS (
+  SELECT pk, k, v FROM (SELECT *, row_number() OVER (PARTITION BY pk, k ORDER BY msg_id DESC) AS rn FROM alive)
+  WHERE rn = 1
+)
+SELECT TRY_CAST(pk AS BIGINT) AS id,
+  TRY_CAST(max(v) FILTER (WHERE k = 'spu_id') AS BIGINT) AS spu_id,
+  TRY_CAST(max(v) FILTER (WHERE k = 'tm_id') AS BIGINT) AS tm_id,
+  TRY_CAST(max(v) FILTER (WHERE k = 'category3_id') AS BIGINT) AS category3_id,
+  TRY_CAST(max(v) FILTER (WHERE k = 'price') AS DECIMAL(10,2)) AS price,
+  max(v) FILTER (WHERE k = 'sku_name') AS sku_name
+FROM latest GROUP BY pk
+"""

@@ -51,6 +51,7 @@ CASES = {
     "gmv_day": R.GMV_DAY_SQL,
     "orders_current": R.ORDERS_CURRENT_SQL,
     "order_status_day": R.ORDER_STATUS_DAY_SQL,
+    "dim_sku_current": R.DIM_SKU_CURRENT_SQL,
 }
 
 # Jobs whose rows carry an emission time: compared on every other column.
