@@ -757,3 +757,57 @@ SELECT TRY_CAST(pk AS BIGINT) AS id,
   max(v) FILTER (WHERE k = 'sku_name') AS sku_name
 FROM latest GROUP BY pk
 """
+
+
+def _current_dim_sql(source: str, snapshot_text: str, columns: tuple, typed: str) -> str:
+    """Current rows of one dimension: snapshot cells, then its routed changes in msg_id order."""
+    unpivot = ", ".join(["id_text AS 'id'", *columns])
+    return "WITH " + _CHANGES + f""",
+dim_rules AS (
+  SELECT operate_type, sink_columns, CASE WHEN coalesce(sink_pk, '') = '' THEN 'id' ELSE sink_pk END AS pkcol
+  FROM table_process WHERE source_table = '{source}' AND lower(sink_type) = 'hbase'
+),
+ev AS (
+  SELECT c.msg_id, r.operate_type AS op, c.payload, r.sink_columns, r.pkcol
+  FROM changes c JOIN dim_rules r
+    ON c.tbl = '{source}' AND r.operate_type = CASE WHEN c.typ = 'bootstrap-insert' THEN 'insert' ELSE c.typ END
+),
+kept AS (
+  SELECT e.msg_id, e.op, e.pkcol, k, json_extract_string(e.payload, '$.data."' || k || '"') AS v
+  FROM ev e, unnest(json_keys(e.payload, '$.data')) t(k)
+  WHERE coalesce(e.sink_columns, '') = '' OR list_contains(string_split(e.sink_columns, ','), k)
+),
+keyed AS (SELECT kept.*, max(v) FILTER (WHERE k = pkcol) OVER (PARTITION BY msg_id) AS pk FROM kept),
+last_delete AS (SELECT pk, max(msg_id) AS del FROM keyed WHERE op = 'delete' AND pk IS NOT NULL GROUP BY pk),
+insert_cols AS (
+  SELECT list_filter(list_transform(string_split(sink_columns, ','), lambda c: trim(c)), lambda c: c <> '') AS cols
+  FROM dim_rules WHERE operate_type = 'insert'
+),
+snap AS (
+  SELECT pk, -1 AS msg_id, k, v FROM ({snapshot_text})
+  UNPIVOT INCLUDE NULLS (v FOR k IN ({unpivot}))
+  WHERE list_contains((SELECT cols FROM insert_cols), k)
+),
+cells AS (
+  SELECT pk, msg_id, k, v FROM keyed WHERE op <> 'delete' AND pk IS NOT NULL
+  UNION ALL SELECT pk, msg_id, k, v FROM snap
+),
+alive AS (SELECT c.* FROM cells c LEFT JOIN last_delete d ON c.pk = d.pk WHERE d.del IS NULL OR c.msg_id > d.del),
+latest AS (
+  SELECT pk, k, v FROM (SELECT *, row_number() OVER (PARTITION BY pk, k ORDER BY msg_id DESC) AS rn FROM alive)
+  WHERE rn = 1
+)
+SELECT {typed} FROM latest GROUP BY pk
+"""
+
+
+DIM_USER_CURRENT_SQL = _current_dim_sql(
+    "user_info",
+    "SELECT CAST(id AS VARCHAR) AS pk, CAST(id AS VARCHAR) AS id_text, login_name, name, user_level, gender, "
+    "CAST(birthday AS VARCHAR) AS birthday FROM user_info",
+    ("login_name", "name", "user_level", "gender", "birthday"),
+    "TRY_CAST(pk AS BIGINT) AS id, max(v) FILTER (WHERE k = 'login_name') AS login_name, "
+    "max(v) FILTER (WHERE k = 'name') AS name, max(v) FILTER (WHERE k = 'user_level') AS user_level, "
+    "max(v) FILTER (WHERE k = 'gender') AS gender, "
+    "TRY_CAST(max(v) FILTER (WHERE k = 'birthday') AS DATE) AS birthday",
+)

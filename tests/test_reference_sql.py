@@ -52,6 +52,7 @@ CASES = {
     "orders_current": R.ORDERS_CURRENT_SQL,
     "order_status_day": R.ORDER_STATUS_DAY_SQL,
     "dim_sku_current": R.DIM_SKU_CURRENT_SQL,
+    "dim_user_current": R.DIM_USER_CURRENT_SQL,
 }
 
 # Jobs whose rows carry an emission time: compared on every other column.
