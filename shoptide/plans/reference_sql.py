@@ -811,3 +811,9 @@ DIM_USER_CURRENT_SQL = _current_dim_sql(
     "max(v) FILTER (WHERE k = 'gender') AS gender, "
     "TRY_CAST(max(v) FILTER (WHERE k = 'birthday') AS DATE) AS birthday",
 )
+
+# Raw archive rows: one per msg_id (copies are identical), arrival day in UTC+08:00.
+LOG_INGEST_SQL = """
+SELECT msg_id, strftime(any_value(msg_time) + INTERVAL 8 HOUR, '%Y-%m-%d') AS dt, any_value(payload) AS payload
+FROM app_log GROUP BY msg_id
+"""

@@ -53,6 +53,7 @@ CASES = {
     "order_status_day": R.ORDER_STATUS_DAY_SQL,
     "dim_sku_current": R.DIM_SKU_CURRENT_SQL,
     "dim_user_current": R.DIM_USER_CURRENT_SQL,
+    "log_ingest": R.LOG_INGEST_SQL,
 }
 
 # Jobs whose rows carry an emission time: compared on every other column.
