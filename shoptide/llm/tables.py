@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Words are runs of anything but the space, tab, line feed, vertical tab, form feed and carriage return.
@@ -21,3 +21,12 @@ def word_count(text: Column) -> Column:
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document falls into one fold, by the CRC-32 of its id's text (false for a null id)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """At most ``per_label`` rows of each label, picked by a hash of the key, so reruns pick the same.
+
+    Spark keeps only the first rows of each label before it shuffles.
+    """
+    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
+    return rows.withColumn("sample_place", F.row_number().over(order)).where(F.col("sample_place") <= per_label).drop("sample_place")
