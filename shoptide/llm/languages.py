@@ -152,8 +152,7 @@ def train(labelled: DataFrame) -> ByteNetwork | None:
                 langs = column(batch, "lang").take(pa.array(text[chosen] + block.first_row))
                 yield pa.RecordBatch.from_arrays([langs, pa.array([r.tobytes() for r in rows[chosen]], pa.binary())], names=["lang", "bytes"])
 
-    usable = labelled.where("text is not null and lang is not null")
-    sample = labelled_sample(usable, "lang", "doc_id", TEXTS_PER_LANGUAGE).select("lang", "text")
+    sample = labelled_sample(labelled, labelled, "lang", "doc_id", "text", TEXTS_PER_LANGUAGE).select("lang", "text")
     rows = sorted((r.lang, bytes(r.bytes)) for r in sample.mapInArrow(pick, "lang string, bytes binary").collect())
     if not rows:
         return None

@@ -90,8 +90,8 @@ def fit(counts: np.ndarray, labels: np.ndarray, prior: float) -> NeighbourModel:
     return model
 
 
-def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> NeighbourModel:
-    """Fit to rows of ``doc_id, text, label`` (0 or 1), at most ``per_label`` texts of each label.
+def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> NeighbourModel:
+    """Fit to the texts of ``docs`` that ``labels`` (``doc_id, label``, 0 or 1) names, at most ``per_label`` of each label.
 
     Without labelled rows every text scores 0.5.
     """
@@ -107,8 +107,7 @@ def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> NeighbourMo
                 )
                 done += len(block)
 
-    usable = labelled.where("label is not null and doc_id is not null")
-    sample = labelled_sample(usable, "label", "doc_id", per_label).select("doc_id", "label", "text")
+    sample = labelled_sample(docs, labels, "label", "doc_id", "text", per_label)
     rows = sorted(sample.mapInArrow(count, "doc_id long, label int, counts binary").collect(), key=lambda r: (r.doc_id, r.label, r.counts))
     labels = np.array([r.label for r in rows], np.float64)
     counts = np.frombuffer(b"".join(r.counts for r in rows), np.float32).reshape(len(rows), BUCKETS)
@@ -131,9 +130,8 @@ def with_score(docs: DataFrame, model: NeighbourModel, name: str = "score", text
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> NeighbourModel:
     """Model of ``labels.quality`` from the documents outside the held-out fold."""
-    known = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("quality").cast("int").alias("label"))
-    learn = docs.select("doc_id", "text").where(~in_fold(F.col("doc_id"), 3, 1))
-    return train(learn.join(known, F.col("doc_id") == F.col("labelled")))
+    known = labels.where("quality in (0, 1)").where(~in_fold(F.col("doc_id"), 3, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
+    return train(docs, known.join(docs.select("doc_id"), "doc_id", "left_semi"))
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

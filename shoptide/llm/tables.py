@@ -23,10 +23,17 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, picked by a hash of the key, so reruns pick the same.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, per_label: int) -> DataFrame:
+    """``key, label, text`` of at most ``per_label`` documents per label, picked by a hash of the key.
 
-    Spark keeps only the first rows of each label before it shuffles.
+    ``labels`` has ``key`` and ``label``. Ids are picked first, in 64 slices per
+    label and then over the slices, so no text moves for documents that are not
+    picked. The picked ids are few by construction and so are broadcast.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("sample_place", F.row_number().over(order)).where(F.col("sample_place") <= per_label).drop("sample_place")
+    place = F.xxhash64(key)
+    sliced = Window.partitionBy(label, F.pmod(place, F.lit(64))).orderBy(place, key)
+    whole = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
+    picked = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, label)
+    for window in (sliced, whole):
+        picked = picked.withColumn("sample_place", F.row_number().over(window)).where(F.col("sample_place") <= per_label).drop("sample_place")
+    return docs.select(key, text).join(F.broadcast(picked), key)
