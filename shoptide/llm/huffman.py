@@ -123,14 +123,14 @@ def write_header(file: BinaryIO, book: Codebook) -> None:
     file.write(MAGIC + np.array([len(book.ids)], "<u4").tobytes() + book.ids.tobytes() + book.lengths.tobytes())
 
 
-def write_segment(file: BinaryIO, book: Codebook, doc_ids: list[int | None], texts: list[bytes]) -> int:
-    """Write some documents, given as little-endian 32-bit ids; returns the number of ids."""
-    ids = np.frombuffer(b"".join(texts), "<u4")
+def write_segment(file: BinaryIO, book: Codebook, doc_ids: list[int | None], texts: list[np.ndarray]) -> int:
+    """Write the token ids of some documents; returns the number of ids."""
+    ids = np.concatenate(texts)
     offsets, words = book.pack(ids)
     file.write(np.array([len(texts), len(offsets)], "<u4").tobytes() + np.array([len(words)], "<u8").tobytes())
     file.write(np.array([d is None for d in doc_ids], np.uint8).tobytes())
     file.write(np.array([d or 0 for d in doc_ids], "<i8").tobytes())
-    file.write(np.array([len(t) // 4 for t in texts], "<u4").tobytes())
+    file.write(np.array([len(t) for t in texts], "<u4").tobytes())
     file.write(offsets.astype("<u8").tobytes())
     file.write(words.astype(">u4").tobytes())
     return len(ids)

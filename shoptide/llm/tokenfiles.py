@@ -31,31 +31,32 @@ IDS_PER_SEGMENT = 1_000_000
 
 
 def encode(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, ids``: little-endian 32-bit ids of each whole text, then the end id; null counts as empty."""
+    """``doc_id, ids``: ids of each whole text, then the end id, as bytes of the encoder's ``kind``; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder.of(shared.value)
         for batch in batches:
             for block in text_blocks(column(batch, "text")):
-                ids = pa.array([x + end for x in encoder.encode(block)], pa.binary())
+                ids, starts = encoder.encode(block)
+                ids = np.insert(ids, starts[1:], end_id)
+                starts = (starts + np.arange(len(starts))) * ids.itemsize
+                ids = pa.Array.from_buffers(pa.large_binary(), len(block), [None, pa.py_buffer(starts), pa.py_buffer(ids)]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([column(batch, "doc_id").slice(block.first_row, len(block)), ids], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def id_counts(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def id_counts(encoded: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids and their counts over the corpus; as many rows as the vocabulary has ids at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for text in column(batch, "ids"):
-                found = np.bincount(np.frombuffer(text.as_buffer(), "<u4"))
-                if len(found) > len(total):
-                    found, total = total, found
-                total[: len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(column(batch, "ids").to_pylist()), kind))
+            if len(found) > len(total):
+                found, total = total, found
+            total[: len(found)] += found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
@@ -63,9 +64,9 @@ def id_counts(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r.id for r in rows], np.int64), np.array([r.n for r in rows], np.int64)
 
 
-def write_files(encoded: DataFrame, folder: str, ids_per_file: int = IDS_PER_FILE) -> DataFrame:
-    """Write ``doc_id, ids`` into files ordered by document id; returns ``part, name, n_ids``, one row per file."""
-    ids, counts = id_counts(encoded)
+def write_files(encoded: DataFrame, kind: str, folder: str, ids_per_file: int = IDS_PER_FILE) -> DataFrame:
+    """Write ``doc_id, ids`` (bytes of numpy type ``kind``) into files ordered by document id; returns ``part, name, n_ids``, one row per file."""
+    ids, counts = id_counts(encoded, kind)
     book = huffman.Codebook.from_counts(ids, counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +79,8 @@ def write_files(encoded: DataFrame, folder: str, ids_per_file: int = IDS_PER_FIL
             for batch in batches:
                 for doc_id, text in zip(column(batch, "doc_id").to_pylist(), column(batch, "ids")):
                     doc_ids.append(doc_id)
-                    texts.append(text.as_py())
-                    waiting += len(texts[-1]) // 4
+                    texts.append(np.frombuffer(text.as_py(), kind))
+                    waiting += len(texts[-1])
                     if waiting >= IDS_PER_SEGMENT:
                         total += huffman.write_segment(file, book, doc_ids, texts)
                         waiting, doc_ids, texts = 0, [], []
@@ -121,8 +122,9 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
 def token_files(docs: DataFrame, vocabulary_path: str | None = None, ids_per_file: int = IDS_PER_FILE) -> DataFrame:
     """Encode documents into files and return what reading them back gives, one row per document."""
     folder = new_folder(docs.sparkSession, "token-ids")
-    encoded = Stage(encode(docs, vocabulary_text(vocabulary_path)), "encoded-texts")
-    files = write_files(encoded.table, folder, ids_per_file)
+    vocabulary = vocabulary_text(vocabulary_path)
+    encoded = Stage(encode(docs, vocabulary), "encoded-texts")
+    files = write_files(encoded.table, PieceEncoder.of(vocabulary).kind, folder, ids_per_file)
     encoded.drop()
     return read_files(files, folder)
 

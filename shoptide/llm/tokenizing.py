@@ -9,6 +9,7 @@ the ids of their pieces.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -47,11 +48,15 @@ def piece_starts(block: TextBlock) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes blocks of texts; little-endian 32-bit ids."""
+    """Encodes blocks of texts. ``kind`` is the numpy type of its ids: 16 bits where the vocabulary fits."""
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        vocabulary_ids = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary_ids.values()) + 1, np.int64)
+        self.lengths[list(vocabulary_ids.values())] = [len(token) for token in vocabulary_ids]
         self.known: dict[int, bytes] = {}
 
     @classmethod
@@ -63,23 +68,43 @@ class PieceEncoder:
             _encoders[key] = cls(vocabulary)
         return _encoders[key]
 
-    def learn(self, pieces: dict[int, str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known = {}
-        encoded = self.tokenizer.encode_batch(list(pieces.values()), add_special_tokens=False)
-        self.known.update(zip(pieces, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+    def learn(self, hashes: list[int], pieces: list[bytes]) -> None:
+        """Encode new pieces, those with leading white space in one go.
+
+        Tokens of a byte-level vocabulary have one character per byte, so their
+        lengths tell where each piece ends.
+        """
+        order = sorted(range(len(pieces)), key=lambda i: pieces[i][0] > 32)
+        spaced = sum(p[0] <= 32 for p in pieces)
+        ordered = [pieces[i] for i in order]
+        texts = [b"".join(ordered[:spaced]).decode(), *(p.decode() for p in ordered[spaced:])]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, self.kind) for e in found])
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(p) for p in ordered]))
+        raw, size, start = ids.tobytes(), ids.itemsize, 0
+        for i, end in zip(order, ((ends + 1) * size).tolist()):
+            self.known[hashes[i]] = raw[start:end]
+            start = end
+
+    def pieces(self, hashes: list[int], text: Callable[[int], bytes]) -> list[bytes]:
+        """Ids of pieces, given by distinct hashes; ``text`` gives the bytes of the i-th."""
+        new = [i for i, h in enumerate(hashes) if h not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, list(range(len(hashes)))
+        if new:
+            self.learn([hashes[i] for i in new], [text(i) for i in new])
+        return [self.known[h] for h in hashes]
 
-    def encode(self, block: TextBlock) -> list[bytes]:
-        """The ids of each text of a block."""
+    def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a block's texts, end to end, and where each text starts in them."""
         starts = piece_starts(block)
         ends = np.append(starts[1:], len(block.data))
-        hashes = hash_spans(block.data, starts, ends).tolist()
-        new = {h: i for i, h in enumerate(hashes) if h not in self.known}
-        raw = block.data.tobytes()
-        if len(self.known) + len(new) > REMEMBERED:
-            new = {h: i for i, h in enumerate(hashes)}
-        if new:
-            self.learn({h: raw[starts[i] : ends[i]].decode() for h, i in new.items()})
-        found = list(map(self.known.__getitem__, hashes))
-        first = np.searchsorted(starts, block.offsets).tolist()
-        return [b"".join(found[a:b]) for a, b in zip(first, first[1:])]
+        hashes, first, which = np.unique(hash_spans(block.data, starts, ends), return_index=True, return_inverse=True)
+        raw, spans = block.data.tobytes(), list(zip(starts[first].tolist(), ends[first].tolist()))
+        found = self.pieces(hashes.tolist(), lambda i: raw[spans[i][0] : spans[i][1]])
+        flat = np.frombuffer(b"".join(found), self.kind)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // flat.itemsize
+        length = sizes[which]
+        stops = np.concatenate(([0], np.cumsum(length)))
+        shift = (np.cumsum(sizes) - sizes)[which] - stops[:-1]
+        return flat[np.arange(stops[-1]) + np.repeat(shift, length)], stops[np.searchsorted(starts, block.offsets)]

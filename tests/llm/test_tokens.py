@@ -29,7 +29,10 @@ def whole():
 @given(st.lists(st.text(alphabet=" \n\t\r\x1c\x85\xa0 　’'saB1é漢.<|endoftext|>", max_size=30), max_size=5))
 def test_pieces_give_the_ids_of_whole_texts(whole, texts):
     encoder = PieceEncoder.of(vocabulary_text())
-    got = [np.frombuffer(x, "<u4").tolist() for b in text_blocks(pa.array(texts, pa.string()), max_bytes=40) for x in encoder.encode(b)]
+    got = []
+    for block in text_blocks(pa.array(texts, pa.string()), max_bytes=40):
+        ids, starts = encoder.encode(block)
+        got += [ids[a:b].tolist() for a, b in zip(starts, starts[1:])]
     assert got == [whole(t) for t in texts]
 
 
@@ -64,7 +67,7 @@ def test_file_round_trip(texts, repeat):
     half = len(texts) // 2
     for part in (slice(0, half), slice(half, None)):
         if texts[part]:
-            huffman.write_segment(file, book, names[part], [np.array(t, "<u4").tobytes() for t in texts[part]])
+            huffman.write_segment(file, book, names[part], [np.array(t, "<u4") for t in texts[part]])
     file.seek(0)
     assert [(d, t.tolist()) for d, t in huffman.read_documents(file)] == list(zip(names, texts))
 
