@@ -21,8 +21,6 @@ ORDER_TOLERANCE_S = 5
 
 # Streaming watermark delays per input.
 TRAFFIC_WATERMARK = "3 seconds"
-KEYWORD_WATERMARK = "2 seconds"
-ORDER_JOIN_WATERMARK = "3 seconds"
 
 # Keyword sources and their weights in the popularity score.
 KEYWORD_WEIGHTS = {"SEARCH": 10, "ORDER": 3, "CART": 2, "CLICK": 1}
@@ -32,9 +30,6 @@ GOOD_APPRAISE = "1201"
 
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Largest row count of a table that may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def zone_offset_ms(zone: str = BUSINESS_ZONE) -> int:
     """Milliseconds east of UTC for a fixed offset such as '+08:00'."""

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """Variant of a JSON text, null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of a JSON text, null when it is not valid JSON.
+
+    The parser ignores what follows a complete value. Inside brackets a second
+    value or trailing text makes the whole invalid or gives a second element.
+    """
+    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(held, "$[1]", "variant").isNull(), F.try_variant_get(held, "$[0]", "variant"))
 
 
 def is_object_text(text: Column, variant: Column) -> Column:
     """True when the text is a valid JSON document whose top level is an object."""
-    return variant.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+    return variant.isNotNull() & text.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
 
 
 def _get(v: Column, path: str, type_: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.config import DEFAULT_CLOCK, PAYMENT_WINDOW_S, Clock
+from shoptide.config import BUSINESS_ZONE, DEFAULT_CLOCK, PAYMENT_WINDOW_S, Clock
 from shoptide.functions.time import text_day, text_to_ms
 
 LINE_COLUMNS = (
@@ -90,10 +90,10 @@ def enrich_lines(
 
     A miss leaves the attributes null.  ``products`` is
     ``dims.product_dimension``; on a SKU hit its name replaces the line's.
-    ``user_age`` is whole days from birthday to ``as_of`` divided by 365,
-    truncated (not calendar age).  Hit flags ``_*_hit`` are kept for audits.
+    ``user_age`` is whole days from birthday to ``as_of`` (today in business
+    time by default) divided by 365, truncated (not calendar age).  Hit flags ``_*_hit`` are kept for audits.
     """
-    as_of = as_of if as_of is not None else F.current_date()
+    as_of = as_of if as_of is not None else F.to_date(F.from_utc_timestamp(F.current_timestamp(), BUSINESS_ZONE))
     prov = provinces.select(
         F.col("id").alias("province_id"),
         F.col("name").alias("province_name"),

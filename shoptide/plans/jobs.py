@@ -6,6 +6,8 @@ file per input table, and returns the job's result as a DataFrame plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -264,14 +266,14 @@ def unjoined_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.unjoined_order_lines(inp.orders, inp.details)
 
 
-def order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wide order lines enriched with user, province and product attributes."""
-    return Inputs(spark, base_dir).wide()
+def order_wide(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Wide order lines enriched with user, province and product attributes; ages are as of a day, today by default."""
+    return Inputs(spark, base_dir).wide(None if as_of is None else F.lit(as_of))
 
 
-def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+def payment_wide(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Paid order lines: callbacks joined to the wide lines of their order placed in the prior 30 minutes."""
-    return Inputs(spark, base_dir).paid()
+    return Inputs(spark, base_dir).paid(None if as_of is None else F.lit(as_of))
 
 
 def unmatched_payments(spark: SparkSession, base_dir: str) -> DataFrame:

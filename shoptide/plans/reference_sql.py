@@ -427,7 +427,7 @@ wide_flagged AS (
     substr(l.create_time, 1, 10) AS create_date, substr(l.create_time, 12, 2) AS create_hour,
     p.name AS province_name, p.area_code AS province_area_code, p.iso_code AS province_iso_code,
     p.iso_3166_2 AS province_3166_2_code,
-    CAST(floor(datediff('day', u.birthday, current_date) / 365) AS INTEGER) AS user_age,
+    CAST(floor(datediff('day', u.birthday, CAST(epoch_ms(epoch_ms(now()) + 28800000) AS DATE)) / 365) AS INTEGER) AS user_age,
     u.gender AS user_gender, s.spu_id, s.tm_id, s.category3_id, sp.spu_name, t.tm_name, c.name AS category3_name,
     p.id IS NOT NULL AS prov_hit, u.id IS NOT NULL AS user_hit, s.id IS NOT NULL AS sku_hit,
     sp.id IS NOT NULL AS spu_hit, c.id IS NOT NULL AS c3_hit, t.id IS NOT NULL AS tm_hit

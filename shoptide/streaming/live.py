@@ -41,7 +41,7 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows a query's stateful operators dropped as late, over its recent progress reports."""
+    """Input rows a query's stateful operators dropped as late, over the progress reports that the session keeps."""
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
