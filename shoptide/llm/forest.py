@@ -4,7 +4,7 @@ A document is the set of its word shingles; equal sets form one class. Every
 tree of the forest sorts the classes by its own part of their signatures, so
 similar ones stand together. Neighbours there share the longest prefixes: how
 deep a prefix must reach follows from how crowded the region is. In a crowd
-every class is also paired with the one nearest to the crowd's typical
+every class is also paired with those nearest to the crowd's typical
 signature, which links edited copies to their original. Candidates are
 confirmed on the full sets, and links join into components.
 """
@@ -28,7 +28,9 @@ TREES = 10
 DEPTH = 6
 #: Prefix that neighbours share at least, and how many places apart they may stand.
 MIN_DEPTH = 2
-REACH = 3
+REACH = 5
+#: Typical members of a crowd that all others are paired with.
+HUBS = 3
 #: Rows that are paired at a time; a partition of any size passes through in such pieces.
 ROWS_AT_ONCE = 50_000
 
@@ -116,10 +118,10 @@ def _pairs(tree: np.ndarray, prefix: np.ndarray, sketch: np.ndarray, size: np.nd
         if b - a > REACH + 1:
             crowd = sketch[a:b]
             typical = np.array([np.bincount(c, minlength=1).argmax() for c in crowd.T])
-            hub = a + int((crowd == typical).sum(axis=1).argmax())
-            rest = np.delete(np.arange(a, b), hub - a)
-            left.append(rest)
-            right.append(np.full(len(rest), hub))
+            for hub in np.argsort(-(crowd == typical).sum(axis=1), kind="stable")[:HUBS]:
+                rest = np.delete(np.arange(a, b), hub)
+                left.append(rest)
+                right.append(np.full(len(rest), a + hub))
     left, right = np.concatenate(left), np.concatenate(right)
     # Five standard deviations under the limit: a linked pair almost never estimates lower.
     limit = percent / 100
