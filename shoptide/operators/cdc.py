@@ -134,22 +134,17 @@ def dim_provision(rules: DataFrame) -> DataFrame:
     )
 
 
-def insert_rule_columns(rules: DataFrame, source_table: str) -> list[str] | None:
-    """Trimmed column list of a table's dimension insert rule; None when it lists none.
+def insert_rule_columns(rules: DataFrame) -> dict[str, list[str]]:
+    """Per source table with a dimension insert rule, the rule's trimmed column list (empty when it lists none).
 
-    The rule table is a small control table, so its one matching row is read
-    on the driver to prune the snapshot scan to the listed columns.
+    The rule table is a small control table, read once on the driver to prune
+    the snapshot scans to the listed columns.
     """
-    row = (
-        normalise_rules(rules)
-        .filter((F.col("source_table") == source_table) & (F.col("operate_type") == "insert") & (F.col("kind") == "dim"))
-        .select("sink_columns")
-        .first()
-    )
-    if row is None or not row["sink_columns"]:
-        return None
-    cols = [c.strip() for c in row["sink_columns"].split(",")]
-    return [c for c in cols if c]
+    rows = normalise_rules(rules).filter((F.col("operate_type") == "insert") & (F.col("kind") == "dim"))
+    return {
+        row["source_table"]: [c.strip() for c in (row["sink_columns"] or "").split(",") if c.strip()]
+        for row in rows.select("source_table", "sink_columns").collect()
+    }
 
 
 # Typed fact layouts: (column, kind) with kind long, money or text.
@@ -206,27 +201,9 @@ def typed_changes(classified: DataFrame, table: str, types: tuple, layout: tuple
     )
 
 
-def first_per_id(facts: DataFrame) -> DataFrame:
-    """One fact per id, from its smallest msg_id; facts without an id drop.
-
-    ``row_number() == 1`` gets a partial group limit before the shuffle.
-    """
-    w = Window.partitionBy("id").orderBy("msg_id")
-    return (
-        facts.filter(F.col("id").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn", "msg_id")
-    )
-
-
 INSERTS = ("insert", "bootstrap-insert")
 
 
-def insert_facts(classified: DataFrame, table: str, layout: tuple) -> DataFrame:
-    return first_per_id(typed_changes(classified, table, INSERTS, layout))
-
-
 # Fact tables that are streams of inserts, with their typed layouts.
 INSERT_FACT_TABLES = {
     "order_info": ORDER_INFO,
@@ -264,30 +241,6 @@ def facts_of(all_facts: DataFrame, table: str) -> DataFrame:
     return all_facts.filter(F.col("source_table") == table).select(*[name for name, _ in INSERT_FACT_TABLES[table]])
 
 
-def order_facts(classified: DataFrame) -> DataFrame:
-    return insert_facts(classified, "order_info", ORDER_INFO)
-
-
-def order_detail_facts(classified: DataFrame) -> DataFrame:
-    return insert_facts(classified, "order_detail", ORDER_DETAIL)
-
-
 def payment_facts(classified: DataFrame) -> DataFrame:
     """Payment callbacks: every update message of payment_info, keyed by msg_id."""
     return typed_changes(classified, "payment_info", ("update",), PAYMENT_INFO)
-
-
-def favor_facts(classified: DataFrame) -> DataFrame:
-    return insert_facts(classified, "favor_info", FAVOR_INFO)
-
-
-def cart_facts(classified: DataFrame) -> DataFrame:
-    return insert_facts(classified, "cart_info", CART_INFO)
-
-
-def refund_facts(classified: DataFrame) -> DataFrame:
-    return insert_facts(classified, "order_refund_info", REFUND_INFO)
-
-
-def comment_facts(classified: DataFrame) -> DataFrame:
-    return insert_facts(classified, "comment_info", COMMENT_INFO)

@@ -9,12 +9,14 @@ row's history is ever collected in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptide.config import DEFAULT_CLOCK, Clock
-from shoptide.functions.time import timestamp_to_text
+from shoptide.functions.time import business_day, timestamp_to_text
 
 
 def _as_text(df: DataFrame, name: str, clock: Clock) -> F.Column:
@@ -37,8 +39,8 @@ def snapshot_map(df: DataFrame, source_table: str, clock: Clock = DEFAULT_CLOCK)
     return df.select(F.lit(source_table).alias("source_table"), F.create_map(*pairs).alias("m"))
 
 
-def snapshot_cells(snapshot_maps: DataFrame, insert_rules: DataFrame) -> DataFrame:
-    """Snapshot rows as (dim_table, pk, k, v) cells, keeping the insert rule's trimmed columns."""
+def snapshot_rows(snapshot_maps: DataFrame, insert_rules: DataFrame) -> DataFrame:
+    """Snapshot rows as (dim_table, pk, data), keeping the insert rule's trimmed columns."""
     rules = insert_rules.select(
         "source_table",
         F.col("sink_table").alias("dim_table"),
@@ -50,13 +52,15 @@ def snapshot_cells(snapshot_maps: DataFrame, insert_rules: DataFrame) -> DataFra
         F.map_filter("m", lambda k, _v: F.array_contains(F.col("cols"), k))
     )
     return joined.select(
-        "dim_table",
-        F.try_element_at(F.col("m"), F.col("pk_col")).alias("pk"),
-        F.lit(-1).cast("bigint").alias("msg_id"),
-        F.explode(kept).alias("k", "v"),
+        "dim_table", F.try_element_at(F.col("m"), F.col("pk_col")).alias("pk"), kept.alias("data")
     ).filter(F.col("pk").isNotNull())
 
 
+def snapshot_cells(rows: DataFrame) -> DataFrame:
+    """Snapshot rows as (dim_table, pk, msg_id, k, v) cells, older than every change."""
+    return rows.select("dim_table", "pk", F.lit(-1).cast("bigint").alias("msg_id"), F.explode("data").alias("k", "v"))
+
+
 def upsert_state(events: DataFrame, base_cells: DataFrame | None = None) -> DataFrame:
     """Current rows after applying changes in msg_id order.
 
@@ -92,22 +96,87 @@ def with_declared_columns(rows: DataFrame, provision: DataFrame) -> DataFrame:
     joined = rows.join(decl, on="dim_table", how="left")
     keys = F.array_distinct(F.concat(F.coalesce(F.col("_decl"), F.array().cast("array<string>")), F.map_keys("attrs")))
     full = F.map_from_arrays(keys, F.transform(keys, lambda k: F.try_element_at(F.col("attrs"), k)))
-    return joined.select("dim_table", "pk", full.alias("attrs"))
+    return joined.select(*[full.alias(c) if c == "attrs" else c for c in rows.columns])
 
 
 def routed_dim_events(routed: DataFrame) -> DataFrame:
     """Routed dimension changes keyed by their rule's key column; keyless ones drop."""
-    return (
-        routed.filter(F.col("kind") == "dim")
-        .select(
-            F.col("sink_table").alias("dim_table"),
-            F.try_element_at(F.col("data"), F.col("sink_pk")).alias("pk"),
-            "msg_id",
-            "operate_type",
-            "data",
+    return _dim_changes(routed).filter(F.col("pk").isNotNull())
+
+
+def _dim_changes(routed: DataFrame) -> DataFrame:
+    return routed.filter(F.col("kind") == "dim").select(
+        F.col("sink_table").alias("dim_table"),
+        F.try_element_at(F.col("data"), F.col("sink_pk")).alias("pk"),
+        "msg_id",
+        "msg_time",
+        "operate_type",
+        "data",
+    )
+
+
+def changes_audit(routed: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Per arrival day and dimension table: inserts, updates, deletes, and changes without a key."""
+    changes = _dim_changes(routed).filter(F.col("operate_type").isin("insert", "update", "delete"))
+    day = business_day(F.unix_millis(F.col("msg_time").cast("timestamp")), clock)
+
+    def keyed(operation: str) -> F.Column:
+        return F.count(F.when(F.col("pk").isNotNull() & (F.col("operate_type") == operation), 1)).alias(f"{operation}s")
+
+    return changes.groupBy(day.alias("day"), "dim_table").agg(
+        keyed("insert"), keyed("update"), keyed("delete"), F.count(F.when(F.col("pk").isNull(), 1)).alias("keyless")
+    )
+
+
+def history(events: DataFrame, snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every version of each dimension row with the changes that began and ended it.
+
+    ``events`` are keyed changes (``routed_dim_events``), ``snapshots`` the rows
+    before them (``snapshot_rows``) and ``columns`` all column names that either
+    holds.  A running window over each row's changes keeps the last value of
+    every column, so a row with many changes is never held as a whole.  A
+    version begins where the row appears or a value differs from the one
+    before; columns never set count as null.
+    """
+    before = snapshots.select(
+        "dim_table", "pk", F.lit(-1).cast("bigint").alias("msg_id"), F.lit(None).cast("timestamp").alias("msg_time"),
+        F.lit("insert").alias("operate_type"), "data",
+    )
+    changes = events.withColumn("msg_time", F.col("msg_time").cast("timestamp")).unionByName(before)
+    row = Window.partitionBy("dim_table", "pk").orderBy("msg_id")
+    deleted = F.col("operate_type") == "delete"
+    # A delete closes a life of the row; what is set later starts from nothing.
+    lives = changes.withColumn(
+        "_life", F.coalesce(F.count(F.when(deleted, 1)).over(row.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    life = Window.partitionBy("dim_table", "pk", "_life").orderBy("msg_id")
+    so_far = life.rowsBetween(Window.unboundedPreceding, 0)
+    # A struct tells a value set to null from a column not set.
+    cells = [
+        F.struct(
+            F.lit(name).alias("k"),
+            F.last(
+                F.when(F.map_contains_key("data", name), F.struct(F.try_element_at("data", F.lit(name)).alias("v"))),
+                ignorenulls=True,
+            ).over(so_far).alias("c"),
         )
-        .filter(F.col("pk").isNotNull())
+        for name in columns
+    ]
+    states = lives.withColumn("_cells", F.array(*cells)).withColumn("_values", F.transform("_cells", lambda x: x["c"]["v"]))
+    begins = ~deleted & (F.lag("msg_id").over(life).isNull() | (F.col("_values") != F.lag("_values").over(life)))
+    edges = states.withColumn("_begins", begins).filter(F.col("_begins") | deleted)
+    versions = edges.select(
+        "dim_table", "pk", "_begins",
+        F.count(F.when(F.col("_begins"), 1)).over(row.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("version"),
+        F.map_from_entries(
+            F.transform(F.filter("_cells", lambda x: x["c"].isNotNull()), lambda x: F.struct(x["k"], x["c"]["v"]))
+        ).alias("attrs"),
+        F.when(F.col("msg_id") >= 0, F.col("msg_id")).alias("from_msg"),
+        F.col("msg_time").alias("valid_from"),
+        F.lead("msg_id").over(row).alias("to_msg"),
+        F.lead("msg_time").over(row).alias("valid_to"),
     )
+    return versions.filter("_begins").drop("_begins")
 
 
 def typed_sku(rows: DataFrame) -> DataFrame:

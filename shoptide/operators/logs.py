@@ -56,21 +56,24 @@ def valid_events(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull())
 
 
-def first_new_days(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
-    """Per device, the business day of its earliest event claiming ``is_new = '1'``.
+def claim_minutes(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """The minutes in which each device sends events claiming ``is_new = '1'``, with their business day.
 
-    The earliest event by (ts, msg_id) lies on the smallest day, so a plain
-    ``min`` per device suffices; it aggregates map-side before the shuffle,
-    so a device sending a large share of all events is no hot spot.
-    Also returns the device's number of claims.
+    Equal rows collapse before the shuffle, so a device sending a large share
+    of all events is no hot spot.
     """
-    claims = events.filter(F.col("mid").isNotNull() & (F.col("is_new_claim") == "1")).select(
-        "mid", business_day(F.col("ts"), clock).alias("day")
-    )
-    return claims.groupBy("mid").agg(
-        F.min("day").alias("first_new_day"),
-        F.count(F.lit(1)).alias("claims"),
-    )
+    claims = events.filter(F.col("mid").isNotNull() & (F.col("is_new_claim") == "1"))
+    return claims.select("mid", _minute().alias("minute"), business_day(F.col("ts"), clock).alias("day")).distinct()
+
+
+def first_day_minutes(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """The claim minutes (``mid, minute``) on each device's first claimed day, where its claims are right."""
+    first = F.min("day").over(Window.partitionBy("mid"))
+    return claim_minutes(events, clock).withColumn("_first", first).filter("day = _first").select("mid", "minute")
+
+
+def _minute() -> F.Column:
+    return F.floor(F.col("ts") / F.lit(60_000))
 
 
 def new_flag_summary(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
@@ -86,39 +89,33 @@ def new_flag_summary(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFra
     )
 
 
-def repair_new_flag(events: DataFrame, first_days: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
-    """Replace claims of '1' made on any day but the device's first claimed day by '0'.
+def repair_new_flag(events: DataFrame, right_minutes: DataFrame) -> DataFrame:
+    """Add ``is_new``: the claim, with '1' replaced by '0' on all days but the device's first claimed day.
 
-    ``first_days`` comes from ``first_new_days`` over all usable events (starts
-    and pages).  Events with a null device keep their claim.  The join is on
-    the device; adaptive execution splits a hot device's partition.
+    ``right_minutes`` comes from ``first_day_minutes`` over all usable events
+    (starts and pages).  The join is on device and minute, so a busy device
+    spreads over many tasks.  Events that have nothing to repair (no device, or
+    no claim of '1') join nothing and spread by message id.
     """
-    joined = events.join(first_days.select("mid", "first_new_day"), on="mid", how="left")
-    day = business_day(F.col("ts"), clock)
-    repaired = F.when(
-        (F.col("is_new_claim") == "1") & F.col("first_new_day").isNotNull() & (day != F.col("first_new_day")),
-        F.lit("0"),
-    ).otherwise(F.col("is_new_claim"))
-    return joined.withColumn("is_new", repaired).drop("first_new_day")
+    claims = F.col("mid").isNotNull() & (F.col("is_new_claim") == "1")
+    keyed = events.withColumn("_minute", F.when(claims, _minute()).otherwise(-1 - F.col("msg_id")))
+    right = right_minutes.select("mid", F.col("minute").alias("_minute"), F.lit(True).alias("_right"))
+    repaired = F.when(claims & F.col("_right").isNull(), F.lit("0")).otherwise(F.col("is_new_claim"))
+    return keyed.join(right, on=["mid", "_minute"], how="left").withColumn("is_new", repaired).drop("_minute", "_right")
 
 
 def repaired_events(messages: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Usable events with the repaired ``is_new`` (variant ``v`` kept for field access)."""
     events = valid_events(classify_logs(messages))
-    return repair_new_flag(events, first_new_days(events, clock), clock)
+    return repair_new_flag(events, first_day_minutes(events, clock))
 
 
 def log_split(messages: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Every kept message with its route: start, page or reject, and the repaired flag."""
     classified = classify_logs(messages)
-    firsts = first_new_days(valid_events(classified), clock)
-    routed = repair_new_flag(classified, firsts, clock)
-    return routed.select(
-        "msg_id",
-        "kind",
-        "mid",
-        "ts",
-        F.when(F.col("kind") != "reject", F.col("is_new")).alias("is_new"),
+    routes = classified.select("msg_id", "kind", "mid", "ts", "is_new_claim")
+    return repair_new_flag(routes, first_day_minutes(valid_events(classified), clock)).select(
+        "msg_id", "kind", "mid", "ts", "is_new"
     )
 
 
@@ -135,14 +132,18 @@ def _common_columns() -> list:
     return [J.text(F.col("v"), f"$.common.{name}").alias(name) for name in COMMON_FIELDS if name != "mid"]
 
 
+def _flag(events: DataFrame) -> str:
+    return "is_new" if "is_new" in events.columns else "is_new_claim"
+
+
 def start_log(events: DataFrame) -> DataFrame:
-    """Typed start events from repaired usable events."""
+    """Typed start events, with the new-visitor flag as ``page_columns`` has it."""
     v = F.col("v")
     return events.filter(F.col("kind") == "start").select(
         "msg_id",
         "mid",
         *_common_columns(),
-        "is_new",
+        _flag(events),
         J.strict_text(v, "$.start.entry").alias("entry"),
         J.strict_int(v, "$.start.loading_time").alias("loading_time"),
         "ts",
@@ -150,13 +151,17 @@ def start_log(events: DataFrame) -> DataFrame:
 
 
 def page_columns(events: DataFrame) -> DataFrame:
-    """Typed page events: common fields, page fields and ts (text kept exactly)."""
+    """Typed page events: common fields, page fields and ts (text kept exactly).
+
+    The flag is the repaired ``is_new`` where ``events`` has it, else the claim
+    as sent in ``is_new_claim``, for ``repair_new_flag`` to work on later.
+    """
     v = F.col("v")
     return events.filter(F.col("kind") == "page").select(
         "msg_id",
         "mid",
         *_common_columns(),
-        "is_new",
+        _flag(events),
         J.text(v, "$.page.page_id").alias("page_id"),
         J.text(v, "$.page.last_page_id").alias("last_page_id"),
         J.text(v, "$.page.item").alias("item"),
@@ -186,11 +191,6 @@ def display_log(events: DataFrame) -> DataFrame:
     )
 
 
-def display_log_from_messages(messages: DataFrame) -> DataFrame:
-    """Displays need no flag repair, so they skip the device join."""
-    return display_log(valid_events(classify_logs(messages)))
-
-
 def late_events(events: DataFrame, delay_ms: int = 3_000, chunk_ids: int = 1_000_000) -> DataFrame:
     """Events whose ts is below the arrival-order watermark (largest earlier ts minus delay).
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.config import BUSINESS_ZONE, DEFAULT_CLOCK, PAYMENT_WINDOW_S, Clock
@@ -79,6 +79,19 @@ def unjoined_order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def with_province(lines: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Lines with their province's name and codes (null on a miss)."""
+    attributes = provinces.select(
+        F.col("id").alias("province_id"),
+        F.col("name").alias("province_name"),
+        F.col("area_code").alias("province_area_code"),
+        F.col("iso_code").alias("province_iso_code"),
+        F.col("iso_3166_2").alias("province_3166_2_code"),
+        F.lit(True).alias("_prov_hit"),
+    )
+    return lines.join(attributes, on="province_id", how="left")
+
+
 def enrich_lines(
     lines: DataFrame,
     provinces: DataFrame,
@@ -94,14 +107,6 @@ def enrich_lines(
     time by default) divided by 365, truncated (not calendar age).  Hit flags ``_*_hit`` are kept for audits.
     """
     as_of = as_of if as_of is not None else F.to_date(F.from_utc_timestamp(F.current_timestamp(), BUSINESS_ZONE))
-    prov = provinces.select(
-        F.col("id").alias("province_id"),
-        F.col("name").alias("province_name"),
-        F.col("area_code").alias("province_area_code"),
-        F.col("iso_code").alias("province_iso_code"),
-        F.col("iso_3166_2").alias("province_3166_2_code"),
-        F.lit(True).alias("_prov_hit"),
-    )
     usr = users.select(
         F.col("id").alias("user_id"),
         F.col("gender").alias("user_gender"),
@@ -109,7 +114,7 @@ def enrich_lines(
         F.lit(True).alias("_user_hit"),
     )
     wide = (
-        lines.join(prov, on="province_id", how="left")
+        with_province(lines, provinces)
         .join(usr, on="user_id", how="left")
         .join(products, on="sku_id", how="left")
         .withColumn("sku_name", F.when(F.col("_sku_hit"), F.col("dim_sku_name")).otherwise(F.col("sku_name")))
@@ -191,19 +196,25 @@ def _in_payment_range(within_s: int) -> F.Column:
     return (F.col("_order_ms") >= F.col("_cb_ms") - F.lit(within_s * 1000)) & (F.col("_order_ms") <= F.col("_cb_ms"))
 
 
-def payment_wide(
-    payments: DataFrame, wide: DataFrame, within_s: int = PAYMENT_WINDOW_S, clock: Clock = DEFAULT_CLOCK
+def paid_lines(
+    payments: DataFrame, lines: DataFrame, within_s: int = PAYMENT_WINDOW_S, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Each callback joined to its order's wide lines placed in [callback - within_s, callback].
+    """Each callback joined to its order's lines placed in [callback - within_s, callback].
 
-    The payment's user and amount replace the order's.
+    ``lines`` are order lines, wide or not.  The payment's user and amount
+    replace the order's.
     """
     p = _payments(payments, clock).filter(F.col("_cb_ms").isNotNull())
-    w = _wide_for_payments(wide, clock).drop("user_id", "total_amount")
+    w = _wide_for_payments(lines, clock).drop("user_id", "total_amount")
     joined = p.join(w, on="order_id", how="inner").filter(_in_payment_range(within_s))
-    return joined.withColumn("user_id", F.col("_pay_user_id")).withColumn(
-        "total_amount", F.col("_pay_total_amount")
-    ).select(*PAYMENT_WIDE_COLUMNS)
+    return joined.withColumnsRenamed({"_pay_user_id": "user_id", "_pay_total_amount": "total_amount"})
+
+
+def payment_wide(
+    payments: DataFrame, wide: DataFrame, within_s: int = PAYMENT_WINDOW_S, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Paid wide lines: ``paid_lines`` of wide order lines."""
+    return paid_lines(payments, wide, within_s, clock).select(*PAYMENT_WIDE_COLUMNS)
 
 
 def unmatched_payments(
@@ -249,3 +260,62 @@ def fill_order_wide(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.select(
         *[F.coalesce(F.col(c), F.col(f"_o_{c}")).alias(c) if c in present else F.col(c) for c in left.columns]
     )
+
+
+PAID_STATUS = "1602"
+
+
+def order_settlement(current: DataFrame, details: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """What each order was worth, what was paid and refunded, and whether that fits.
+
+    Every source becomes rows with its own amount, and one aggregate per order
+    adds them up, so lines, payments and refunds never multiply each other.  Of
+    several callbacks of one payment the last one counts.
+    """
+    last = payments.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct("order_id", "total_amount", "payment_status"), "msg_id").alias("p")
+    )
+    paid = last.select("p.*").filter(F.col("payment_status") == PAID_STATUS)
+    sources = (
+        current.select(F.col("id").alias("order_id"), F.col("total_amount").alias("order"), F.lit(True).alias("known")),
+        details.select("order_id", F.col("split_total_amount").alias("line")),
+        paid.select("order_id", F.col("total_amount").alias("paid"), F.lit(True).alias("has_paid")),
+        refunds.select("order_id", F.col("refund_amount").alias("refund")),
+    )
+    rows = sources[0]
+    for source in sources[1:]:
+        rows = rows.unionByName(source, allowMissingColumns=True)
+
+    def total(name: str) -> F.Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("decimal(20,2)").alias(f"{name}_amount")
+
+    sums = rows.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("order").alias("order_amount"), total("line"), total("paid"), total("refund"),
+        F.max("known").alias("known"), F.max("has_paid").alias("has_paid"),
+    )
+    due = F.coalesce("order_amount", F.lit(0))
+    state = (
+        F.when(F.col("known").isNull(), "no_order")
+        .when(F.col("has_paid").isNull(), "unpaid")
+        .when(F.col("paid_amount") < due, "underpaid")
+        .when(F.col("paid_amount") > due, "overpaid")
+        .otherwise("settled")
+    )
+    net = (F.col("paid_amount") - F.col("refund_amount")).cast("decimal(20,2)")
+    return sums.select(
+        "order_id", "order_amount", "line_amount", "paid_amount", "refund_amount", net.alias("net_amount"), state.alias("state")
+    )
+
+
+def bought_together(details: DataFrame, limit: int = 10) -> DataFrame:
+    """For each SKU the ``limit`` other SKUs found in most of its orders, ties by SKU id.
+
+    An order's SKUs are made distinct first, so the join of an order with itself
+    is bounded by the square of its different SKUs.
+    """
+    lines = details.select("order_id", "sku_id").dropna().distinct()
+    others = lines.withColumnRenamed("sku_id", "other_sku_id")
+    pairs = lines.join(others, on="order_id").filter(F.col("sku_id") != F.col("other_sku_id"))
+    counts = pairs.groupBy("sku_id", "other_sku_id").agg(F.count(F.lit(1)).alias("orders"))
+    rank = F.row_number().over(Window.partitionBy("sku_id").orderBy(F.desc("orders"), "other_sku_id"))
+    return counts.withColumn("rank", rank).filter(F.col("rank") <= limit).select("sku_id", "rank", "other_sku_id", "orders")

@@ -51,30 +51,34 @@ def unique_visits(pages: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     return entries.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def with_next_page_ts(pages: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Add ``next_ts``: the ts of the device's next page after this one in (ts, msg_id) order.
+def with_next_page(
+    pages: DataFrame, value: F.Column, earliest: F.Column, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
+    """Add ``next``: ``value`` of the device's next page after this one in (ts, msg_id) order.
 
     Pages are ordered inside (device, time bucket) partitions; the last page of
-    a bucket takes the earliest ts of the device's next non-empty bucket, found
-    from one small row per bucket.  Exact for any timeout, and no device's
-    whole history has to fit in one task.
+    a bucket takes the first value of the device's next non-empty bucket, found
+    from one small row per bucket (``earliest`` is the aggregate that gives a
+    bucket's first value).  No device's whole history has to fit in one task.
     """
-    b = F.floor(F.col("ts") / F.lit(bucket_ms))
-    df = pages.withColumn("_b", b)
-    within = df.withColumn("_nxt", F.lead("ts").over(Window.partitionBy("mid", "_b").orderBy("ts", "msg_id")))
-    firsts = df.groupBy("mid", "_b").agg(F.min("ts").alias("_first_ts"))
+    df = pages.withColumn("_b", F.floor(F.col("ts") / F.lit(bucket_ms)))
+    within = df.withColumn("_nxt", F.lead(value).over(Window.partitionBy("mid", "_b").orderBy("ts", "msg_id")))
+    firsts = df.groupBy("mid", "_b").agg(earliest.alias("_first"))
     following = firsts.select(
-        "mid",
-        "_b",
-        F.lead("_first_ts").over(Window.partitionBy("mid").orderBy("_b")).alias("_next_bucket_ts"),
+        "mid", "_b", F.lead("_first").over(Window.partitionBy("mid").orderBy("_b")).alias("_next_bucket")
     )
     return (
         within.join(following, on=["mid", "_b"], how="left")
-        .withColumn("next_ts", F.coalesce(F.col("_nxt"), F.col("_next_bucket_ts")))
-        .drop("_b", "_nxt", "_next_bucket_ts")
+        .withColumn("next", F.coalesce("_nxt", "_next_bucket"))
+        .drop("_b", "_nxt", "_next_bucket")
     )
 
 
+def with_next_page_ts(pages: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Add ``next_ts``: when the device's next page was opened; exact for any timeout."""
+    return with_next_page(pages, F.col("ts"), F.min("ts"), bucket_ms).withColumnRenamed("next", "next_ts")
+
+
 def is_bounce(timeout_ms: int) -> F.Column:
     """No follower within the timeout: the next page is absent or at least ``timeout_ms`` later."""
     return F.col("next_ts").isNull() | (F.col("next_ts") >= F.col("ts") + F.lit(timeout_ms))

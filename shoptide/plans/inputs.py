@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.config import DEFAULT_CLOCK, STATS_WINDOW_MS, Clock
+from shoptide.config import BOUNCE_TIMEOUT_MS, DEFAULT_CLOCK, STATS_WINDOW_MS, Clock
 from shoptide.operators import cdc, dims, logs, orders, stats, traffic
 from shoptide.session import ensure_utc
 from shoptide.sources.tables import Warehouse
@@ -43,28 +43,38 @@ class Inputs:
         return logs.valid_events(self.log_classified)
 
     @cached_property
-    def first_days(self) -> DataFrame:
-        return logs.first_new_days(self.log_events, self.clock)
+    def right_minutes(self) -> DataFrame:
+        return logs.first_day_minutes(self.log_events, self.clock)
+
+    def repaired(self, rows: DataFrame) -> DataFrame:
+        """Rows with the repaired new-visitor flag in place of the claim."""
+        columns = ["is_new" if c == "is_new_claim" else c for c in rows.columns]
+        return logs.repair_new_flag(rows, self.right_minutes).select(*columns)
 
     @cached_property
-    def repaired(self) -> DataFrame:
-        return logs.repair_new_flag(self.log_events, self.first_days, self.clock)
+    def sent_pages(self) -> DataFrame:
+        """Typed pages with the new-visitor claim as sent."""
+        return logs.page_columns(self.log_events)
 
     @cached_property
     def pages(self) -> DataFrame:
-        return logs.page_columns(self.repaired)
+        return self.repaired(self.sent_pages)
 
     @cached_property
-    def visits(self) -> DataFrame:
-        return traffic.unique_visits(self.pages, self.clock)
+    def starts(self) -> DataFrame:
+        return self.repaired(logs.start_log(self.log_events))
 
+    # Visits and bounces are few, so they are found first and repaired after.
     @cached_property
-    def jumps(self) -> DataFrame:
-        return traffic.bounces(self.pages)
+    def visits(self) -> DataFrame:
+        return self.repaired(traffic.unique_visits(self.sent_pages, self.clock))
+
+    def bounces(self, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
+        return self._memo(("bounces", timeout_ms), lambda: self.repaired(traffic.bounces(self.sent_pages, timeout_ms)))
 
     def visitor_stats(self, window_ms: int = STATS_WINDOW_MS, align_to_zone: bool = False) -> DataFrame:
         def build():
-            measures = traffic.visitor_measures(self.pages, self.visits, self.jumps)
+            measures = traffic.visitor_measures(self.pages, self.visits, self.bounces())
             return traffic.visitor_stats(measures, window_ms, self.clock, align_to_zone)
 
         return self._memo(("visitor_stats", window_ms, align_to_zone), build)
@@ -95,19 +105,23 @@ class Inputs:
     def provision(self) -> DataFrame:
         return cdc.dim_provision(self.rules)
 
-    def dim_rows(self, source_tables: tuple = SNAPSHOT_TABLES) -> DataFrame:
-        """Current dimension rows (``dim_table, pk, attrs``) of the given snapshot tables."""
+    def snapshot_rows(self, source_tables: tuple = SNAPSHOT_TABLES) -> DataFrame:
+        """Rows of the given snapshot tables as their dimension tables hold them."""
         rules = cdc.normalise_rules(self.rules)
         insert_rules = rules.filter((F.col("operate_type") == "insert") & (F.col("kind") == "dim"))
+        listed = cdc.insert_rule_columns(self.rules)
         maps = None
         for name in source_tables:
             snap = self.wh.table(name)
-            listed = cdc.insert_rule_columns(self.rules, name)
-            if listed is not None:
-                snap = snap.select(*[c for c in snap.columns if c in listed])
+            if listed.get(name):
+                snap = snap.select(*[c for c in snap.columns if c in listed[name]])
             m = dims.snapshot_map(snap, name, self.clock)
             maps = m if maps is None else maps.unionByName(m)
-        base = dims.snapshot_cells(maps, insert_rules)
+        return dims.snapshot_rows(maps, insert_rules)
+
+    def dim_rows(self, source_tables: tuple = SNAPSHOT_TABLES) -> DataFrame:
+        """Current dimension rows (``dim_table, pk, attrs``) of the given snapshot tables."""
+        base = dims.snapshot_cells(self.snapshot_rows(source_tables))
         routed = self.routed
         if set(source_tables) != set(SNAPSHOT_TABLES):
             # A single dimension only needs its own changes.
@@ -116,6 +130,15 @@ class Inputs:
         rows = dims.upsert_state(events, base)
         return dims.with_declared_columns(rows, self.provision)
 
+    def dim_history(self) -> DataFrame:
+        """Every version of every dimension row."""
+        events = dims.routed_dim_events(self.routed)
+        snapshots = self.snapshot_rows()
+        keys = events.select("data").unionByName(snapshots.select("data")).select(F.explode(F.map_keys("data")).alias("k"))
+        # The column names of the dimension tables: a few dozen strings.
+        columns = sorted(row["k"] for row in keys.distinct().collect())
+        return dims.with_declared_columns(dims.history(events, snapshots, columns), self.provision)
+
     # Facts -------------------------------------------------------------
 
     @cached_property
@@ -182,13 +205,15 @@ class Inputs:
     # Statistics --------------------------------------------------------
 
     def province_stats(self, window_ms: int = STATS_WINDOW_MS) -> DataFrame:
-        return self._memo(("province_stats", window_ms), lambda: stats.province_stats(self.wide(), window_ms, self.clock))
+        return self._memo(("province_stats", window_ms), lambda: stats.province_stats(
+            orders.with_province(self.lines, self.wh.table("base_province")), window_ms, self.clock
+        ))
 
     def product_stats(self, window_ms: int = STATS_WINDOW_MS) -> DataFrame:
         def build():
             items = stats.product_items(
                 self.log_events, self.favors, self.carts, self.comments,
-                self.wide(), self.paid(), self.refunds, self.clock,
+                self.lines, orders.paid_lines(self.payments, self.lines, clock=self.clock), self.refunds, self.clock,
             )
             return stats.product_stats(stats.product_measures(items, window_ms), self.products, self.clock)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptide.config import BOUNCE_SWEEP_MS, DEFAULT_CLOCK, HOUR_MS, LATE_DELAY_MS, ORDER_TOLERANCE_S
 from shoptide.functions import json as J
 from shoptide.functions.time import timestamp_to_text
-from shoptide.operators import cdc, dims, keywords, logs, orders, reports, traffic
+from shoptide.operators import cdc, dims, keywords, logs, orders, reports, traffic, visits as visit_ops
 from shoptide.plans.inputs import Inputs
 from shoptide.sources.messages import distinct_msg_ids
 
@@ -47,7 +47,7 @@ def log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def start_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """App start events with device fields, repaired new-visitor flag, entry and loading time."""
-    return logs.start_log(Inputs(spark, base_dir).repaired)
+    return Inputs(spark, base_dir).starts
 
 
 def page_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,12 +98,12 @@ def unique_visit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_jump_detail(spark: SparkSession, base_dir: str, timeout_ms: int = 10_000) -> DataFrame:
     """Bounces: visit-opening pages no other page of the device follows within the timeout."""
-    return traffic.bounces(Inputs(spark, base_dir).pages, timeout_ms).select(*JUMP_COLUMNS)
+    return Inputs(spark, base_dir).bounces(timeout_ms).select(*JUMP_COLUMNS)
 
 
 def bounce_timeout_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily entries and bounces under several timeouts, to choose the bounce timeout."""
-    return traffic.bounce_sweep(Inputs(spark, base_dir).pages, BOUNCE_SWEEP_MS)
+    return traffic.bounce_sweep(Inputs(spark, base_dir).sent_pages, BOUNCE_SWEEP_MS)
 
 
 def visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def visitor_stats_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_daily_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct devices per business day and channel (HyperLogLog)."""
-    return traffic.approx_daily_visitors(Inputs(spark, base_dir).pages)
+    return traffic.approx_daily_visitors(Inputs(spark, base_dir).sent_pages)
 
 
 def visitors_by_new_flag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,6 +151,28 @@ def hourly_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.hourly_series(Inputs(spark, base_dir).visitor_stats())
 
 
+def visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per visit: its opening page, time span, number of pages, duration and exit page."""
+    return visit_ops.visits(Inputs(spark, base_dir).sent_pages)
+
+
+def purchase_funnel_day(
+    spark: SparkSession, base_dir: str, steps: tuple[str, ...] = visit_ops.FUNNEL_STEPS
+) -> DataFrame:
+    """Daily visits per channel that get from a product page to the cart, checkout and completed payment."""
+    return visit_ops.purchase_funnel(Inputs(spark, base_dir).sent_pages, steps)
+
+
+def display_clicks_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily click rate of product displays by kind and position."""
+    return visit_ops.display_clicks(Inputs(spark, base_dir).log_events)
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each day's first-time devices that visit again on later days."""
+    return visit_ops.retention(Inputs(spark, base_dir).sent_pages)
+
+
 # Change records ------------------------------------------------------------
 
 
@@ -180,6 +202,16 @@ def dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).dim_rows()
 
 
+def dim_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past and current version of each dimension row with its period of validity."""
+    return Inputs(spark, base_dir).dim_history()
+
+
+def dim_changes_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily inserts, updates, deletes and keyless changes of each dimension table."""
+    return dims.changes_audit(Inputs(spark, base_dir).routed)
+
+
 def dim_sku_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed current SKU dimension after price updates and deletions."""
     rows = Inputs(spark, base_dir).dim_rows(("sku_info",))
@@ -287,6 +319,17 @@ def dim_lookup_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.dim_lookup_misses(Inputs(spark, base_dir).enriched())
 
 
+def order_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order reconciled with its lines, payments and refunds."""
+    inp = Inputs(spark, base_dir)
+    return orders.order_settlement(orders_current(spark, base_dir), inp.details, inp.payments, inp.refunds)
+
+
+def bought_together(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
+    """For each SKU the other SKUs most often ordered with it."""
+    return orders.bought_together(Inputs(spark, base_dir).details, limit)
+
+
 def province_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-second order counts and amounts per province."""
     return Inputs(spark, base_dir).province_stats()

@@ -72,7 +72,7 @@ def build_layers(spark: SparkSession, base_dir: str, out_dir: str) -> Layers:
 
     # Detail layer.
     pages = L.layer("dwd/page_log", lambda: inp.pages)
-    L.layer("dwd/start_log", lambda: logs.start_log(inp.repaired))
+    L.layer("dwd/start_log", lambda: inp.starts)
     L.layer("dwd/display_log", lambda: logs.display_log(inp.log_events))
     L.layer("dwd/log_rejects", lambda: logs.log_rejects(inp.log_messages))
     L.layer("dwd/change_rejects", lambda: cdc.change_rejects(inp.change_messages))

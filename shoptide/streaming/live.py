@@ -431,14 +431,16 @@ def split_batch(batch: DataFrame, batch_id: int, out: str, spark: SparkSession,
     classified = logs.classify_logs(msgs).persist()
     try:
         events = logs.valid_events(classified)
-        claims = logs.first_new_days(events, clock).select("mid", "first_new_day")
+        minutes = logs.claim_minutes(events, clock)
+        claims = minutes.select("mid", F.col("day").alias("first_new_day"))
         prev = sinks.read_latest_snapshot(spark, f"{base}/state")
         if prev is not None:
             claims = claims.unionByName(prev.select("mid", "first_new_day"))
         state = claims.groupBy("mid").agg(F.min("first_new_day").alias("first_new_day"))
         sinks.write_dim_snapshot(state, f"{base}/state", batch_id)
         current = sinks.read_latest_snapshot(spark, f"{base}/state")
-        repaired = logs.repair_new_flag(events, current, clock)
+        right = minutes.join(current, on="mid", how="inner").filter("day = first_new_day").select("mid", "minute")
+        repaired = logs.repair_new_flag(events, right)
         tag = f"batch_id={int(batch_id)}"
         logs.start_log(repaired).write.mode("overwrite").parquet(f"{base}/start_log/{tag}")
         logs.page_columns(repaired).write.mode("overwrite").parquet(f"{base}/page_log/{tag}")
@@ -572,18 +574,13 @@ def payment_wide_query(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         provinces, users, products = dimensions()
-        wide = orders.order_wide(orders.enrich_lines(batch.drop(*[c for c in batch.columns if c.startswith("_pay")]), provinces, users, products))
-        pay_cols = batch.select("detail_id", *[c for c in batch.columns if c.startswith("_pay")])
-        joined = wide.join(pay_cols, on="detail_id", how="inner")
-        rows = (
-            joined.withColumn("payment_id", F.col("_pay_id"))
-            .withColumn("subject", F.col("_pay_subject"))
-            .withColumn("payment_type", F.col("_pay_type"))
-            .withColumn("payment_create_time", F.col("_pay_create_time"))
-            .withColumn("callback_time", F.col("_pay_callback_time"))
-            .withColumn("user_id", F.col("_pay_user_id"))
-            .withColumn("total_amount", F.col("_pay_total_amount"))
-            .withColumnRenamed("create_time", "order_create_time")
+        # The payment's columns travel with the line, so two callbacks of one line stay two rows.
+        rows = orders.enrich_lines(batch, provinces, users, products).drop("user_id", "total_amount").withColumnsRenamed(
+            {
+                "_pay_id": "payment_id", "_pay_subject": "subject", "_pay_type": "payment_type",
+                "_pay_create_time": "payment_create_time", "_pay_callback_time": "callback_time",
+                "_pay_user_id": "user_id", "_pay_total_amount": "total_amount", "create_time": "order_create_time",
+            }
         )
         rows.select(*orders.PAYMENT_WIDE_COLUMNS).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={int(batch_id)}")
 

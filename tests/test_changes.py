@@ -69,7 +69,7 @@ def test_upsert_keeps_snapshot_columns(spark):
     snap = spark.createDataFrame([(5, "old", "9.50")], "id bigint, name string, price string")
     maps = dims.snapshot_map(snap.select("id", "name", F.col("price").cast("decimal(10,2)").alias("price")), "sku_info")
     ins_rules = cdc.normalise_rules(rules(spark, RULES)).filter(F.col("operate_type") == "insert")
-    base = dims.snapshot_cells(maps, ins_rules)
+    base = dims.snapshot_cells(dims.snapshot_rows(maps, ins_rules))
     ev = dims.routed_dim_events(cdc.route_changes(_changes(spark, [(1, change("sku_info", "update", {"id": 5, "price": 3.5}))]), rules(spark, RULES)))
     got = {r["pk"]: r["attrs"] for r in dims.upsert_state(ev, base).collect()}
     assert got == {"5": {"id": "5", "name": "old", "price": "3.5"}}
