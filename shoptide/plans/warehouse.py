@@ -4,11 +4,13 @@
 each one back before the next layer uses it.  Reading written tables cuts
 the lineage (a lost executor recomputes from the last written layer, not
 from the raw topics) and makes the build restartable: a layer whose write
-job committed is reused instead of rebuilt.
+job committed is reused instead of rebuilt.  Layers lie in a folder named for
+the input files, so new or changed input gives a new build.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptide.config import BOUNCE_TIMEOUT_MS, HOUR_MS
 from shoptide.operators import cdc, keywords, logs, orders, reports, stats, traffic
-from shoptide.plans.inputs import Inputs
+from shoptide.plans.inputs import SNAPSHOT_TABLES, Inputs
 from shoptide.sources import sinks
 from shoptide.sources.messages import distinct_msg_ids
 from shoptide.functions.time import timestamp_to_text
@@ -55,10 +57,21 @@ def _with_dt(df: DataFrame) -> DataFrame:
     return df.withColumn("dt", F.substring("stt", 1, 10))
 
 
+def input_id(inputs: Inputs) -> str:
+    """A short name for the input's state, from the path, size and change time of every file."""
+    tables = ("app_log", "db_changes", "table_process", *SNAPSHOT_TABLES)
+    files = None
+    for name in tables:
+        part = inputs.wh.table(name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = part if files is None else files.unionByName(part)
+    state = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)")).cast("string")).first()[0]
+    return hashlib.sha256((state or "").encode()).hexdigest()[:16]
+
+
 def build_layers(spark: SparkSession, base_dir: str, out_dir: str) -> Layers:
     """Build raw archive, detail, dimension, derived, statistics and report layers."""
     inp = Inputs(spark, base_dir)
-    L = Layers(spark, out_dir)
+    L = Layers(spark, f"{out_dir.rstrip('/')}/build={input_id(inp)}")
     clock = inp.clock
 
     # Raw archive of the behaviour log, by arrival day.

@@ -21,6 +21,7 @@ from shoptide.config import (
 from shoptide.functions import json as J
 from shoptide.functions.time import business_day, ms_to_text, text_to_ms, timestamp_to_text, window_start
 from shoptide.operators import cdc, dims, logs, orders, stats, traffic
+from shoptide.plans.inputs import Inputs
 from shoptide.sources import sinks
 from shoptide.sources.tables import Warehouse
 from shoptide.streaming.topics import land_topic, read_topic, run_folder
@@ -155,8 +156,9 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str
 
     Facts are written under ``batch_id=<id>`` (a replayed batch replaces its
     own output, so facts land exactly once).  Each dimension table the batch
-    touches gets a new complete version built from its previous version and
-    the batch's changes; untouched tables keep their version.
+    touches gets a new complete version built from the version before the
+    batch and the batch's changes; untouched tables keep their version.  Batch
+    n writes version n + 1, as version 0 is the snapshot taken at the start.
     """
     rules = spark.read.parquet(rules_path)
     msgs = cdc.change_messages(batch)
@@ -173,7 +175,7 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str
         events = dims.routed_dim_events(routed).persist()
         # The names of the touched tables are a handful of strings.
         touched = [r["dim_table"] for r in events.select("dim_table").distinct().collect()]
-        prev = sinks.read_latest_dim_tables(spark, dims_out)
+        prev = sinks.read_latest_dim_tables(spark, dims_out, before=batch_id + 1)
         for table in touched:
             base = None
             if prev is not None:
@@ -181,7 +183,7 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str
                     "dim_table", "pk", F.lit(-1).cast("bigint").alias("msg_id"), F.explode("attrs").alias("k", "v")
                 )
             state = dims.upsert_state(events.filter(F.col("dim_table") == table), base)
-            sinks.write_dim_table_version(state, dims_out, table, batch_id)
+            sinks.write_dim_table_version(state, dims_out, table, batch_id + 1)
         events.unpersist()
     finally:
         routed.unpersist()
@@ -189,16 +191,27 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str
 
 def route_query(
     spark: SparkSession, topic: str, rules_path: str, facts_out: str, dims_out: str, checkpoint: str,
-    available_now: bool = True,
+    dedupe_delay: str = "2 hours", available_now: bool = True,
 ) -> StreamingQuery:
-    """Route the change stream, re-reading the full rule table before every micro-batch."""
-    stream = read_topic(spark, topic)
+    """Route the change stream, re-reading the full rule table before every micro-batch.
+
+    A change that arrives again within ``dedupe_delay`` (a redelivery or a
+    producer's retry, in the same or a later batch) is routed once, so it adds
+    no fact and takes no dimension value back.
+    """
+    stream = read_topic(spark, topic).withWatermark("msg_time", dedupe_delay).dropDuplicatesWithinWatermark(["payload"])
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, bid: route_batch(df, bid, rules_path, facts_out, dims_out, spark)
     )
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def start_dimensions(inputs: Inputs, dims_out: str) -> None:
+    """Write the snapshots as version 0 of the dimension tables that routing keeps up to date."""
+    rows = inputs.snapshot_rows().select("dim_table", "pk", F.col("data").alias("attrs"))
+    rows.withColumn("version", F.lit(0)).write.mode("overwrite").partitionBy("dim_table", "version").parquet(dims_out)
+
+
 # Live entry points over a warehouse folder ------------------------------------------
 
 
@@ -216,6 +229,7 @@ def route_live(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "route_live")
     changes_topic = land_topic(wh.db_changes(), f"{run}/db_changes")
     wh.rules().write.mode("overwrite").parquet(f"{run}/rules")
+    start_dimensions(Inputs(spark, base_dir), f"{run}/dims")
     _finish(route_query(spark, changes_topic, f"{run}/rules", f"{run}/facts", f"{run}/dims", f"{run}/checkpoints/route"))
     return spark.read.parquet(f"{run}/facts")
 
@@ -359,19 +373,11 @@ def product_stats_live(spark: SparkSession, base_dir: str) -> DataFrame:
 # Wide orders ----------------------------------------------------------------------
 
 
-def order_wide_query(
-    spark: SparkSession, change_topic: str, dimensions, out: str, checkpoint: str,
-    delay: str = "3 seconds", clock: Clock = DEFAULT_CLOCK, available_now: bool = True,
-) -> StreamingQuery:
-    """Same-day header-to-line join on the change stream, enriched per micro-batch.
+def order_lines_stream(changes: DataFrame) -> DataFrame:
+    """Same-day join of order headers and lines on a change stream; ``_oet`` is the order's event time.
 
-    Join state is bounded by a one-day time range on both sides.  Every
-    micro-batch calls ``dimensions()`` for the current province, user and
-    product tables, so a dimension update reaches the orders that follow it
-    while rows already written stay as they were.  Output goes to
-    ``batch_id=<id>`` folders, so a replayed batch replaces its own rows.
+    Join state is bounded by a one-day time range on both sides.
     """
-    changes = _change_events(spark, change_topic, delay, clock)
     heads = cdc.typed_changes(changes, "order_info", cdc.INSERTS, cdc.ORDER_INFO, keep=("et",))
     heads = heads.dropDuplicatesWithinWatermark(["id"]).select(
         F.col("id").alias("order_id"), *orders.ORDER_COLUMNS, F.col("et").alias("_oet")
@@ -381,14 +387,29 @@ def order_wide_query(
         F.col("id").alias("detail_id"), F.col("order_id").alias("_d_order_id"), *orders.LINE_COLUMNS,
         F.col("create_time").alias("_line_time"), F.col("et").alias("_det"),
     )
-    joined = details.join(
+    return details.join(
         heads,
         F.expr(
             "_d_order_id = order_id AND substring(_line_time, 1, 10) = substring(create_time, 1, 10) "
             "AND _det BETWEEN _oet - INTERVAL 1 DAY AND _oet + INTERVAL 1 DAY"
         ),
         "inner",
-    ).select(*orders.ORDER_LINE_COLUMNS)
+    ).select(*orders.ORDER_LINE_COLUMNS, "_oet")
+
+
+def order_wide_query(
+    spark: SparkSession, change_topic: str, dimensions, out: str, checkpoint: str,
+    delay: str = "3 seconds", clock: Clock = DEFAULT_CLOCK, available_now: bool = True,
+) -> StreamingQuery:
+    """Same-day header-to-line join on the change stream, enriched per micro-batch.
+
+    Every micro-batch calls ``dimensions()`` for the current province, user and
+    product tables, so a dimension update reaches the orders that follow it
+    while rows already written stay as they were.  Output goes to
+    ``batch_id=<id>`` folders, so a replayed batch replaces its own rows.
+    """
+    changes = _change_events(spark, change_topic, delay, clock)
+    joined = order_lines_stream(changes).drop("_oet")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         provinces, users, products = dimensions()
@@ -542,25 +563,9 @@ def payment_wide_query(
     enriched with the current dimensions and written under ``batch_id=<id>``.
     """
     changes = _change_events(spark, change_topic, delay, clock)
-    heads = cdc.typed_changes(changes, "order_info", cdc.INSERTS, cdc.ORDER_INFO, keep=("et",))
-    heads = heads.dropDuplicatesWithinWatermark(["id"]).select(
-        F.col("id").alias("order_id"), *orders.ORDER_COLUMNS, F.col("et").alias("_oet")
-    )
-    details = cdc.typed_changes(changes, "order_detail", cdc.INSERTS, cdc.ORDER_DETAIL, keep=("et",))
-    details = details.dropDuplicatesWithinWatermark(["id"]).select(
-        F.col("id").alias("detail_id"), F.col("order_id").alias("_d_order_id"), *orders.LINE_COLUMNS,
-        F.col("create_time").alias("_line_time"), F.col("et").alias("_det"),
-    )
-    lines = details.join(
-        heads,
-        F.expr(
-            "_d_order_id = order_id AND substring(_line_time, 1, 10) = substring(create_time, 1, 10) "
-            "AND _det BETWEEN _oet - INTERVAL 1 DAY AND _oet + INTERVAL 1 DAY"
-        ),
-        "inner",
-    ).select(*orders.ORDER_LINE_COLUMNS, "_oet")
+    lines = order_lines_stream(changes)
     pays = cdc.typed_changes(changes, "payment_info", ("update",), cdc.PAYMENT_INFO, keep=("et",)).select(
-        F.col("msg_id").alias("_pay_msg_id"), F.col("id").alias("_pay_id"), F.col("order_id").alias("_pay_order_id"),
+        F.col("id").alias("_pay_id"), F.col("order_id").alias("_pay_order_id"),
         F.col("user_id").alias("_pay_user_id"), F.col("total_amount").alias("_pay_total_amount"),
         F.col("subject").alias("_pay_subject"), F.col("payment_type").alias("_pay_type"),
         F.col("create_time").alias("_pay_create_time"), F.col("callback_time").alias("_pay_callback_time"),

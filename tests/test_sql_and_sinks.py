@@ -66,7 +66,10 @@ def test_day_slice_prunes_partitions(spark, scratch_dir):
     base = data_dir("sf0.001")
     stats = jobs.visitor_stats(spark, base)
     path = os.path.join(scratch_dir, "visitor_stats")
-    sinks.write_stats(stats, path, tuple(stats.columns))
+    morning = F.substring("stt", 12, 2) < "12"
+    # Two batches share each day; writing one of them again adds nothing.
+    for batch, rows in (("am", stats.filter(morning)), ("pm", stats.filter(~morning)), ("am", stats.filter(morning))):
+        sinks.write_stats(rows, path, tuple(stats.columns), batch)
     day = sinks.read_stats_day(spark, path, 20210603)
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2021-06-03" in plan

@@ -6,6 +6,7 @@ from builders import BASE_MS, change, page, rules, topic
 from pyspark.sql import functions as F
 
 from shoptide.plans import jobs
+from shoptide.plans.inputs import Inputs
 from shoptide.sources import sinks
 from shoptide.streaming import live
 from shoptide.streaming.topics import land_topic
@@ -45,7 +46,7 @@ def test_route_rereads_rules_every_batch(spark, scratch_dir):
     topic(spark, [(3, change("cart_info", "insert", {"id": 3}))]).write.parquet(os.path.join(src, "b2"))
     live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, ck))
     got = sorted((r["msg_id"], r["sink_table"], r["value"]) for r in spark.read.parquet(facts).collect())
-    assert got == [(1, "dwd_order_info", '{"id":"1"}'), (3, "dwd_cart_info", '{"id":"3"}')]
+    assert got == [(1, "dwd_order_info", '{"id":1}'), (3, "dwd_cart_info", '{"id":3}')]
 
 
 def test_route_versions_only_touched_dimensions(spark, scratch_dir):
@@ -70,6 +71,55 @@ def test_route_versions_only_touched_dimensions(spark, scratch_dir):
     assert latest == {("dim_sku_info", "1"): {"id": "1", "price": "3"}, ("dim_spu_info", "7"): {"id": "7", "spu_name": "s"}}
 
 
+def test_redelivered_changes_are_routed_once(spark, scratch_dir):
+    src, rp, facts, dims_out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "rules", "facts", "dims", "ck"))
+    rules(spark, [
+        ("order_info", "insert", "kafka", "dwd_order_info", None, None, None),
+        ("sku_info", "update", "hbase", "dim_sku_info", "id,price", None, None),
+    ]).write.parquet(rp)
+    order = (1, change("order_info", "insert", {"id": 9, "note": None, "tags": ["x"]}))
+    old, new = (2, change("sku_info", "update", {"id": 1, "price": 5})), (3, change("sku_info", "update", {"id": 1, "price": 6}))
+    retry = (7, old[1])  # the same change sent again under a new message id
+    for name, messages in (("b1", [order, old, new]), ("b2", [order, old, retry])):
+        topic(spark, messages).coalesce(1).write.parquet(os.path.join(src, name))
+        live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, ck))
+    assert [r["value"] for r in spark.read.parquet(facts).collect()] == ['{"id":9,"note":null,"tags":["x"]}']
+    assert [r["attrs"] for r in sinks.read_latest_dim_tables(spark, dims_out).collect()] == [{"id": "1", "price": "6"}]
+
+
+def test_routed_dimensions_equal_the_batch_job(spark, scratch_dir):
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    rp, facts, dims_out, ck = (os.path.join(scratch_dir, n) for n in ("rules", "facts", "dims", "ck"))
+    inputs.rules.write.parquet(rp)
+    live.start_dimensions(inputs, dims_out)
+    changes = land_topic(inputs.wh.db_changes(), os.path.join(scratch_dir, "topic"), files=2)
+    live._finish(live.route_query(spark, changes, rp, facts, dims_out, ck))
+
+    def values(rows):
+        return {(r["dim_table"], r["pk"]): {k: v for k, v in r["attrs"].items() if v is not None} for r in rows.collect()}
+
+    assert values(sinks.read_latest_dim_tables(spark, dims_out)) == values(inputs.dim_rows())
+
+
+def test_two_callbacks_of_a_payment_give_two_rows(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    at = "2021-06-01 10:00:00"
+    pay = {"id": 7, "order_id": 1, "user_id": 2, "total_amount": 5, "payment_status": "1602", "create_time": at}
+    messages = [
+        (1, change("order_info", "insert", {"id": 1, "user_id": 2, "province_id": 1, "total_amount": 5, "create_time": at})),
+        (2, change("order_detail", "insert", {"id": 3, "order_id": 1, "sku_id": 1, "sku_num": 1, "create_time": at})),
+        (3, change("payment_info", "update", {**pay, "callback_time": "2021-06-01 10:01:00"})),
+        (4, change("payment_info", "update", {**pay, "callback_time": "2021-06-01 10:02:00"})),
+    ]
+    changes = land_topic(topic(spark, messages), os.path.join(scratch_dir, "topic"), files=1)
+    inputs = Inputs(spark, base)
+    lookups = (inputs.wh.table("base_province"), inputs.wh.table("user_info"), inputs.products)
+    out = os.path.join(scratch_dir, "out")
+    live._finish(live.payment_wide_query(spark, changes, lambda: lookups, out, os.path.join(scratch_dir, "ck")))
+    got = sorted((r["payment_id"], r["detail_id"], r["user_id"], r["callback_time"][11:]) for r in spark.read.parquet(out).collect())
+    assert got == [(7, 3, 2, "10:01:00"), (7, 3, 2, "10:02:00")]
+
+
 def test_live_visitor_stats_equal_batch_up_to_late_pages(spark):
     base = data_dir("sf0.01")
     sums = [F.sum(c).alias(c) for c in ("uv_ct", "pv_ct", "sv_ct", "uj_ct")]
@@ -110,7 +160,8 @@ def test_streamed_split_repairs_flags_across_batches(spark, scratch_dir):
 
 def test_live_orders_and_products_track_batch(spark):
     base = data_dir("sf0.001")
-    assert live.order_wide_live(spark, base).count() <= jobs.order_wide(spark, base).count()
+    placed = jobs.order_wide(spark, base).count()
+    assert 0.9 * placed <= live.order_wide_live(spark, base).count() <= placed
     cols = ("click_ct", "display_ct", "order_ct", "paid_order_ct", "refund_order_ct", "comment_ct")
     got = live.product_stats_live(spark, base).agg(*[F.sum(c).alias(c) for c in cols]).first()
     want = jobs.product_stats(spark, base).agg(*[F.sum(c).alias(c) for c in cols]).first()

@@ -15,7 +15,7 @@ def test_layers_match_jobs_and_resume(spark, scratch_dir):
     assert first.reused == [] and "ads/top_trademark_day" in first.built
     for name, job in (("ads/top_trademark_day", jobs.top_trademark_day), ("ads/hourly_series", jobs.hourly_series),
                       ("dwm/user_jump_detail", jobs.user_jump_detail), ("dwm/payment_wide", jobs.payment_wide)):
-        stored = spark.read.parquet(os.path.join(out, name))
+        stored = spark.read.parquet(first.path(name))
         direct = job(spark, base)
         cols = direct.columns
         assert diff(rows_of_spark(stored, cols), rows_of_spark(direct, cols)) == ([], []), name
