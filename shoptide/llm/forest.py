@@ -7,12 +7,17 @@ deep a prefix must reach follows from how crowded the region is. In a crowd
 every class is also paired with those nearest to the crowd's typical
 signature, which links edited copies to their original. Candidates are
 confirmed on the full sets, and links join into components.
+
+What neighbours miss in crowds is found afterwards: where classes of several
+components share a region, those outside its largest component are compared
+with all of the region. Regions too large for that are first cut deeper.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,11 @@ HUBS = 3
 #: Rows that are paired at a time; a partition of any size passes through in such pieces.
 ROWS_AT_ONCE = 50_000
 
+#: Classes that are compared with each other in one group; larger regions are cut deeper, then into blocks.
+CROWD = 8_000
+#: Cuts by two more minima, each tried in three ways so that a linked pair stays together in one of them.
+CUTS, WAYS = 4, 3
+
 HASHES = TREES * DEPTH
 _FACTORS = np.random.default_rng(17).integers(1, 2**63, (2, HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -101,6 +111,12 @@ def signatures(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return source.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, signature binary, sketch binary")
 
 
+def _least_equal(percent: int, deviations: float = 5) -> float:
+    """Equal minima of a likely pair: standard deviations under the limit, so a linked pair almost never has fewer."""
+    limit = percent / 100
+    return HASHES * limit - deviations * np.sqrt(HASHES * limit * (1 - limit))
+
+
 def _pairs(tree: np.ndarray, prefix: np.ndarray, sketch: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of likely similar rows among sorted rows."""
     n = len(tree)
@@ -123,12 +139,9 @@ def _pairs(tree: np.ndarray, prefix: np.ndarray, sketch: np.ndarray, size: np.nd
                 left.append(rest)
                 right.append(np.full(len(rest), a + hub))
     left, right = np.concatenate(left), np.concatenate(right)
-    # Five standard deviations under the limit: a linked pair almost never estimates lower.
-    limit = percent / 100
-    least = HASHES * limit - 5 * np.sqrt(HASHES * limit * (1 - limit))
     fits = 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
     left, right = left[fits], right[fits]
-    near = (sketch[left] == sketch[right]).sum(axis=1) >= least
+    near = (sketch[left] == sketch[right]).sum(axis=1) >= _least_equal(percent)
     return left[near], right[near]
 
 
@@ -168,6 +181,63 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "a binary, b binary").distinct()
 
 
+def _several_components(rows: DataFrame, covered: int) -> DataFrame:
+    """Regions of more than ``covered`` classes and more than one component: ``region, members, largest``."""
+    counted = rows.groupBy("region", "root").agg(F.count("*").alias("n"))
+    regions = counted.groupBy("region").agg(F.sum("n").alias("members"), F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("roots"))
+    return regions.where((F.col("roots") > 1) & (F.col("members") > covered)).drop("roots")
+
+
+def crowd_candidates(classes: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: likely similar classes of different components that share a region of some tree.
+
+    ``linked`` has ``node, root``. Both sides of a region are dealt into blocks,
+    so the memory of a task does not depend on the size of the region.
+    """
+
+    # Neighbours have found nearly all links already, so a closer estimate suffices and spares most full comparisons.
+    least = _least_equal(percent, 3)
+
+    def compare(group: pa.Table) -> pa.Table:
+        late = group["late"].to_numpy()
+        keys, roots = np.array(group["set_key"].to_pylist(), object), np.array(group["root"].to_pylist(), object)
+        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        size, names = group["n_shingles"].to_numpy(), np.unique(roots, return_inverse=True)[1]
+        rest, found = np.flatnonzero(~late), []
+        for i in np.flatnonzero(late):
+            fits = rest[(names[rest] != names[i]) & (100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i]))]
+            near = fits[(sketch[fits] == sketch[i]).sum(axis=1) >= least]
+            found += [tuple(sorted((keys[i], keys[j]))) for j in near]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    def minima(place: str) -> str:
+        return f"substring(signature, 4 * pmod({place}, {HASHES}) + 1, {4 * MIN_DEPTH})"
+
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    known = classes.join(linked, F.col("set_key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_key"))
+    rows = known.select("set_key", "root", "n_shingles", "sketch", "signature", trees).withColumn("region", F.expr(f"xxhash64(tree, {minima(f'tree * {DEPTH}')})"))
+    ready = []
+    for cut in range(CUTS + 1):
+        regions = staged(_several_components(rows, covered=0 if cut else REACH + 1), "crowded-regions")
+        held = rows.join(regions, "region")
+        small = F.col("members") <= CROWD
+        ready.append(held.where(small) if cut < CUTS else held)
+        if cut == CUTS or regions.where(~small).isEmpty():
+            break
+        ways = held.where(~small).drop("members", "largest").withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(WAYS - 1))))
+        place = f"tree * {DEPTH} + {MIN_DEPTH} * (1 + {cut * WAYS} + way)"
+        rows = staged(ways.withColumn("region", F.expr(f"xxhash64(region, way, {minima(place)})")).drop("way"), "crowd-cuts")
+    crowds = reduce(DataFrame.union, [x.select("region", "set_key", "root", "n_shingles", "sketch", "members", "largest") for x in ready])
+    blocks = F.ceil(F.col("members") / CROWD).cast("int")
+    own, every = F.pmod(F.xxhash64("set_key"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    fields = ["region", "set_key", "root", "n_shingles", "sketch"]
+    sides = [
+        crowds.where(chosen).select(*fields, F.lit(late).alias("late"), own.alias("mine"), every.alias("other")).select(*fields, "late", F.col(x).alias("row"), F.col(y).alias("block"))
+        for chosen, late, x, y in ((F.lit(True), False, "mine", "other"), (F.col("root") != F.col("largest"), True, "other", "mine"))
+    ]
+    return sides[0].union(sides[1]).groupBy("region", "row", "block").applyInArrow(compare, "a binary, b binary").distinct()
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs whose full shingle sets are similar enough.
 
@@ -212,7 +282,11 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         worded.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch")]), "classes"
     )
     pairs = staged(candidates(classes, likeness.percent), "candidates")
-    linked = components(confirmed(pairs, classes, docs, likeness))
+    linked = staged(components(confirmed(pairs, classes, docs, likeness)), "first-components")
+    missed = staged(crowd_candidates(classes, linked, likeness.percent), "crowd-candidates")
+    if not missed.isEmpty():
+        more = confirmed(missed, classes, docs, likeness)
+        linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     named = classes.select("set_key", "first_id").join(linked, F.col("set_key") == F.col("node"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     moved = staged(named.join(smallest, "root").where("component_id < first_id").select("set_key", "component_id"), "moved-classes")

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from samples import prose
 
 from shoptide.llm.components import components
+from shoptide.llm import forest
 from shoptide.llm.forest import Likeness, first_of_each, near_duplicates
 
 
@@ -70,6 +71,31 @@ def test_matches_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_crowds_lose_no_link(spark, monkeypatch):
+    draw = random.Random(3)
+    base, rows = prose(draw, words=150).split(), []
+    for i in range(120):
+        words = list(base)
+        for k in draw.sample(range(150), draw.randint(1, 3)):
+            words[k] = f"edit{draw.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    likeness, sets = Likeness(3, 85), plain_sets(rows, 3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = forest.signatures(docs, likeness).cache()
+    keys = {r.doc_id: bytes(r.set_key) for r in signed.collect()}
+    want = {
+        tuple(sorted((keys[a], keys[b])))
+        for a, b in itertools.combinations(sets, 2)
+        if keys[a] != keys[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    }
+    unlinked = spark.createDataFrame([], "node binary, root binary")
+    for crowd in (8_000, 50):
+        monkeypatch.setattr(forest, "CROWD", crowd)
+        pairs = forest.crowd_candidates(signed.dropDuplicates(["set_key"]), unlinked, 85).collect()
+        found = {(bytes(r.a), bytes(r.b)) for r in pairs}
+        assert len(want) > 50 and len(want - found) <= 0.02 * len(want)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
