@@ -40,7 +40,7 @@ HUBS = 3
 ROWS_AT_ONCE = 50_000
 
 #: Classes that are compared with each other in one group; larger regions are cut deeper, then into blocks.
-CROWD = 8_000
+CROWD = 4_000
 #: Cuts by two more minima, each tried in three ways so that a linked pair stays together in one of them.
 CUTS, WAYS = 4, 3
 
@@ -181,6 +181,24 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "a binary, b binary").distinct()
 
 
+def shingle_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """``set_key, hashes`` of the named classes, built again from one document of each."""
+    wanted = staged(classes.join(keys, "set_key", "left_semi").select(F.col("first_id").alias("doc_id")), "paired-documents")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(column(batch, "text"), lower=True):
+                text, hashes = likeness.shingles(block)
+                if len(text):
+                    first = np.flatnonzero(np.diff(text, prepend=-1))
+                    keys = [k.tobytes() for k in _set_keys(hashes, first)]
+                    sets = [x.tobytes() for x in np.split(hashes, first[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], names=["set_key", "hashes"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    return staged(texts.mapInArrow(build, "set_key binary, hashes binary").dropDuplicates(["set_key"]), "shingle-sets")
+
+
 def _several_components(rows: DataFrame, covered: int) -> DataFrame:
     """Regions of more than ``covered`` classes and more than one component: ``region, members, largest``."""
     counted = rows.groupBy("region", "root").agg(F.count("*").alias("n"))
@@ -188,27 +206,44 @@ def _several_components(rows: DataFrame, covered: int) -> DataFrame:
     return regions.where((F.col("roots") > 1) & (F.col("members") > covered)).drop("roots")
 
 
-def crowd_candidates(classes: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: likely similar classes of different components that share a region of some tree.
+def crowd_links(classes: DataFrame, linked: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """``a, b``: links that join different components sharing a region of some tree.
 
     ``linked`` has ``node, root``. Both sides of a region are dealt into blocks,
-    so the memory of a task does not depend on the size of the region.
+    so a task never holds a whole large region. Sketches first tell which classes
+    have a likely partner at all; blocks of those are compared on full sets. Only
+    links leave a block, and none between classes that it has already joined.
     """
 
     # Neighbours have found nearly all links already, so a closer estimate suffices and spares most full comparisons.
-    least = _least_equal(percent, 3)
+    least = _least_equal(likeness.percent, 3)
 
-    def compare(group: pa.Table) -> pa.Table:
-        late = group["late"].to_numpy()
-        keys, roots = np.array(group["set_key"].to_pylist(), object), np.array(group["root"].to_pylist(), object)
+    def likely(group: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each late row with its likely partners; the last array numbers the components and may be changed to join them."""
+        late, size = group["late"].to_numpy(), group["n_shingles"].to_numpy()
         sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
-        size, names = group["n_shingles"].to_numpy(), np.unique(roots, return_inverse=True)[1]
-        rest, found = np.flatnonzero(~late), []
+        part = np.unique(np.array(group["root"].to_pylist(), object), return_inverse=True)[1]
+        rest = np.flatnonzero(~late)
         for i in np.flatnonzero(late):
-            fits = rest[(names[rest] != names[i]) & (100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i]))]
-            near = fits[(sketch[fits] == sketch[i]).sum(axis=1) >= least]
-            found += [tuple(sorted((keys[i], keys[j]))) for j in near]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+            fits = rest[(part[rest] != part[i]) & (100 * np.minimum(size[rest], size[i]) >= likeness.percent * np.maximum(size[rest], size[i]))]
+            yield i, fits[(sketch[fits] == sketch[i]).sum(axis=1) >= least], part
+
+    def partnered(group: pa.Table) -> pa.Table:
+        found = np.zeros(group.num_rows, bool)
+        for i, near, _ in likely(group):
+            found[near] = True
+            found[i] |= len(near) > 0
+        return group.filter(pa.array(found))
+
+    def compare(group: pa.Table) -> pa.Table:
+        keys, sets = group["set_key"].to_pylist(), [np.frombuffer(x, np.uint64) for x in group["hashes"].to_pylist()]
+        links = []
+        for i, near, part in likely(group):
+            for j in near:
+                if part[i] != part[j] and likeness.alike(sets[i], sets[j]):
+                    links.append((keys[i], keys[j]))
+                    part[part == part[j]] = part[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
     def minima(place: str) -> str:
         return f"substring(signature, 4 * pmod({place}, {HASHES}) + 1, {4 * MIN_DEPTH})"
@@ -235,26 +270,15 @@ def crowd_candidates(classes: DataFrame, linked: DataFrame, percent: int) -> Dat
         crowds.where(chosen).select(*fields, F.lit(late).alias("late"), own.alias("mine"), every.alias("other")).select(*fields, "late", F.col(x).alias("row"), F.col(y).alias("block"))
         for chosen, late, x, y in ((F.lit(True), False, "mine", "other"), (F.col("root") != F.col("largest"), True, "other", "mine"))
     ]
-    return sides[0].union(sides[1]).groupBy("region", "row", "block").applyInArrow(compare, "a binary, b binary").distinct()
+    dealt, block = sides[0].union(sides[1]), ["region", "row", "block"]
+    wanted = staged(dealt.groupBy(*block).applyInArrow(partnered, dealt.schema), "crowd-members")
+    sets = shingle_sets(wanted.select("set_key").distinct(), classes, docs, likeness)
+    return wanted.join(sets, "set_key").groupBy(*block).applyInArrow(compare, "a binary, b binary")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough.
-
-    Sets are built again for one document of each class that has a candidate.
-    """
+    """The pairs whose full shingle sets are similar enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = staged(classes.join(ends, "set_key", "left_semi").select(F.col("first_id").alias("doc_id")), "paired-documents")
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(column(batch, "text"), lower=True):
-                text, hashes = likeness.shingles(block)
-                if len(text):
-                    first = np.flatnonzero(np.diff(text, prepend=-1))
-                    keys = [k.tobytes() for k in _set_keys(hashes, first)]
-                    sets = [x.tobytes() for x in np.split(hashes, first[1:])]
-                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], names=["set_key", "hashes"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,8 +286,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, likeness: L
             good = [likeness.alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(left, right)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = staged(texts.mapInArrow(build, "set_key binary, hashes binary").dropDuplicates(["set_key"]), "shingle-sets")
+    sets = shingle_sets(ends, classes, docs, likeness)
     left = sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("left"))
     right = sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(confirm, "a binary, b binary")
@@ -283,10 +306,9 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     )
     pairs = staged(candidates(classes, likeness.percent), "candidates")
     linked = staged(components(confirmed(pairs, classes, docs, likeness)), "first-components")
-    missed = staged(crowd_candidates(classes, linked, likeness.percent), "crowd-candidates")
+    missed = staged(crowd_links(classes, linked, docs, likeness), "crowd-links")
     if not missed.isEmpty():
-        more = confirmed(missed, classes, docs, likeness)
-        linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missed))
     named = classes.select("set_key", "first_id").join(linked, F.col("set_key") == F.col("node"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     moved = staged(named.join(smallest, "root").where("component_id < first_id").select("set_key", "component_id"), "moved-classes")

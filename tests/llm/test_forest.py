@@ -76,24 +76,27 @@ def test_crowds_lose_no_link(spark, monkeypatch):
     base, rows = prose(draw, words=150).split(), []
     for i in range(120):
         words = list(base)
-        for k in draw.sample(range(150), draw.randint(1, 3)):
+        for k in draw.sample(range(150), draw.randint(2, 4)):
             words[k] = f"edit{draw.randrange(40)}"
         rows.append((i, " ".join(words)))
     likeness, sets = Likeness(3, 85), plain_sets(rows, 3)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     signed = forest.signatures(docs, likeness).cache()
     keys = {r.doc_id: bytes(r.set_key) for r in signed.collect()}
-    want = {
-        tuple(sorted((keys[a], keys[b])))
+    edges = [
+        (keys[a], keys[b])
         for a, b in itertools.combinations(sets, 2)
         if keys[a] != keys[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
-    }
+    ]
+    want = plain_components(set(keys.values()), edges)
+    assert len(edges) > 50 and len(set(want.values())) > 1
+    classes = signed.withColumnRenamed("doc_id", "first_id").dropDuplicates(["set_key"])
     unlinked = spark.createDataFrame([], "node binary, root binary")
-    for crowd in (8_000, 50):
+    for crowd in (4_000, 50):
         monkeypatch.setattr(forest, "CROWD", crowd)
-        pairs = forest.crowd_candidates(signed.dropDuplicates(["set_key"]), unlinked, 85).collect()
-        found = {(bytes(r.a), bytes(r.b)) for r in pairs}
-        assert len(want) > 50 and len(want - found) <= 0.02 * len(want)
+        links = [(bytes(r.a), bytes(r.b)) for r in forest.crowd_links(classes, unlinked, docs, likeness).collect()]
+        assert {frozenset(x) for x in links} <= {frozenset(x) for x in edges}
+        assert plain_components(set(keys.values()), links) == want
 
 
 def test_odd_rows(spark):
