@@ -14,7 +14,7 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-from shoptide.llm.textblocks import IS_SPACE, TextBlock, hash_spans
+from shoptide.llm.textblocks import IS_SPACE, SPACES, TextBlock, hash_spans
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Pieces that a worker remembers before it starts afresh (about 150 bytes each).
@@ -47,6 +47,14 @@ def piece_starts(block: TextBlock) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def can_be_joined(piece: bytes) -> bool:
+    """Whether a piece keeps its ids between others of its kind: ``piece_starts`` would split before and after it.
+
+    The last piece of a text may end in white space, which would run into that of a next piece.
+    """
+    return piece[0] in SPACES and piece[-1] > 32 and piece[-2:-1] != b"\xc2" and not b"\xe1" <= piece[-3:-2] <= b"\xe3"
+
+
 class PieceEncoder:
     """Encodes blocks of texts. ``kind`` is the numpy type of its ids: 16 bits where the vocabulary fits."""
 
@@ -69,15 +77,15 @@ class PieceEncoder:
         return _encoders[key]
 
     def learn(self, hashes: list[int], pieces: list[bytes]) -> None:
-        """Encode new pieces, those with leading white space in one go.
+        """Encode new pieces, those that can be joined in one go.
 
         Tokens of a byte-level vocabulary have one character per byte, so their
         lengths tell where each piece ends.
         """
-        order = sorted(range(len(pieces)), key=lambda i: pieces[i][0] > 32)
-        spaced = sum(p[0] <= 32 for p in pieces)
+        joined = [can_be_joined(p) for p in pieces]
+        order = sorted(range(len(pieces)), key=lambda i: not joined[i])
         ordered = [pieces[i] for i in order]
-        texts = [b"".join(ordered[:spaced]).decode(), *(p.decode() for p in ordered[spaced:])]
+        texts = [b"".join(ordered[: sum(joined)]).decode(), *(p.decode() for p in ordered[sum(joined) :])]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, self.kind) for e in found])
         ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(p) for p in ordered]))

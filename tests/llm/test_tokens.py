@@ -36,6 +36,16 @@ def test_pieces_give_the_ids_of_whole_texts(whole, texts):
     assert got == [whole(t) for t in texts]
 
 
+@pytest.mark.parametrize("end", ["\n", " \n", "\t", " x\u3000", " x\xa0"])
+def test_white_space_at_the_end_stays_apart_from_new_pieces(whole, end):
+    texts = [f"Some{end}", *(f"One\n\n{word}" for word in ("The", "A", "It", "We", "12", "(so"))]
+    encoder = PieceEncoder(vocabulary_text())
+    for _ in range(2):
+        (block,) = text_blocks(pa.array(texts))
+        ids, starts = encoder.encode(block)
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [whole(t) for t in texts]
+
+
 def plain_cost(counts):
     heap, cost = sorted(counts), 0
     while len(heap) > 1:
