@@ -15,7 +15,7 @@ count, and no text or token is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ from shoptide.llm.staging import new_folder, open_store, staged
 from shoptide.llm.tables import in_fold, read_table
 from shoptide.llm.textblocks import column, join_hashes, text_blocks
 
-ORDER = 2
+ORDER = 3
 BLOCK_TEXT = 6_000_000
 KEYS_PER_TASK = 2_000_000
 #: Good-Turing discounts apply to counts up to this one ...
@@ -156,11 +156,24 @@ def exchange(blocks: DataFrame, ask: Callable[[dict], Iterator[tuple[int, np.nda
     return folder
 
 
-def answers_for(folder: str, block: int) -> dict[int, np.ndarray]:
-    """A block's answers by n-gram length, in the order of its keys."""
+def answers_for(folder: str, block: int, lengths: Iterable[int]) -> dict[int, np.ndarray]:
+    """A block's answers by n-gram length, in the order of its keys; short texts may have no long n-grams."""
     store, path = open_store(folder)
     rows = pq.read_table(f"{path}/block={block}", filesystem=store, partitioning=None).sort_by([("n", "ascending"), ("part", "ascending")]).to_pylist()
-    return {n: np.concatenate([unpack(r["answers"], np.float64) for r in rows if r["n"] == n]) for n in {r["n"] for r in rows}}
+    return {n: np.concatenate([np.empty(0), *(unpack(r["answers"], np.float64) for r in rows if r["n"] == n)]) for n in lengths}
+
+
+def counted(told: np.ndarray) -> np.ndarray:
+    """Training counts in the answers that ``train`` stores for n-grams."""
+    return np.floor(np.abs(told))
+
+
+def can_back_off(told: np.ndarray) -> np.ndarray:
+    """Which n-grams need a backoff weight: known histories in held-out documents.
+
+    Training has seen what follows a history in its own documents.
+    """
+    return np.abs(told) % 1 > 0
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -193,13 +206,22 @@ class Model:
         low = self.factors[n][np.minimum(counts, RELIABLE).astype(np.int64)] * counts
         return np.where(counts > RELIABLE, counts - HIGH_COUNT_LOSS, low)
 
-    def probabilities(self, block: Block, counts: dict[int, np.ndarray], upto: int) -> np.ndarray:
+    def backoff_weights(self, block: Block, told: np.ndarray, n: int) -> np.ndarray:
+        """Weights of a block's histories of ``n``-grams; 1 where none is needed."""
+        needed = can_back_off(told)
+        weights = np.ones(len(told))
+        if needed.any():
+            weights[needed] = answers_for(self.weights[n], block.row["block"], [n - 1])[n - 1]
+        return weights
+
+    def probabilities(self, block: Block, told: dict[int, np.ndarray], upto: int) -> np.ndarray:
         """Probability at each token, by recursion over the length of its history."""
+        counts = {n: counted(v) for n, v in told.items()}
         word = block.at(1, counts[1])
         result = np.where(word > 0, self.discounted(1, word) / max(self.train_tokens, 1), self.unknown)
         for n in range(2, upto + 1):
             seen, history = block.at(n, counts[n]), np.roll(block.at(n - 1, counts[n - 1]), 1)
-            weight = np.roll(block.at(n - 1, answers_for(self.weights[n], block.row["block"])[n - 1]), 1)
+            weight = np.roll(block.at(n - 1, self.backoff_weights(block, told[n - 1], n)), 1)
             backed = np.where(history > 0, weight, 1.0) * result
             result = np.where(seen > 0, self.discounted(n, seen) / np.maximum(history, 1), backed)
         return result
@@ -213,10 +235,14 @@ def train(blocks: DataFrame, order: int = ORDER) -> Model:
     def ask_counts(row: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         block = Block(row, order)
         for n, g in block.grams.items():
-            yield n, g.keys, np.bincount(g.which, block.train[g.places], len(g.keys))
+            used = block.train[g.places]
+            yield n, g.keys, np.column_stack([np.bincount(g.which, x, len(g.keys)) for x in ((used, ~used) if n < order else (used,))])
 
     def answer_counts(sums: np.ndarray, first: np.ndarray, which: np.ndarray) -> np.ndarray:
-        out = sums[which, 0]
+        found = sums[:, 0]
+        if sums.shape[1] > 1:
+            found = found + 0.5 * ((found > 0) & (sums[:, 1] > 0))  # the half tells that held-out documents have it too
+        out = found[which]
         out[first] *= -1  # one block is told by the sign that the n-gram is its own to report
         return out
 
@@ -247,20 +273,19 @@ def train(blocks: DataFrame, order: int = ORDER) -> Model:
 
         def ask_weights(row: dict, n: int = n) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             block = Block(row, n)
-            told = answers_for(counts, row["block"])
-            absolute = {k: np.abs(v) for k, v in told.items()}
-            shorter = model.probabilities(block, absolute, n - 1)
+            told = answers_for(counts, row["block"], range(1, n + 1))
+            shorter = model.probabilities(block, told, n - 1)
             grams, histories = block.grams[n], block.grams[n - 1]
             own = np.flatnonzero(told[n] < 0)
             place = np.empty(len(grams.keys), np.int64)
             place[grams.which] = grams.places
-            place, count = place[own], absolute[n][own]
+            place, count = place[own], counted(told[n][own])
             index = np.full(len(block.is_token), -1)
             index[histories.places] = histories.which
             history = index[place - 1]
-            shares = model.discounted(n, count) / absolute[n - 1][history]
-            size = len(histories.keys)
-            yield n - 1, histories.keys, np.column_stack((np.bincount(history, shares, size), np.bincount(history, shorter[place], size)))
+            shares = model.discounted(n, count) / counted(told[n - 1])[history]
+            size, needed = len(histories.keys), can_back_off(told[n - 1])
+            yield n - 1, histories.keys[needed], np.column_stack((np.bincount(history, shares, size), np.bincount(history, shorter[place], size)))[needed]
 
         def answer_weights(sums: np.ndarray, first: np.ndarray, which: np.ndarray) -> np.ndarray:
             return ((1 - sums[:, 0]) / np.maximum(1 - sums[:, 1], 1e-12))[which]
@@ -280,10 +305,10 @@ def score(blocks: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 block = Block(batch.slice(k, 1).to_pylist()[0], model.order)
-                counts = {n: np.abs(v) for n, v in answers_for(model.counts, block.row["block"]).items()}
-                word = block.at(1, counts[1])
+                told = answers_for(model.counts, block.row["block"], range(1, model.order + 1))
+                word = block.at(1, counted(told[1]))
                 base = np.log10((word + 0.1) / (model.train_tokens + 0.1 * (model.vocabulary + 1)))
-                full = np.log10(model.probabilities(block, counts, model.order))
+                full = np.log10(model.probabilities(block, told, model.order))
                 sums = [np.add.reduceat(np.where(block.is_token, x, 0), block.first) for x in (word > 0, base, full)]
                 arrays = [pa.array(block.row["doc_ids"], pa.int64()), pa.array(block.row["train"], pa.bool_()), pa.array(block.sizes - 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
@@ -294,7 +319,8 @@ def score(blocks: DataFrame, model: Model) -> DataFrame:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language model score of every document: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
-    One document in ten is held out of training. A null text has only the end token.
+    One document in ten is held out of training. Each word is scored after the
+    two words before it. A null text has only the end token.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", (~in_fold(F.col("doc_id"), 10, 0)).alias("train"))
     blocks = staged(pack_blocks(docs), "token-blocks")

@@ -83,6 +83,15 @@ def test_scores_match_plain_model(spark, order, monkeypatch):
         assert got[i].n_known == sum((t,) in words for t in tokens(text))
 
 
+def test_query_scores_words_after_two_others(spark, scratch_dir):
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choices("abcd", k=30))) for i in range(100)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r for r in katz.document_scores(spark, scratch_dir).collect()}
+    want = plain_scores(rows, 3)[0]
+    assert any(r.held_out for r in got.values()) and all(abs(got[i].score - want[i]) < 1e-6 for i in want)
+
+
 def test_query_and_empty_table(spark, scratch_dir):
     for name, rows in (("some", [(1, "a b", "x"), (1, "a b", "x"), (None, "a", None), (2, None, None)]), ("none", [])):
         spark.createDataFrame(rows, "doc_id long, text string, train string").write.parquet(f"{scratch_dir}/{name}/documents.parquet")
