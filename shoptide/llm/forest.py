@@ -111,10 +111,10 @@ def signatures(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return source.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, signature binary, sketch binary")
 
 
-def _least_equal(percent: int, deviations: float = 5) -> float:
-    """Equal minima of a likely pair: standard deviations under the limit, so a linked pair almost never has fewer."""
+def _least_equal(percent: int) -> float:
+    """Equal minima of a likely pair: five standard deviations under the limit, so a linked pair almost never has fewer."""
     limit = percent / 100
-    return HASHES * limit - deviations * np.sqrt(HASHES * limit * (1 - limit))
+    return HASHES * limit - 5 * np.sqrt(HASHES * limit * (1 - limit))
 
 
 def _pairs(tree: np.ndarray, prefix: np.ndarray, sketch: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,8 +215,7 @@ def crowd_links(classes: DataFrame, linked: DataFrame, docs: DataFrame, likeness
     links leave a block, and none between classes that it has already joined.
     """
 
-    # Neighbours have found nearly all links already, so a closer estimate suffices and spares most full comparisons.
-    least = _least_equal(likeness.percent, 3)
+    least = _least_equal(likeness.percent)
 
     def likely(group: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each late row with its likely partners; the last array numbers the components and may be changed to join them."""

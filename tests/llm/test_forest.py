@@ -99,6 +99,21 @@ def test_crowds_lose_no_link(spark, monkeypatch):
         assert plain_components(set(keys.values()), links) == want
 
 
+def test_crowds_compare_pairs_with_unlucky_sketches(spark):
+    words = prose(random.Random(4), words=150).split()
+    docs = spark.createDataFrame([(i, " ".join([*words[:-1], f"edit{i}"])) for i in range(8)], "doc_id long, text string")
+    likeness = Likeness(3, 85)
+    signed = forest.signatures(docs, likeness).orderBy("doc_id").collect()
+    usual, keys = bytes(signed[0].sketch), [bytes(r.set_key) for r in signed]
+    # A made-up sketch: 40 of 60 minima equal, about 4 standard deviations under the 51 expected at the limit.
+    sketches = [usual] * 7 + [usual[:40] + bytes(b ^ 1 for b in usual[40:])]
+    rows = [(r.doc_id, r.n_shingles, k, bytes(r.signature), s) for r, k, s in zip(signed, keys, sketches)]
+    classes = spark.createDataFrame(rows, "first_id long, n_shingles long, set_key binary, signature binary, sketch binary")
+    linked = spark.createDataFrame([(k, keys[0]) for k in keys[:7]], "node binary, root binary")
+    links = forest.crowd_links(classes, linked, docs, likeness).collect()
+    assert links and all(keys[7] in (bytes(r.a), bytes(r.b)) for r in links)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
