@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.components import components
@@ -41,6 +41,8 @@ ROWS_AT_ONCE = 50_000
 
 #: Classes that are compared with each other in one group; larger regions are cut deeper, then into blocks.
 CROWD = 4_000
+#: Shingles of one side of a block (8 bytes each), so that crowds of long texts fit a task too.
+BLOCK_SHINGLES = 4_000_000
 #: Cuts by two more minima, each tried in three ways so that a linked pair stays together in one of them.
 CUTS, WAYS = 4, 3
 
@@ -200,12 +202,17 @@ def shingle_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame, likeness:
 
 
 def _several_components(rows: DataFrame, covered: int) -> DataFrame:
-    """Regions of more than ``covered`` classes and more than one component: ``region, members, largest``."""
-    counted = rows.groupBy("region", "root").agg(F.count("*").alias("n"))
-    regions = counted.groupBy("region").agg(F.sum("n").alias("members"), F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("roots"))
+    """Regions of more than ``covered`` classes and more than one component: ``region, members, shingles, largest``."""
+    counted = rows.groupBy("region", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    regions = counted.groupBy("region").agg(F.sum("n").alias("members"), F.sum("size").alias("shingles"), F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("roots"))
     return regions.where((F.col("roots") > 1) & (F.col("members") > covered)).drop("roots")
 
 
+def block_count(members: Column, shingles: Column) -> Column:
+    """Blocks that each side of a region is dealt into, by its classes and by the size of their shingle sets."""
+    return F.least(members, F.greatest(F.ceil(members / CROWD), F.ceil(shingles / BLOCK_SHINGLES))).cast("int")
+
+
 def crowd_links(classes: DataFrame, linked: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``a, b``: links that join different components sharing a region of some tree.
 
@@ -258,11 +265,11 @@ def crowd_links(classes: DataFrame, linked: DataFrame, docs: DataFrame, likeness
         ready.append(held.where(small) if cut < CUTS else held)
         if cut == CUTS or regions.where(~small).isEmpty():
             break
-        ways = held.where(~small).drop("members", "largest").withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(WAYS - 1))))
+        ways = held.where(~small).drop("members", "shingles", "largest").withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(WAYS - 1))))
         place = f"tree * {DEPTH} + {MIN_DEPTH} * (1 + {cut * WAYS} + way)"
         rows = staged(ways.withColumn("region", F.expr(f"xxhash64(region, way, {minima(place)})")).drop("way"), "crowd-cuts")
-    crowds = reduce(DataFrame.union, [x.select("region", "set_key", "root", "n_shingles", "sketch", "members", "largest") for x in ready])
-    blocks = F.ceil(F.col("members") / CROWD).cast("int")
+    crowds = reduce(DataFrame.union, [x.select("region", "set_key", "root", "n_shingles", "sketch", "members", "shingles", "largest") for x in ready])
+    blocks = block_count(F.col("members"), F.col("shingles"))
     own, every = F.pmod(F.xxhash64("set_key"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
     fields = ["region", "set_key", "root", "n_shingles", "sketch"]
     sides = [

@@ -92,8 +92,9 @@ def test_crowds_lose_no_link(spark, monkeypatch):
     assert len(edges) > 50 and len(set(want.values())) > 1
     classes = signed.withColumnRenamed("doc_id", "first_id").dropDuplicates(["set_key"])
     unlinked = spark.createDataFrame([], "node binary, root binary")
-    for crowd in (4_000, 50):
+    for crowd, shingles in ((4_000, 4_000_000), (50, 4_000_000), (4_000, 6_000)):
         monkeypatch.setattr(forest, "CROWD", crowd)
+        monkeypatch.setattr(forest, "BLOCK_SHINGLES", shingles)
         links = [(bytes(r.a), bytes(r.b)) for r in forest.crowd_links(classes, unlinked, docs, likeness).collect()]
         assert {frozenset(x) for x in links} <= {frozenset(x) for x in edges}
         assert plain_components(set(keys.values()), links) == want
@@ -114,6 +115,11 @@ def test_crowds_compare_pairs_with_unlucky_sketches(spark):
     assert links and all(keys[7] in (bytes(r.a), bytes(r.b)) for r in links)
 
 
+def test_long_texts_take_more_blocks(spark):
+    regions = spark.createDataFrame([(10, 3_000), (9_000, 900_000), (100, 20_000_000), (2, 100_000_000)], "members long, shingles long")
+    assert [r.n for r in regions.select(forest.block_count(regions.members, regions.shingles).alias("n")).collect()] == [1, 3, 5, 2]
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
