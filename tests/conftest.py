@@ -9,11 +9,6 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_dir(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from shoptide.session import build_session

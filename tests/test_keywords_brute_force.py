@@ -4,7 +4,7 @@ import unicodedata
 
 import regex
 
-from conftest import data_dir
+from sample_data import data_dir
 from shoptide.plans import jobs
 
 TOKEN = regex.compile(r"\p{Han}+|[\p{L}\p{N}--\p{Han}]+", regex.V1)

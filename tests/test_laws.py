@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_data import data_dir
 from shoptide.plans import jobs
 
 SCALES = ["sf0.01", "odd"]

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from conftest import data_dir
+from sample_data import data_dir
 from shoptide.plans import jobs
 from shoptide.plans import reference_sql as R
 

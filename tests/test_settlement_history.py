@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from builders import change, rules, topic
-from conftest import data_dir
+from sample_data import data_dir
 
 from shoptide.operators import cdc, dims, orders
 from shoptide.plans import jobs

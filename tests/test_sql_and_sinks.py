@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_data import data_dir
 from compare import diff, rows_of_spark
 from shoptide.operators import cdc, keywords, orders
 from shoptide.plans import jobs

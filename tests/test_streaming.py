@@ -10,7 +10,7 @@ from shoptide.plans.inputs import Inputs
 from shoptide.sources import sinks
 from shoptide.streaming import live
 from shoptide.streaming.topics import land_topic
-from conftest import data_dir
+from sample_data import data_dir
 
 
 def test_archive_resumes_without_repeats(spark, scratch_dir):

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-from conftest import data_dir
+from sample_data import data_dir
 from shoptide.plans import jobs
 
 SNAPSHOTS = ("user_info", "sku_info", "spu_info", "base_trademark", "base_category3", "base_province")

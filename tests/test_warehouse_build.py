@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from sample_data import data_dir
 from compare import diff, rows_of_spark
 from shoptide.plans import jobs
 from shoptide.plans.warehouse import build_layers
