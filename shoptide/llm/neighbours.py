@@ -77,17 +77,22 @@ class NeighbourModel:
 
 
 def fit(counts: np.ndarray, labels: np.ndarray, prior: float) -> NeighbourModel:
-    """Fit rarity weights and main directions (randomised, with a fixed seed) to labelled histograms."""
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = _unit(counts * rarity)
+    """Fit rarity weights and main directions (randomised, with a fixed seed) to labelled histograms.
+
+    Overwrites ``counts``, the largest thing here, to hold it only once.
+    """
+    rarity = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
+    weighted = counts
+    weighted *= rarity
+    for row in weighted:
+        row /= max(np.linalg.norm(row), 1e-12)
     width = min(DIMENSIONS, len(counts))
     probe = np.random.default_rng(11).standard_normal((BUCKETS, width + 16)).astype(np.float32)
     for _ in range(4):
         probe = np.linalg.qr(weighted.T @ (weighted @ probe))[0]
     _, _, directions = np.linalg.svd(weighted @ probe, full_matrices=False)
-    model = NeighbourModel(rarity, (probe @ directions[:width].T).astype(np.float32), np.empty((0, width), np.float32), labels, prior)
-    model.vectors = model.embed(counts)
-    return model
+    projection = (probe @ directions[:width].T).astype(np.float32)
+    return NeighbourModel(rarity, projection, _unit(weighted @ projection), labels, prior)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> NeighbourModel:
@@ -107,11 +112,16 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
                 )
                 done += len(block)
 
-    sample = labelled_sample(docs, labels, "label", "doc_id", "text", per_label)
-    rows = sorted(sample.mapInArrow(count, "doc_id long, label int, counts binary").collect(), key=lambda r: (r.doc_id, r.label, r.counts))
-    labels = np.array([r.label for r in rows], np.float64)
-    counts = np.frombuffer(b"".join(r.counts for r in rows), np.float32).reshape(len(rows), BUCKETS)
-    return fit(counts, labels, float(labels.mean())) if len(rows) else NeighbourModel(*[np.empty(0)] * 4, 0.5)
+    sample = labelled_sample(docs, labels, "label", "doc_id", "text", per_label).mapInArrow(count, "doc_id long, label int, counts binary").toArrow()
+    if not sample.num_rows:
+        return NeighbourModel(*[np.empty(0)] * 4, 0.5)
+    order = np.lexsort((sample["label"].to_numpy(), sample["doc_id"].to_numpy()))
+    labels = sample["label"].to_numpy()[order].astype(np.float64)
+    counts = np.empty((len(order), BUCKETS), np.float32)
+    for place, row in zip(np.argsort(order), sample["counts"]):
+        counts[place] = np.frombuffer(row.as_buffer(), np.float32)
+    del sample
+    return fit(counts, labels, float(labels.mean()))
 
 
 def with_score(docs: DataFrame, model: NeighbourModel, name: str = "score", text: str = "text", keep_text: bool = True) -> DataFrame:

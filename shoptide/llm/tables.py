@@ -28,12 +28,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, te
 
     ``labels`` has ``key`` and ``label``. Ids are picked first, in 64 slices per
     label and then over the slices, so no text moves for documents that are not
-    picked. The picked ids are few by construction and so are broadcast.
+    picked. A slice gives four times its fair share and 64 more: the few that are
+    wanted of all slices never come from one, and Spark drops the rest of the ids
+    before it moves them. The picked ids are few by construction and so are broadcast.
     """
     place = F.xxhash64(key)
     sliced = Window.partitionBy(label, F.pmod(place, F.lit(64))).orderBy(place, key)
     whole = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
     picked = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, label)
-    for window in (sliced, whole):
-        picked = picked.withColumn("sample_place", F.row_number().over(window)).where(F.col("sample_place") <= per_label).drop("sample_place")
+    for window, most in ((sliced, per_label // 16 + 64), (whole, per_label)):
+        picked = picked.withColumn("sample_place", F.row_number().over(window)).where(F.col("sample_place") <= most).drop("sample_place")
     return docs.select(key, text).join(F.broadcast(picked), key)
