@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.llm.staging import new_folder, open_store, staged
+from shoptide.llm.staging import new_folder, open_store, short_lived_shuffles, staged
 from shoptide.llm.tables import in_fold, read_table
 from shoptide.llm.textblocks import column, join_hashes, text_blocks
 
 ORDER = 3
 BLOCK_TEXT = 6_000_000
 KEYS_PER_TASK = 2_000_000
+#: Counts are exchanged in this many passes over parts of the hashes, so only one part's shuffle files exist at a time.
+PASSES = 3
 #: Good-Turing discounts apply to counts up to this one ...
 RELIABLE = 5
 #: ... and higher counts lose this part of one count, so that every history keeps weight for new words.
@@ -94,10 +97,15 @@ class Grams:
     places: np.ndarray
 
 
+def owner(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges of hashes each key lies in."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
 class Block:
-    """One row of ``pack_blocks``, with the answers that other tables hold for it."""
+    """One row of ``pack_blocks``, with its n-grams: all, or those of one pass."""
 
-    def __init__(self, row: dict, order: int) -> None:
+    def __init__(self, row: dict, order: int, only_pass: int | None = None) -> None:
         self.row = row
         self.sizes = np.array(row["sizes"], np.int64)
         self.first = np.cumsum(self.sizes) - self.sizes
@@ -108,7 +116,11 @@ class Block:
         self.grams = {}
         for n in range(1, order + 1):
             places = np.flatnonzero(nth >= n - 1)
-            keys, which = np.unique(join_hashes(sequence, n)[places - n + 1], return_inverse=True)
+            hashes = join_hashes(sequence, n)[places - n + 1]
+            if only_pass is not None:
+                chosen = owner(hashes, PASSES) == only_pass
+                places, hashes = places[chosen], hashes[chosen]
+            keys, which = np.unique(hashes, return_inverse=True)
             self.grams[n] = Grams(keys, which, places)
 
     def at(self, n: int, answers: np.ndarray) -> np.ndarray:
@@ -118,23 +130,22 @@ class Block:
         return out
 
 
-def exchange(blocks: DataFrame, ask: Callable[[dict], Iterator[tuple[int, np.ndarray, np.ndarray]]], answer: Callable[[np.ndarray, np.ndarray], np.ndarray], total_keys: int, name: str) -> str:
-    """Combine what blocks know about shared keys; returns the folder of the answers.
+def exchange(blocks: DataFrame, ask: Callable[[dict], Iterator[tuple[int, np.ndarray, np.ndarray]]], answer: Callable[[np.ndarray, np.ndarray], np.ndarray], total_keys: int, folder: str) -> None:
+    """Combine what blocks know about shared keys; adds the answers to a folder.
 
     ``ask`` gives ``(n, sorted keys, values)`` of a block, values with one row
     per key. ``answer`` gets the sums for each distinct key and the first
     position that holds it, and gives one number per key. A task takes about
     ``KEYS_PER_TASK`` keys, so its memory does not grow with the corpus.
     """
-    ranges = max(1, -(-total_keys // KEYS_PER_TASK))
+    ranges = PASSES * max(1, -(-total_keys // (KEYS_PER_TASK * PASSES)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 for n, keys, values in ask(row):
-                    owner = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-                    cuts = np.searchsorted(owner, np.arange(ranges + 1))
+                    cuts = np.searchsorted(owner(keys, ranges), np.arange(ranges + 1))
                     rows = [{"n": n, "part": p, "block": row["block"], "keys": pack(np.diff(keys[a:b], prepend=np.uint64(0))), "sums": pack(np.ascontiguousarray(values[a:b]).reshape(-1))} for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                     yield pa.RecordBatch.from_pylist(rows, schema=asked)
 
@@ -151,9 +162,8 @@ def exchange(blocks: DataFrame, ask: Callable[[dict], Iterator[tuple[int, np.nda
     asked = pa.schema([("n", pa.int32()), ("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary())])
     sent = blocks.mapInArrow(send, "n int, part int, block long, keys binary, sums binary")
     answers = sent.groupBy("n", "part").applyInArrow(combine, "block long, n int, part int, answers binary")
-    folder = new_folder(blocks.sparkSession, name)
-    answers.repartition("block").write.mode("overwrite").partitionBy("block").parquet(folder)
-    return folder
+    with short_lived_shuffles(blocks.sparkSession):
+        answers.repartition("block").write.mode("append").partitionBy("block").parquet(folder)
 
 
 def answers_for(folder: str, block: int, lengths: Iterable[int]) -> dict[int, np.ndarray]:
@@ -232,8 +242,8 @@ def train(blocks: DataFrame, order: int = ORDER) -> Model:
     sizes = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x)), F.sum(F.size("sizes"))).first()
     keys = int(sizes[0] or 0)
 
-    def ask_counts(row: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        block = Block(row, order)
+    def ask_counts(row: dict, only_pass: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        block = Block(row, order, only_pass)
         for n, g in block.grams.items():
             used = block.train[g.places]
             yield n, g.keys, np.column_stack([np.bincount(g.which, x, len(g.keys)) for x in ((used, ~used) if n < order else (used,))])
@@ -246,7 +256,9 @@ def train(blocks: DataFrame, order: int = ORDER) -> Model:
         out[first] *= -1  # one block is told by the sign that the n-gram is its own to report
         return out
 
-    counts = exchange(blocks, ask_counts, answer_counts, keys, "ngram-counts")
+    counts = new_folder(blocks.sparkSession, "ngram-counts")
+    for only_pass in range(PASSES if keys else 0):
+        exchange(blocks, partial(ask_counts, only_pass=only_pass), answer_counts, keys, counts)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -290,7 +302,9 @@ def train(blocks: DataFrame, order: int = ORDER) -> Model:
         def answer_weights(sums: np.ndarray, first: np.ndarray, which: np.ndarray) -> np.ndarray:
             return ((1 - sums[:, 0]) / np.maximum(1 - sums[:, 1], 1e-12))[which]
 
-        model.weights[n] = exchange(blocks, ask_weights, answer_weights, keys, "backoff-weights") if keys else ""
+        model.weights[n] = new_folder(blocks.sparkSession, "backoff-weights")
+        if keys:
+            exchange(blocks, ask_weights, answer_weights, keys, model.weights[n])
     return model
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import atexit
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return uri
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside free their shuffle files when they end, not when the session lets go of their plans."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Stage:
     """A written table: ``table`` reads it, ``drop`` frees its disk early."""
 
