@@ -90,6 +90,45 @@ def upsert_state(events: DataFrame, base_cells: DataFrame | None = None) -> Data
     )
 
 
+ROW_KEY = ["dim_table", "pk"]
+#: Rows as stored: each column's value with the change that set it, and the change that last deleted the row.
+STORED_ROWS = "dim_table string, pk string, deleted bigint, cells map<string,struct<msg_id:bigint,v:string>>"
+
+
+def merge_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Stored rows (``STORED_ROWS``) after more changes, with the meaning of ``upsert_state``.
+
+    Every value carries the msg_id that set it and the larger one wins, so
+    changes may come in any order and in any number of batches, and a batch
+    that comes again changes nothing. A deleted row stays without cells.
+    """
+    deletes = F.when(F.col("operate_type") == "delete", F.col("msg_id"))
+    rows = stored.select(*ROW_KEY, "deleted").unionByName(events.select(*ROW_KEY, deletes.alias("deleted")))
+    rows = rows.groupBy(*ROW_KEY).agg(F.max("deleted").alias("deleted"))
+    set_before = stored.select(*ROW_KEY, F.explode("cells").alias("k", "c")).select(*ROW_KEY, "k", "c.msg_id", "c.v")
+    set_now = events.filter(F.col("operate_type") != "delete").select(*ROW_KEY, "msg_id", F.explode("data").alias("k", "v"))
+    latest = set_before.unionByName(set_now).groupBy(*ROW_KEY, "k").agg(F.max_by(F.struct("msg_id", "v"), "msg_id").alias("c"))
+    cells = latest.groupBy(*ROW_KEY).agg(F.map_from_entries(F.collect_list(F.struct("k", "c"))).alias("cells"))
+    alive = F.map_filter("cells", lambda _k, c: F.col("deleted").isNull() | (c["msg_id"] > F.col("deleted")))
+    return rows.join(cells, ROW_KEY, "left").select(*ROW_KEY, "deleted", alive.alias("cells"))
+
+
+def stored_state(stored: DataFrame) -> DataFrame:
+    """The rows that exist: ``dim_table, pk, attrs``."""
+    return stored.filter(F.size("cells") > 0).select(*ROW_KEY, F.transform_values("cells", lambda _k, c: c["v"]).alias("attrs"))
+
+
+def snapshot_events(rows: DataFrame) -> DataFrame:
+    """Snapshot rows as inserts older than every change."""
+    return rows.select(*ROW_KEY, F.lit(-1).cast("bigint").alias("msg_id"), F.lit("insert").alias("operate_type"), "data")
+
+
+def typed(rows: DataFrame, dim_table: str, **types: str) -> DataFrame:
+    """One dimension table with typed columns; values that don't convert are null."""
+    value = {name: F.try_element_at("attrs", F.lit(name)) for name in types}
+    return rows.filter(F.col("dim_table") == dim_table).select(*[value[name].try_cast(kind).alias(name) for name, kind in types.items()])
+
+
 def with_declared_columns(rows: DataFrame, provision: DataFrame) -> DataFrame:
     """Give each row every declared column of its table (missing ones map to null)."""
     decl = provision.select(F.col("dim_table"), F.col("columns").alias("_decl"))
@@ -179,6 +218,56 @@ def history(events: DataFrame, snapshots: DataFrame, columns: Sequence[str]) ->
     return versions.filter("_begins").drop("_begins")
 
 
+HISTORY_COLUMNS = ("dim_table", "pk", "version", "attrs", "from_msg", "valid_from", "to_msg", "valid_to")
+#: Versions as stored; a row's newest version also holds the last change that the row has taken in.
+STORED_HISTORY = (
+    "dim_table string, pk string, version int, attrs map<string,string>, from_msg bigint, valid_from timestamp, "
+    "to_msg bigint, valid_to timestamp, seen bigint"
+)
+
+
+def merge_history(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Stored versions (``STORED_HISTORY``) after more changes, with the meaning of ``history``.
+
+    A row goes on from its newest version. Changes up to the last one that the
+    row has taken in are skipped, so a batch that comes again changes nothing;
+    batches must come in order of msg_id.
+    """
+    newest = stored.filter(F.col("seen").isNotNull())
+    last = newest.select(*ROW_KEY, *[F.col(c).alias(f"_{c}") for c in ("version", "from_msg", "valid_from", "to_msg", "seen")])
+    fresh = events.join(last.select(*ROW_KEY, "_seen"), ROW_KEY, "left").filter(F.col("_seen").isNull() | (F.col("msg_id") > F.col("_seen")))
+    fresh = fresh.drop("_seen")
+    seen = fresh.groupBy(*ROW_KEY).agg(F.max("msg_id").alias("seen"))
+    open_rows = newest.filter("to_msg is null").join(seen.select(*ROW_KEY), ROW_KEY, "left_semi").select(*ROW_KEY, F.col("attrs").alias("data"))
+    names = fresh.select("data").unionByName(open_rows.select("data")).select(F.explode(F.map_keys("data")).alias("k")).distinct()
+    columns = sorted(r["k"] for r in names.collect())  # those of the dimension tables: a few dozen strings
+    if not columns:
+        return stored
+    found = history(fresh, open_rows, columns).join(last, ROW_KEY, "left").join(seen, ROW_KEY)
+    goes_on = F.col("_version").isNotNull() & F.col("_to_msg").isNull()
+    first = goes_on & (F.col("version") == 1)
+    number = F.col("version") + F.coalesce("_version", F.lit(0)) - goes_on.cast("int")
+    added = found.select(
+        *ROW_KEY, number.alias("version"), "attrs",
+        F.when(first, F.col("_from_msg")).otherwise(F.col("from_msg")).alias("from_msg"),
+        F.when(first, F.col("_valid_from")).otherwise(F.col("valid_from")).alias("valid_from"),
+        "to_msg", "valid_to",
+        F.when(F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.desc("version"))) == 1, F.col("seen")).alias("seen"),
+    )
+    # A version that was open goes on in the added ones; a closed one stays and is no longer the newest.
+    changed = added.select(*ROW_KEY, F.lit(True).alias("_changed")).distinct()
+    kept = stored.join(changed, ROW_KEY, "left").filter(F.col("_changed").isNull() | F.col("seen").isNull() | F.col("to_msg").isNotNull())
+    return kept.withColumn("seen", F.when(F.col("_changed").isNull(), F.col("seen"))).drop("_changed").unionByName(added)
+
+
+def first_versions(rows: DataFrame) -> DataFrame:
+    """Snapshot rows as the first stored version of each row."""
+    return rows.selectExpr(
+        *ROW_KEY, "1 AS version", "data AS attrs", "CAST(NULL AS bigint) AS from_msg", "CAST(NULL AS timestamp) AS valid_from",
+        "CAST(NULL AS bigint) AS to_msg", "CAST(NULL AS timestamp) AS valid_to", "CAST(-1 AS bigint) AS seen",
+    )
+
+
 def typed_sku(rows: DataFrame) -> DataFrame:
     a = F.col("attrs")
     return rows.select(

@@ -7,6 +7,8 @@ through those queries (``availableNow``) and returns what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +25,9 @@ from shoptide.functions.time import business_day, ms_to_text, text_to_ms, timest
 from shoptide.operators import cdc, dims, logs, orders, stats, traffic
 from shoptide.plans.inputs import Inputs
 from shoptide.sources import sinks
+from shoptide.sources.stored import StoredTable
 from shoptide.sources.tables import Warehouse
-from shoptide.streaming.topics import land_topic, read_topic, run_folder
+from shoptide.streaming.topics import land_chunks, land_topic, read_topic, run_folder
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | None = None, mode: str = "append"):
@@ -151,16 +154,38 @@ def visitor_stats_query(
 # Change routing -------------------------------------------------------------------
 
 
-def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str, dims_out: str, spark: SparkSession) -> None:
+def dimension_store(spark: SparkSession, path: str) -> StoredTable:
+    """The dimension tables that live routing keeps up to date."""
+    return StoredTable(spark, path, dims.STORED_ROWS, dims.ROW_KEY)
+
+
+def start_dimensions(inputs: Inputs, store: StoredTable) -> None:
+    """Fill the dimension tables with the snapshots."""
+    store.merge(dims.snapshot_events(inputs.snapshot_rows()), dims.merge_changes)
+
+
+def current_dimensions(store: StoredTable) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Provinces, users and products as of the newest commit, the same one for all tables."""
+    rows = dims.stored_state(store.read())
+    provinces = dims.typed(rows, "dim_base_province", id="bigint", name="string", area_code="string", iso_code="string", iso_3166_2="string")
+    users = dims.typed(rows, "dim_user_info", id="bigint", gender="string", birthday="date")
+    products = dims.product_dimension(
+        dims.typed(rows, "dim_sku_info", id="bigint", sku_name="string", price="decimal(16,2)", spu_id="bigint", tm_id="bigint", category3_id="bigint"),
+        dims.typed(rows, "dim_spu_info", id="bigint", spu_name="string"),
+        dims.typed(rows, "dim_base_trademark", id="bigint", tm_name="string"),
+        dims.typed(rows, "dim_base_category3", id="bigint", name="string"),
+    )
+    return provinces, users, products
+
+
+def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str, store: StoredTable) -> None:
     """Route one micro-batch with the rule table as it is now.
 
     Facts are written under ``batch_id=<id>`` (a replayed batch replaces its
-    own output, so facts land exactly once).  Each dimension table the batch
-    touches gets a new complete version built from the version before the
-    batch and the batch's changes; untouched tables keep their version.  Batch
-    n writes version n + 1, as version 0 is the snapshot taken at the start.
+    own output, so facts land exactly once). Dimension changes are merged into
+    the stored tables, which rewrites only the buckets that they touch.
     """
-    rules = spark.read.parquet(rules_path)
+    rules = batch.sparkSession.read.parquet(rules_path)
     msgs = cdc.change_messages(batch)
     routed = cdc.route_changes(cdc.valid_changes(cdc.classify_changes(msgs)), rules)
     routed = routed.persist()
@@ -172,19 +197,7 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, facts_out: str
             .partitionBy("sink_table")
             .parquet(f"{facts_out.rstrip('/')}/batch_id={int(batch_id)}")
         )
-        events = dims.routed_dim_events(routed).persist()
-        # The names of the touched tables are a handful of strings.
-        touched = [r["dim_table"] for r in events.select("dim_table").distinct().collect()]
-        prev = sinks.read_latest_dim_tables(spark, dims_out, before=batch_id + 1)
-        for table in touched:
-            base = None
-            if prev is not None:
-                base = prev.filter(F.col("dim_table") == table).select(
-                    "dim_table", "pk", F.lit(-1).cast("bigint").alias("msg_id"), F.explode("attrs").alias("k", "v")
-                )
-            state = dims.upsert_state(events.filter(F.col("dim_table") == table), base)
-            sinks.write_dim_table_version(state, dims_out, table, batch_id + 1)
-        events.unpersist()
+        store.merge(dims.routed_dim_events(routed), dims.merge_changes)
     finally:
         routed.unpersist()
 
@@ -200,18 +213,13 @@ def route_query(
     no fact and takes no dimension value back.
     """
     stream = read_topic(spark, topic).withWatermark("msg_time", dedupe_delay).dropDuplicatesWithinWatermark(["payload"])
+    store = dimension_store(spark, dims_out)
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: route_batch(df, bid, rules_path, facts_out, dims_out, spark)
+        lambda df, bid: route_batch(df, bid, rules_path, facts_out, store)
     )
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def start_dimensions(inputs: Inputs, dims_out: str) -> None:
-    """Write the snapshots as version 0 of the dimension tables that routing keeps up to date."""
-    rows = inputs.snapshot_rows().select("dim_table", "pk", F.col("data").alias("attrs"))
-    rows.withColumn("version", F.lit(0)).write.mode("overwrite").partitionBy("dim_table", "version").parquet(dims_out)
-
-
 # Live entry points over a warehouse folder ------------------------------------------
 
 
@@ -229,7 +237,7 @@ def route_live(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "route_live")
     changes_topic = land_topic(wh.db_changes(), f"{run}/db_changes")
     wh.rules().write.mode("overwrite").parquet(f"{run}/rules")
-    start_dimensions(Inputs(spark, base_dir), f"{run}/dims")
+    start_dimensions(Inputs(spark, base_dir), dimension_store(spark, f"{run}/dims"))
     _finish(route_query(spark, changes_topic, f"{run}/rules", f"{run}/facts", f"{run}/dims", f"{run}/checkpoints/route"))
     return spark.read.parquet(f"{run}/facts")
 
@@ -422,17 +430,25 @@ def order_wide_query(
 
 def order_wide_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the change log through the running wide-order query; returns the written wide lines."""
-    run = run_folder(spark, "order_wide_live")
-    changes_topic = land_topic(Warehouse(spark, base_dir).db_changes(), f"{run}/db_changes")
+    return replay_with_dimensions(spark, base_dir, "order_wide", order_wide_query)
 
-    def dimensions():
-        # Re-read on every micro-batch so later orders see updated rows.
-        wh = Warehouse(spark, base_dir)
-        products = dims.product_dimension(wh.table("sku_info"), wh.table("spu_info"), wh.table("base_trademark"), wh.table("base_category3"))
-        return wh.table("base_province"), wh.table("user_info"), products
 
-    _finish(order_wide_query(spark, changes_topic, dimensions, f"{run}/order_wide", f"{run}/checkpoints/order_wide"))
-    return spark.read.parquet(f"{run}/order_wide")
+def replay_with_dimensions(spark: SparkSession, base_dir: str, job: str, start: Callable[..., StreamingQuery], chunks: int = 3) -> DataFrame:
+    """Replay the change log through routing and a query that looks up the dimensions which routing keeps.
+
+    The log arrives in chunks. Both queries go on from their checkpoints with
+    each, so a changed dimension row reaches the rows of its chunk and of later
+    ones, and what was written before stays.
+    """
+    run = run_folder(spark, f"{job}_live")
+    inputs = Inputs(spark, base_dir)
+    inputs.rules.write.mode("overwrite").parquet(f"{run}/rules")
+    store = dimension_store(spark, f"{run}/dims")
+    start_dimensions(inputs, store)
+    for topic in land_chunks(inputs.wh.db_changes(), f"{run}/db_changes", chunks):
+        _finish(route_query(spark, topic, f"{run}/rules", f"{run}/facts", f"{run}/dims", f"{run}/checkpoints/route"))
+        _finish(start(spark, topic, lambda: current_dimensions(store), f"{run}/{job}", f"{run}/checkpoints/{job}"))
+    return spark.read.parquet(f"{run}/{job}")
 
 
 # Log split with flag repair ------------------------------------------------------
@@ -595,14 +611,4 @@ def payment_wide_query(
 
 def payment_wide_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the change log through the running wide-payment query; returns the written paid lines."""
-    run = run_folder(spark, "payment_wide_live")
-    changes_topic = land_topic(Warehouse(spark, base_dir).db_changes(), f"{run}/db_changes")
-
-    def dimensions():
-        # Re-read on every micro-batch so later payments see updated rows.
-        wh = Warehouse(spark, base_dir)
-        products = dims.product_dimension(wh.table("sku_info"), wh.table("spu_info"), wh.table("base_trademark"), wh.table("base_category3"))
-        return wh.table("base_province"), wh.table("user_info"), products
-
-    _finish(payment_wide_query(spark, changes_topic, dimensions, f"{run}/payment_wide", f"{run}/checkpoints/payment_wide"))
-    return spark.read.parquet(f"{run}/payment_wide")
+    return replay_with_dimensions(spark, base_dir, "payment_wide", payment_wide_query)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,36 +26,33 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/shoptide/{job}/{uuid.uuid4().hex}"
 
 
-def land_topic(topic: DataFrame, folder: str, files: int = 8) -> str:
-    """Land a topic table as ``files`` chunks of consecutive msg_ids, oldest first.
+def land_chunks(topic: DataFrame, folder: str, chunks: int) -> Iterator[str]:
+    """Land a topic table in chunks of consecutive messages, oldest first; yields its path after each.
 
-    The file source takes files in modification order, so chunks are written
-    one after another; replaying the returned glob with one file per trigger
-    feeds the topic in arrival order, as a message queue would.  This is a
-    replay aid for backfills and tests, not an ingestion path.
+    Chunks hold about equally many messages, however uneven their ids are, in
+    one file each, as streams read files in the order of their times. The path
+    matches what has landed so far, so a query that is started again after each
+    chunk meets the topic as it grows.
     """
     rows = topic.select("msg_id", F.col("msg_time").cast("timestamp").alias("msg_time"), "payload")
-    lo, hi = rows.agg(F.min("msg_id"), F.max("msg_id")).first()
-    base = folder.rstrip("/")
-    if lo is None:
-        rows.limit(0).write.mode("overwrite").parquet(f"{base}/chunk_00000")
-        return f"{base}/*"
-    step = (hi - lo) // files + 1
-    for i in range(files):
-        start = lo + i * step
-        (
-            rows.filter((F.col("msg_id") >= start) & (F.col("msg_id") < start + step))
-            .coalesce(1)
-            .sortWithinPartitions("msg_id")
-            .write.mode("overwrite")
-            .parquet(f"{base}/chunk_{i:05d}")
-        )
-    return f"{base}/*"
+    cuts = rows.agg(F.percentile_approx("msg_id", [i / chunks for i in range(1, chunks)] or [0.5], 10_000)).first()[0] or []
+    edges = [None, *sorted(set(cuts[: chunks - 1])), None]
+    for i, (after, upto) in enumerate(zip(edges[:-1], edges[1:])):
+        part = rows if after is None else rows.filter(F.col("msg_id") > after)
+        part = part if upto is None else part.filter(F.col("msg_id") <= upto)
+        part.coalesce(1).sortWithinPartitions("msg_id").write.mode("overwrite").parquet(f"{folder.rstrip('/')}/chunk_{i:05d}")
+        yield f"{folder.rstrip('/')}/*"
 
 
-def read_topic(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+def land_topic(topic: DataFrame, folder: str, files: int = 8) -> str:
+    """Land a topic table as ``files`` chunks of consecutive messages, oldest first.
+
+    Replaying the returned path feeds the topic in arrival order, as a message
+    queue would. This is a replay aid for backfills and tests, not an ingestion
+    path.
+    """
+    return list(land_chunks(topic, folder, files))[-1]
 
 
-def read_stream_table(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+def read_topic(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    return spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)

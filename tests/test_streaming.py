@@ -4,13 +4,14 @@ import os
 
 from builders import BASE_MS, change, page, rules, topic
 from pyspark.sql import functions as F
+from sample_data import data_dir
 
+from shoptide.operators import dims
 from shoptide.plans import jobs
 from shoptide.plans.inputs import Inputs
 from shoptide.sources import sinks
 from shoptide.streaming import live
 from shoptide.streaming.topics import land_topic
-from sample_data import data_dir
 
 
 def test_archive_resumes_without_repeats(spark, scratch_dir):
@@ -49,26 +50,47 @@ def test_route_rereads_rules_every_batch(spark, scratch_dir):
     assert got == [(1, "dwd_order_info", '{"id":1}'), (3, "dwd_cart_info", '{"id":3}')]
 
 
-def test_route_versions_only_touched_dimensions(spark, scratch_dir):
-    from shoptide.sources import sinks as S
-
+def test_routing_rewrites_only_touched_buckets(spark, scratch_dir):
     src, rp, facts, dims_out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "rules", "facts", "dims", "ck"))
     rules(spark, [
         ("sku_info", "insert", "hbase", "dim_sku_info", "id,price", None, None),
         ("sku_info", "update", "hbase", "dim_sku_info", "id,price", None, None),
         ("spu_info", "insert", "hbase", "dim_spu_info", "id,spu_name", None, None),
     ]).write.parquet(rp)
-    topic(spark, [(1, change("sku_info", "insert", {"id": 1, "price": 2})), (2, change("spu_info", "insert", {"id": 7, "spu_name": "s"}))]).write.parquet(os.path.join(src, "b1"))
+    first = [change("sku_info", "insert", {"id": i, "price": 2}) for i in range(1, 9)] + [change("spu_info", "insert", {"id": 7, "spu_name": "s"})]
+    topic(spark, list(enumerate(first))).write.parquet(os.path.join(src, "b1"))
     live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, ck))
-    topic(spark, [(3, change("sku_info", "update", {"id": 1, "price": 3}))]).write.parquet(os.path.join(src, "b2"))
+    store = live.dimension_store(spark, dims_out)
+    before = store.newest()
+    topic(spark, [(30, change("sku_info", "update", {"id": 1, "price": 3}))]).write.parquet(os.path.join(src, "b2"))
     live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, ck))
-    versions = {}
-    for r in spark.read.parquet(dims_out).select("dim_table", "version").distinct().collect():
-        versions.setdefault(r["dim_table"], []).append(r["version"])
-    # The second batch touched only the SKU table, so only it got a new version.
-    assert len(versions["dim_sku_info"]) == 2 and len(versions["dim_spu_info"]) == 1
-    latest = {(r["dim_table"], r["pk"]): r["attrs"] for r in S.read_latest_dim_tables(spark, dims_out).collect()}
-    assert latest == {("dim_sku_info", "1"): {"id": "1", "price": "3"}, ("dim_spu_info", "7"): {"id": "7", "spu_name": "s"}}
+    old, new = set(store.read(before).inputFiles()), set(store.read().inputFiles())
+    assert len(old - new) == 1 == len(new - old) and len(old) > 3
+    latest = {(r["dim_table"], r["pk"]): r["attrs"] for r in dims.stored_state(store.read()).collect()}
+    assert len(latest) == 9 and latest["dim_sku_info", "1"] == {"id": "1", "price": "3"} and latest["dim_spu_info", "7"] == {"id": "7", "spu_name": "s"}
+
+
+def test_renamed_product_shows_on_later_orders_only(spark, scratch_dir):
+    src, rp, facts, dims_out, ck, out = (os.path.join(scratch_dir, n) for n in ("topic", "rules", "facts", "dims", "ck", "out"))
+    columns = "id,sku_name,price,spu_id,tm_id,category3_id"
+    rules(spark, [("sku_info", kind, "hbase", "dim_sku_info", columns, None, None) for kind in ("insert", "update")]).write.parquet(rp)
+
+    def order(at, number):
+        time = f"2021-06-01 10:{at:02d}:00"
+        head = {"id": number, "user_id": 2, "province_id": 1, "total_amount": 5, "create_time": time}
+        line = {"id": 10 * number, "order_id": number, "sku_id": 1, "sku_name": "as ordered", "sku_num": 1, "create_time": time}
+        return [change("order_info", "insert", head), change("order_detail", "insert", line)]
+
+    batches = [
+        [change("sku_info", "insert", {"id": 1, "sku_name": "old name"}), *order(0, 1)],
+        [change("sku_info", "update", {"id": 1, "sku_name": "new name"}), *order(5, 2)],
+    ]
+    for i, messages in enumerate(batches):  # each batch starts both queries again
+        topic(spark, [(10 * i + k, m) for k, m in enumerate(messages)]).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
+        live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, f"{ck}/route"))
+        store = live.dimension_store(spark, dims_out)
+        live._finish(live.order_wide_query(spark, os.path.join(src, "*"), lambda: live.current_dimensions(store), out, f"{ck}/wide"))
+    assert sorted((r["order_id"], r["sku_name"]) for r in spark.read.parquet(out).collect()) == [(1, "old name"), (2, "new name")]
 
 
 def test_redelivered_changes_are_routed_once(spark, scratch_dir):
@@ -84,21 +106,23 @@ def test_redelivered_changes_are_routed_once(spark, scratch_dir):
         topic(spark, messages).coalesce(1).write.parquet(os.path.join(src, name))
         live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, ck))
     assert [r["value"] for r in spark.read.parquet(facts).collect()] == ['{"id":9,"note":null,"tags":["x"]}']
-    assert [r["attrs"] for r in sinks.read_latest_dim_tables(spark, dims_out).collect()] == [{"id": "1", "price": "6"}]
+    state = dims.stored_state(live.dimension_store(spark, dims_out).read())
+    assert [r["attrs"] for r in state.collect()] == [{"id": "1", "price": "6"}]
 
 
 def test_routed_dimensions_equal_the_batch_job(spark, scratch_dir):
     inputs = Inputs(spark, data_dir("sf0.001"))
     rp, facts, dims_out, ck = (os.path.join(scratch_dir, n) for n in ("rules", "facts", "dims", "ck"))
     inputs.rules.write.parquet(rp)
-    live.start_dimensions(inputs, dims_out)
+    store = live.dimension_store(spark, dims_out)
+    live.start_dimensions(inputs, store)
     changes = land_topic(inputs.wh.db_changes(), os.path.join(scratch_dir, "topic"), files=2)
     live._finish(live.route_query(spark, changes, rp, facts, dims_out, ck))
 
     def values(rows):
         return {(r["dim_table"], r["pk"]): {k: v for k, v in r["attrs"].items() if v is not None} for r in rows.collect()}
 
-    assert values(sinks.read_latest_dim_tables(spark, dims_out)) == values(inputs.dim_rows())
+    assert values(dims.stored_state(store.read())) == values(inputs.dim_rows())
 
 
 def test_two_callbacks_of_a_payment_give_two_rows(spark, scratch_dir):
