@@ -11,13 +11,32 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """Variant of a JSON text, null when it is not valid JSON.
+    """Variant of a JSON text, null when it is not one whole valid JSON value.
 
-    The parser ignores what follows a complete value. Inside brackets a second
-    value or trailing text makes the whole invalid or gives a second element.
+    The parser ignores what follows a complete value, so the text is put into two
+    arrays: a second value or trailing text then makes the whole invalid or gives
+    another element. Only a text that closes both arrays itself could pass, and
+    those that might are also parsed inside an object. An object that repeats a
+    key is not valid.
     """
-    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(held, "$[1]", "variant").isNull(), F.try_variant_get(held, "$[0]", "variant"))
+    held = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("]]")))
+    alone = F.try_variant_get(held, "$[1]", "variant").isNull() & F.try_variant_get(held, "$[0][1]", "variant").isNull()
+    whole = ~text.rlike(r"\][ \t\n\r]*\]") | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & whole, F.try_variant_get(held, "$[0][0]", "variant"))
+
+
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+
+def with_numbers_as_text(text: Column) -> Column:
+    """A JSON text with the number of every ``"key": number`` in quotes, so that reading it as text keeps its digits.
+
+    Strings are matched whole, so nothing inside them changes. Texts without a
+    fraction or an exponent read the same either way and stay as they are.
+    """
+    keyed = rf'(")({_STRING_REST}\s*+:\s*+)({_NUMBER})|("{_STRING_REST})'
+    return F.when(text.rlike(r"\d[.eE][-+\d]"), F.regexp_replace(text, keyed, "$4$1$2$1$3$1")).otherwise(text)
 
 
 def is_object_text(text: Column, variant: Column) -> Column:

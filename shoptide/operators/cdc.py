@@ -17,11 +17,26 @@ from shoptide.sources.messages import distinct_messages
 DATA_SCHEMA = "struct<data: map<string,string>>"
 
 
+def row_texts(payload: F.Column) -> F.Column:
+    """The row after the change as a map of texts, numbers as written.
+
+    Objects and arrays come from the payload as it is, so numbers inside them stay numbers.
+    """
+
+    def nested(value: F.Column) -> F.Column:
+        return value.startswith("{") | value.startswith("[")
+
+    written = F.from_json(J.with_numbers_as_text(payload), DATA_SCHEMA).getField("data")
+    plain = F.from_json(payload, DATA_SCHEMA).getField("data")
+    mixed = F.map_zip_with(written, plain, lambda _k, text, value: F.when(nested(text), value).otherwise(text))
+    return F.when(F.exists(F.map_values(written), nested), mixed).otherwise(written)
+
+
 def change_messages(raw: DataFrame) -> DataFrame:
     """Distinct change messages, parsed once: variant ``v`` and the text map ``_data``."""
     return distinct_messages(
         raw,
-        {"v": J.parse, "_data": lambda text: F.from_json(text, DATA_SCHEMA).getField("data")},
+        {"v": J.parse, "_data": row_texts},
     )
 
 
@@ -57,9 +72,7 @@ def classify_changes(messages: DataFrame) -> DataFrame:
 
 
 def change_messages_parse(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("v", J.parse(F.col("payload"))).withColumn(
-        "_data", F.from_json(F.col("payload"), DATA_SCHEMA).getField("data")
-    )
+    return messages.withColumn("v", J.parse(F.col("payload"))).withColumn("_data", row_texts(F.col("payload")))
 
 
 def valid_changes(classified: DataFrame) -> DataFrame:

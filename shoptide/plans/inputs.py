@@ -130,15 +130,6 @@ class Inputs:
         rows = dims.upsert_state(events, base)
         return dims.with_declared_columns(rows, self.provision)
 
-    def dim_history(self) -> DataFrame:
-        """Every version of every dimension row."""
-        events = dims.routed_dim_events(self.routed)
-        snapshots = self.snapshot_rows()
-        keys = events.select("data").unionByName(snapshots.select("data")).select(F.explode(F.map_keys("data")).alias("k"))
-        # The column names of the dimension tables: a few dozen strings.
-        columns = sorted(row["k"] for row in keys.distinct().collect())
-        return dims.with_declared_columns(dims.history(events, snapshots, columns), self.provision)
-
     # Facts -------------------------------------------------------------
 
     @cached_property

@@ -17,6 +17,8 @@ from shoptide.functions.time import timestamp_to_text
 from shoptide.operators import cdc, dims, keywords, logs, orders, reports, traffic, visits as visit_ops
 from shoptide.plans.inputs import Inputs
 from shoptide.sources.messages import distinct_msg_ids
+from shoptide.sources.stored import StoredTable
+from shoptide.streaming.topics import run_folder
 
 
 # Behaviour log ---------------------------------------------------------
@@ -203,8 +205,16 @@ def dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every past and current version of each dimension row with its period of validity."""
-    return Inputs(spark, base_dir).dim_history()
+    """Every past and current version of each dimension row with its period of validity.
+
+    The versions lie in a stored table that starts from the snapshots and takes
+    the changes in as a batch, as it would take in every later one.
+    """
+    inp = Inputs(spark, base_dir)
+    table = StoredTable(spark, f"{run_folder(spark, 'dim_history')}/versions", dims.STORED_HISTORY, dims.ROW_KEY)
+    table.merge(dims.first_versions(inp.snapshot_rows()), lambda _rows, first: first)
+    table.merge(dims.routed_dim_events(inp.routed), dims.merge_history)
+    return dims.with_declared_columns(table.read().select(*dims.HISTORY_COLUMNS), inp.provision)
 
 
 def dim_changes_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,7 +275,10 @@ def order_status_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orders_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per order after inserts, status updates and deletes."""
+    """One current row per order after inserts, status updates and deletes.
+
+    The orders lie in a stored table that merges the changes as one batch of many.
+    """
     inp = Inputs(spark, base_dir)
     events = (
         inp.changes.filter(
@@ -275,7 +288,9 @@ def orders_current(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(F.lit("order_info").alias("dim_table"), "pk", "msg_id", "operate_type", "data")
         .filter(F.col("pk").isNotNull())
     )
-    return dims.typed_order(dims.upsert_state(events))
+    table = StoredTable(spark, f"{run_folder(spark, 'orders_current')}/orders", dims.STORED_ROWS, dims.ROW_KEY)
+    table.merge(events, dims.merge_changes)
+    return dims.typed_order(dims.stored_state(table.read()))
 
 
 # Orders ----------------------------------------------------------------------

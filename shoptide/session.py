@@ -15,8 +15,6 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Late rows are summed over a stream's progress reports, so all of a long run are kept.
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
 }
 
 

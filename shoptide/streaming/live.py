@@ -27,13 +27,14 @@ from shoptide.plans.inputs import Inputs
 from shoptide.sources import sinks
 from shoptide.sources.stored import StoredTable
 from shoptide.sources.tables import Warehouse
-from shoptide.streaming.topics import land_chunks, land_topic, read_topic, run_folder
+from shoptide.streaming.topics import declare_result, land_chunks, land_topic, read_result, read_topic, run_folder
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | None = None, mode: str = "append"):
     w = df.writeStream.format("parquet").outputMode(mode).option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(partition_by)
+    declare_result(df.sparkSession, path, df.schema)
     return w
 
 
@@ -44,16 +45,6 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows a query's stateful operators dropped as late, over the progress reports that the session keeps."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
-
-
 # Raw log archive -------------------------------------------------------------
 
 
@@ -214,6 +205,7 @@ def route_query(
     """
     stream = read_topic(spark, topic).withWatermark("msg_time", dedupe_delay).dropDuplicatesWithinWatermark(["payload"])
     store = dimension_store(spark, dims_out)
+    declare_result(spark, facts_out, "msg_id bigint, value string, batch_id int, sink_table string")
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, bid: route_batch(df, bid, rules_path, facts_out, store)
     )
@@ -228,7 +220,7 @@ def visitor_stats_live(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "visitor_stats_live")
     logs_topic = land_topic(Warehouse(spark, base_dir).app_log(), f"{run}/app_log")
     _finish(visitor_stats_query(spark, logs_topic, f"{run}/visitor_stats", f"{run}/checkpoints/visitor_stats"))
-    return spark.read.parquet(f"{run}/visitor_stats")
+    return read_result(spark, f"{run}/visitor_stats")
 
 
 def route_live(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,7 +231,7 @@ def route_live(spark: SparkSession, base_dir: str) -> DataFrame:
     wh.rules().write.mode("overwrite").parquet(f"{run}/rules")
     start_dimensions(Inputs(spark, base_dir), dimension_store(spark, f"{run}/dims"))
     _finish(route_query(spark, changes_topic, f"{run}/rules", f"{run}/facts", f"{run}/dims", f"{run}/checkpoints/route"))
-    return spark.read.parquet(f"{run}/facts")
+    return read_result(spark, f"{run}/facts")
 
 
 # Product statistics ---------------------------------------------------------------
@@ -375,7 +367,7 @@ def product_stats_live(spark: SparkSession, base_dir: str) -> DataFrame:
     changes_topic = land_topic(wh.db_changes(), f"{run}/db_changes")
     products = dims.product_dimension(wh.table("sku_info"), wh.table("spu_info"), wh.table("base_trademark"), wh.table("base_category3"))
     _finish(product_stats_query(spark, logs_topic, changes_topic, products, f"{run}/product_stats", f"{run}/checkpoints/product_stats"))
-    return spark.read.parquet(f"{run}/product_stats")
+    return read_result(spark, f"{run}/product_stats")
 
 
 # Wide orders ----------------------------------------------------------------------
@@ -448,7 +440,7 @@ def replay_with_dimensions(spark: SparkSession, base_dir: str, job: str, start:
     for topic in land_chunks(inputs.wh.db_changes(), f"{run}/db_changes", chunks):
         _finish(route_query(spark, topic, f"{run}/rules", f"{run}/facts", f"{run}/dims", f"{run}/checkpoints/route"))
         _finish(start(spark, topic, lambda: current_dimensions(store), f"{run}/{job}", f"{run}/checkpoints/{job}"))
-    return spark.read.parquet(f"{run}/{job}")
+    return read_result(spark, f"{run}/{job}")
 
 
 # Log split with flag repair ------------------------------------------------------
@@ -560,7 +552,7 @@ def user_jump_live(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "user_jump_live")
     logs_topic = land_topic(Warehouse(spark, base_dir).app_log(), f"{run}/app_log")
     _finish(user_jump_query(spark, logs_topic, f"{run}/bounces", f"{run}/checkpoints/bounces"))
-    return spark.read.parquet(f"{run}/bounces")
+    return read_result(spark, f"{run}/bounces")
 
 
 # Wide payments ----------------------------------------------------------------------

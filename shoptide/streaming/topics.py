@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptide.session import checkpoint_dir
+from shoptide.sources.sinks import path_exists
 
 TOPIC_SCHEMA = T.StructType(
     [
@@ -54,5 +55,15 @@ def land_topic(topic: DataFrame, folder: str, files: int = 8) -> str:
     return list(land_chunks(topic, folder, files))[-1]
 
 
+def declare_result(spark: SparkSession, path: str, schema: T.StructType | str) -> None:
+    """Keep the columns of a stream's result beside it, for readers that come before its first row."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}.columns")
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """What a stream has written so far: an empty table when that is nothing."""
+    return spark.read.parquet(path if path_exists(spark, path) else f"{path.rstrip('/')}.columns")
+
+
 def read_topic(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     return spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)

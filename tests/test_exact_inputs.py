@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions import json as J
 from shoptide.functions import ratios
-from shoptide.operators import orders
+from shoptide.operators import cdc, orders
 from shoptide.sources import sinks
 
 
@@ -28,6 +28,23 @@ def test_text_after_an_object_makes_it_unusable(spark):
     assert got == [True, True] + [False] * 8
 
 
+def test_closing_brackets_in_a_text_hide_nothing(spark):
+    good = ['{"a":[[1]]}', '{"a":[{"b":[[]]}] }', '{"a":"]] x"}']
+    bad = ['{"a":1}] {"x":1}', '{"a":1}],[{"x":1}', '{"a":1}]] {"x":1}', '{"a":1}],"x":{}', '{"a":1}} {"x":1}', '{"a":1}]],[[{"x":1}', '{"a":1,"a":2}']
+    df = spark.createDataFrame([(t,) for t in good + bad], "payload string").withColumn("v", J.parse(F.col("payload")))
+    got = [r[0] for r in df.select(J.is_object_text(F.col("payload"), F.col("v"))).collect()]
+    assert got == [True] * 3 + [False] * 7
+
+
+def test_numbers_keep_their_text(spark):
+    payload = '{"data":{"p":1.50,"q" : 12345678.90,"n":": 5.50, \\"k\\": 1.20","z":-0.10,"e":1E5,"i":7,"o":{"w":2.5},"l":[1.5],"s":"1.10","b":true,"x":null}}'
+    row = spark.createDataFrame([(payload,), ('{"data":{"i":1}}',)], "payload string").select(cdc.row_texts(F.col("payload"))).collect()
+    assert row[0][0] == {
+        "p": "1.50", "q": "12345678.90", "n": ': 5.50, "k": 1.20', "z": "-0.10", "e": "1E5", "i": "7", "o": '{"w":2.5}', "l": "[1.5]", "s": "1.10", "b": "true", "x": None,
+    }
+    assert row[1][0] == {"i": "1"}
+
+
 def test_emptied_table_stays_empty(spark, scratch_dir):
     rows = spark.createDataFrame([("1", "x")], "pk string, value string")
     for version, part in ((1, rows), (2, rows.limit(0)), (0, rows)):

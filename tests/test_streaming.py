@@ -1,6 +1,7 @@
 """Streaming jobs: resume without loss or repeats, live rules, stream equals batch."""
 
 import os
+import time
 
 from builders import BASE_MS, change, page, rules, topic
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from shoptide.operators import dims
 from shoptide.plans import jobs
 from shoptide.plans.inputs import Inputs
 from shoptide.sources import sinks
-from shoptide.streaming import live
+from shoptide.streaming import live, statistics
+from shoptide.streaming.late import LateRows
 from shoptide.streaming.topics import land_topic
 
 
@@ -194,14 +196,40 @@ def test_live_orders_and_products_track_batch(spark):
         assert 0.9 * want[c] <= got[c] <= want[c] + 1, c
 
 
-def test_late_rows_are_reported(spark, scratch_dir):
+def test_late_rows_add_up_over_batches_and_restarts(spark, scratch_dir):
     src, out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "out", "ck"))
-    topic(spark, [(1, page("a", BASE_MS + 100_000)), (2, page("b", BASE_MS + 101_000))]).write.parquet(os.path.join(src, "b1"))
-    q = live._finish(live.visitor_stats_query(spark, os.path.join(src, "*"), out, ck))
-    # A page 100 s behind the watermark arrives in the next batch.
-    topic(spark, [(3, page("c", BASE_MS, page_id="late"))]).write.parquet(os.path.join(src, "b2"))
-    q = live._finish(live.visitor_stats_query(spark, os.path.join(src, "*"), out, ck))
-    assert live.rows_dropped_by_watermark(q) > 0
+    late = LateRows(spark, os.path.join(scratch_dir, "late"))
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    totals = []
+    try:
+        # Two pages arrive 100 s behind the watermark, each in a run of its own.
+        for i, rows in enumerate(([(1, page("a", BASE_MS + 100_000))], [(3, page("c", BASE_MS))], [(4, page("d", BASE_MS + 5))])):
+            topic(spark, rows).write.parquet(os.path.join(src, f"b{i}"))
+            query = live._finish(live.user_jump_query(spark, os.path.join(src, "*"), out, ck))
+            until = time.monotonic() + 30
+            while (str(query.id), str(query.runId)) in late._runs and time.monotonic() < until:
+                time.sleep(0.2)  # reports come a moment after the run has ended
+            totals.append(late.total(query))
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+        spark.streams.removeListener(late)
+    assert totals[0] == 0 < totals[1] and totals[2] == 2 * totals[1]
+
+
+def test_empty_topics_give_empty_results(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    for name in os.listdir(base):
+        table = spark.read.parquet(os.path.join(base, name))
+        if "payload" in table.columns:
+            table.limit(0).write.parquet(os.path.join(scratch_dir, name))
+        else:
+            os.symlink(os.path.join(base, name), os.path.join(scratch_dir, name))
+    jobs_live = [live.visitor_stats_live, live.user_jump_live, live.route_live, live.order_wide_live, live.payment_wide_live, live.product_stats_live]
+    jobs_live += [statistics.unique_visit_live, statistics.keyword_search_stats_live, statistics.province_stats_live, statistics.keyword_product_stats_live]
+    for job in jobs_live:
+        result = job(spark, scratch_dir)
+        assert result.count() == 0 and len(result.columns) > 2, job.__name__
 
 
 def test_live_payments_equal_batch(spark):
