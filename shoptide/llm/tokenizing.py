@@ -60,7 +60,6 @@ class PieceEncoder:
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         vocabulary_ids = self.tokenizer.get_vocab()
         self.lengths = np.zeros(max(vocabulary_ids.values()) + 1, np.int64)

@@ -21,7 +21,6 @@ from shoptide.llm.tokenizing import PieceEncoder, vocabulary_text
 @pytest.fixture(scope="module")
 def whole():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -46,6 +45,15 @@ def test_white_space_at_the_end_stays_apart_from_new_pieces(whole, end):
         assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [whole(t) for t in texts]
 
 
+def test_special_tokens_in_a_text(whole):
+    special = "<|endoftext|>"
+    texts = [special, f"a {special} b", f"a  {special}  b", f"x{special}\n\ny", f"{special}{special} z\n", f"\n {special}", "a b"]
+    assert len(whole(special)) == 1
+    (block,) = text_blocks(pa.array(texts))
+    ids, starts = PieceEncoder(vocabulary_text()).encode(block)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [whole(t) for t in texts]
+
+
 def plain_cost(counts):
     heap, cost = sorted(counts), 0
     while len(heap) > 1:
