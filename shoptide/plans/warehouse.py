@@ -115,6 +115,9 @@ def build_layers(spark: SparkSession, base_dir: str, out_dir: str) -> Layers:
     )
     paid = L.layer("dwm/payment_wide", lambda: orders.payment_wide(payment_info, wide, clock=clock))
 
+    L.layer("dwm/order_wide_messages", lambda: sinks.json_messages(wide))
+    L.layer("dwm/payment_wide_messages", lambda: sinks.json_messages(paid))
+
     # Statistics, partitioned by the day of the window start.
     measures = traffic.visitor_measures(pages, visits, jumps)
     vstats = L.layer("dws/visitor_stats", lambda: _with_dt(traffic.visitor_stats(measures, clock=clock)), "dt")

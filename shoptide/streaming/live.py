@@ -397,24 +397,37 @@ def order_lines_stream(changes: DataFrame) -> DataFrame:
     ).select(*orders.ORDER_LINE_COLUMNS, "_oet")
 
 
+def write_wide(rows: DataFrame, out: str, batch_id: int, messages: str | None) -> None:
+    """Write one batch of wide rows, and the same rows as JSON messages of a topic if one is named.
+
+    Both lie under ``batch_id=<id>``, so a replayed batch replaces its own.
+    """
+    rows = rows.persist()
+    try:
+        rows.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={int(batch_id)}")
+        if messages:
+            sinks.json_messages(rows).write.mode("overwrite").parquet(f"{messages.rstrip('/')}/batch_id={int(batch_id)}")
+    finally:
+        rows.unpersist()
+
+
 def order_wide_query(
     spark: SparkSession, change_topic: str, dimensions, out: str, checkpoint: str,
-    delay: str = "3 seconds", clock: Clock = DEFAULT_CLOCK, available_now: bool = True,
+    delay: str = "3 seconds", clock: Clock = DEFAULT_CLOCK, available_now: bool = True, messages: str | None = None,
 ) -> StreamingQuery:
     """Same-day header-to-line join on the change stream, enriched per micro-batch.
 
     Every micro-batch calls ``dimensions()`` for the current province, user and
     product tables, so a dimension update reaches the orders that follow it
-    while rows already written stay as they were.  Output goes to
-    ``batch_id=<id>`` folders, so a replayed batch replaces its own rows.
+    while rows already written stay as they were.  ``messages`` names a topic
+    folder that gets the wide lines as JSON messages too.
     """
     changes = _change_events(spark, change_topic, delay, clock)
     joined = order_lines_stream(changes).drop("_oet")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         provinces, users, products = dimensions()
-        wide = orders.order_wide(orders.enrich_lines(batch, provinces, users, products))
-        wide.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={int(batch_id)}")
+        write_wide(orders.order_wide(orders.enrich_lines(batch, provinces, users, products)), out, batch_id, messages)
 
     w = joined.writeStream.option("checkpointLocation", checkpoint).foreachBatch(enrich)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -561,14 +574,14 @@ def user_jump_live(spark: SparkSession, base_dir: str) -> DataFrame:
 def payment_wide_query(
     spark: SparkSession, change_topic: str, dimensions, out: str, checkpoint: str,
     delay: str = "3 seconds", within_s: int = PAYMENT_WINDOW_S, clock: Clock = DEFAULT_CLOCK,
-    available_now: bool = True,
+    available_now: bool = True, messages: str | None = None,
 ) -> StreamingQuery:
     """Payment callbacks joined on the stream to same-day order lines placed in the prior ``within_s``.
 
     One watermark covers the change stream (event time: a row's create_time,
     a payment's callback_time).  The header-to-line join keeps one day of
     state and the payment join ``within_s`` seconds; each micro-batch is then
-    enriched with the current dimensions and written under ``batch_id=<id>``.
+    enriched with the current dimensions and written, as in ``order_wide_query``.
     """
     changes = _change_events(spark, change_topic, delay, clock)
     lines = order_lines_stream(changes)
@@ -595,7 +608,7 @@ def payment_wide_query(
                 "_pay_user_id": "user_id", "_pay_total_amount": "total_amount", "create_time": "order_create_time",
             }
         )
-        rows.select(*orders.PAYMENT_WIDE_COLUMNS).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={int(batch_id)}")
+        write_wide(rows.select(*orders.PAYMENT_WIDE_COLUMNS), out, batch_id, messages)
 
     w = paid.writeStream.option("checkpointLocation", checkpoint).foreachBatch(enrich)
     return (w.trigger(availableNow=True) if available_now else w).start()

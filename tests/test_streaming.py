@@ -1,5 +1,6 @@
 """Streaming jobs: resume without loss or repeats, live rules, stream equals batch."""
 
+import json
 import os
 import time
 
@@ -91,8 +92,10 @@ def test_renamed_product_shows_on_later_orders_only(spark, scratch_dir):
         topic(spark, [(10 * i + k, m) for k, m in enumerate(messages)]).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
         live._finish(live.route_query(spark, os.path.join(src, "*"), rp, facts, dims_out, f"{ck}/route"))
         store = live.dimension_store(spark, dims_out)
-        live._finish(live.order_wide_query(spark, os.path.join(src, "*"), lambda: live.current_dimensions(store), out, f"{ck}/wide"))
+        live._finish(live.order_wide_query(spark, os.path.join(src, "*"), lambda: live.current_dimensions(store), out, f"{ck}/wide", messages=f"{out}_topic"))
     assert sorted((r["order_id"], r["sku_name"]) for r in spark.read.parquet(out).collect()) == [(1, "old name"), (2, "new name")]
+    sent = [json.loads(r["value"]) for r in spark.read.parquet(f"{out}_topic").collect()]
+    assert sorted((m["order_id"], m["sku_name"], m["total_amount"]) for m in sent) == [(1, "old name", 5.0), (2, "new name", 5.0)]
 
 
 def test_redelivered_changes_are_routed_once(spark, scratch_dir):
