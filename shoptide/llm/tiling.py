@@ -5,8 +5,10 @@ From them the longest matches are marked first, and no word is marked twice;
 matches may lie in any order, so reordered passages count in full. A document
 is contaminated when its tiles cover a large enough share of an item.
 
-Words are runs of letters and digits in lower case: punctuation and line breaks
-do not hide a passage. Items under five words have no seeds and match nothing.
+Words are runs of letters and digits in lower case, and single characters in
+scripts that put no spaces between words: punctuation of any script and line
+breaks do not hide a passage. Items under five words have no seeds and match
+nothing.
 """
 
 from __future__ import annotations
@@ -21,15 +23,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.llm.tables import read_table, word_count
+from shoptide.llm.tables import read_table
 from shoptide.llm.textblocks import byte_table, column, text_blocks
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
-#: Benchmark words that are matched in one pass over the documents; more items take more passes.
-WORDS_PER_PASS = 2_000_000
+#: Benchmark characters that are matched in one pass over the documents; more items take more passes.
+CHARS_PER_PASS = 8_000_000
+#: Pairs of equal seeds that are held at once.
+PAIRS_AT_ONCE = 4_000_000
 
 NOT_WORD = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
+#: What separates words beyond ASCII, and the scripts whose characters count as words.
+OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """Texts in lower case whose words are separated by ASCII characters."""
+    lower = pc.utf8_lower(texts.cast(pa.large_string()))
+    return pc.replace_substring_regex(pc.replace_substring_regex(lower, OTHER_MARKS, " "), UNSPACED, r" \1 ")
 
 
 @dataclass
@@ -46,7 +59,7 @@ class Items:
     @classmethod
     def of(cls, ids: list[int | None], texts: list[str | None]) -> Items:
         words, first, seeds, items, places, done = [np.empty(0, np.uint64)], [0], [], [], [], 0
-        for block in text_blocks(pc.utf8_lower(pa.array(texts, pa.string()))):
+        for block in text_blocks(spaced(pa.array(texts, pa.string()))):
             found = block.words(NOT_WORD)
             at, hashes = found.runs(MIN_MATCH)
             words.append(found.hashes)
@@ -60,21 +73,34 @@ class Items:
         return cls(ids, np.concatenate(words), np.array(first), *(x[order] for x in joined))
 
 
-def tiles(text_places: np.ndarray, item_places: np.ndarray) -> list[tuple[int, int, int]]:
-    """Greedy tiles of one text and item from their seeds: place in text, place in item, words.
+def join_runs(text: np.ndarray, item: np.ndarray, x: np.ndarray, y: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of seeds that go on where another ends, in both the text and the item, as one.
+
+    ``x`` and ``y`` are a run's first places in text and item; the result is in order of text and item.
+    """
+    order = np.lexsort((x, x - y, item, text))
+    text, item, x, y, size = (v[order] for v in (text, item, x, y, size))
+    goes_on = (np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(x - y) == 0) & (x[:-1] + size[:-1] == x[1:])
+    begins = np.flatnonzero(np.append(True, ~goes_on)[: len(x)])
+    return text[begins], item[begins], x[begins], y[begins], np.add.reduceat(size, begins) if len(x) else size
+
+
+def tiles(text_places: np.ndarray, item_places: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int, int]]:
+    """Greedy tiles of one text and item from their runs of seeds: place in text, place in item, words.
 
-    Seeds that follow each other in both form one match. The longest match is
-    marked first; what marks leave of a shorter one is tried again as long as it
-    has ``MIN_MATCH`` words.
+    The longest match is marked first; what marks leave of a shorter one is
+    tried again as long as it has ``MIN_MATCH`` words. It ends when too few of
+    the item's matched words are left.
     """
-    order = np.lexsort((text_places, text_places - item_places))
-    a, b = text_places[order], item_places[order]
-    breaks = np.flatnonzero((np.diff(a) != 1) | (np.diff(b) != 1)) + 1
-    begins, stops = np.append(0, breaks), np.append(breaks, len(a))
-    heap = [(-(e - s + MIN_MATCH - 1), int(a[s]), int(b[s])) for s, e in zip(begins.tolist(), stops.tolist())]
+    words = sizes + MIN_MATCH - 1
+    edges = np.zeros(int((item_places + words).max()) + 1, np.int64)
+    np.add.at(edges, item_places, 1)
+    np.add.at(edges, item_places + words, -1)
+    coverable = np.count_nonzero(np.cumsum(edges))
+    heap = list(zip((-words).tolist(), text_places.tolist(), item_places.tolist()))
     heapq.heapify(heap)
     in_text, in_item, out = set(), set(), []
-    while heap:
+    while heap and coverable - len(in_item) >= MIN_MATCH:
         size, x, y = heapq.heappop(heap)
         free = [x + k not in in_text and y + k not in in_item for k in range(-size)]
         if all(free):
@@ -95,7 +121,7 @@ def tiles(text_places: np.ndarray, item_places: np.ndarray) -> list[tuple[int, i
 
 def matches(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
     """Text index, item index and tiles of every pair with a shared seed."""
-    for block in text_blocks(pc.utf8_lower(texts)):
+    for block in text_blocks(spaced(texts)):
         found = block.words(NOT_WORD)
         at, hashes = found.runs(MIN_MATCH)
         left = np.searchsorted(items.seeds, hashes, "left")
@@ -103,23 +129,26 @@ def matches(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, list[tupl
         hit = np.flatnonzero(count)
         if not len(hit):
             continue
-        count = count[hit]
-        seed = np.repeat(left[hit] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        place = np.repeat(at[hit], count)
-        text, item = found.text[place], items.seed_item[seed]
-        order = np.lexsort((item, text))
-        pairs = np.column_stack((text[order], item[order]))
-        cuts = np.flatnonzero((np.diff(pairs, axis=0) != 0).any(axis=1)) + 1
-        for part in np.split(order, cuts):
-            i = int(text[part[0]])
-            yield block.first_row + i, int(item[part[0]]), tiles(place[part] - found.first[i], items.seed_place[seed[part]])
+        # Repeated words pair with each other in every combination, so pairs become runs a part at a time.
+        part = np.cumsum(count[hit]) // PAIRS_AT_ONCE
+        runs = []
+        for few in np.split(hit, np.flatnonzero(np.diff(part)) + 1):
+            n = count[few]
+            seed = np.repeat(left[few] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            place = np.repeat(at[few], n)
+            runs.append(join_runs(found.text[place], items.seed_item[seed], place, items.seed_place[seed], np.ones_like(place)))
+        text, item, x, y, size = join_runs(*(np.concatenate(v) for v in zip(*runs)))
+        cuts = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(text)]):
+            i = int(text[start])
+            yield block.first_row + i, int(item[start]), tiles(x[start:stop] - found.first[i], y[start:stop], size[start:stop])
 
 
 def item_passes(benchmark: DataFrame) -> Iterator[Items]:
-    """Benchmark items in parts of about ``WORDS_PER_PASS`` words, each small enough to broadcast."""
+    """Benchmark items in parts of about ``CHARS_PER_PASS`` characters, each small enough to broadcast."""
     rows = benchmark.where("text is not null").select("item_id", "text").distinct()
-    total = rows.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
-    parts = -(-total // WORDS_PER_PASS)
+    total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = -(-total // CHARS_PER_PASS)
     for part in range(parts):
         picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         yield Items.of([r.item_id for r in picked], [r.text for r in picked])

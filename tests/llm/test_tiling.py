@@ -1,8 +1,10 @@
 """Greedy string tiling against a plain search, and planted passages."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from samples import prose
@@ -33,7 +35,12 @@ def plain_tiles(a, b):
 def test_tiles_match_plain_search(a, b):
     k = tiling.MIN_MATCH
     seeds = [(i, j) for i in range(len(a) - k + 1) for j in range(len(b) - k + 1) if a[i : i + k] == b[j : j + k]]
-    got = tiling.tiles(*np.array(seeds).T) if seeds else []
+    got = []
+    if seeds:
+        x, y = np.array(seeds).T
+        half = x < len(a) // 2  # runs that are found in two parts join again
+        parts = [tiling.join_runs(*np.zeros((2, m.sum()), int), x[m], y[m], np.ones(m.sum(), int)) for m in (half, ~half)]
+        got = tiling.tiles(*tiling.join_runs(*(np.concatenate(v) for v in zip(*parts)))[2:])
     assert [t[2] for t in got] == plain_tiles(a, b)
     assert all(a[x : x + n] == b[y : y + n] for x, y, n in got)
 
@@ -55,3 +62,25 @@ def test_planted_passages(spark):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 3
     assert tiling.contaminated(docs, benchmark.limit(0)).count() == 0
     assert tiling.without_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_any_punctuation_and_script():
+    """Made-up passages in curly quotes, with dashes and in a script without spaces."""
+    draw = random.Random(3)
+    words = prose(draw, words=20).split()
+    chinese = "春天的河水慢慢流过安静的村庄"
+    items = tiling.Items.of([1, 2], [" ".join(words), chinese])
+    texts = ["“" + "”—“".join(words) + "”", f"昨天他说：“{chinese[:7]}，{chinese[7:]}。”", "河水春天村庄安静", None, ""]
+    got = [(text, item, sum(t[2] for t in cover)) for text, item, cover in tiling.matches(pa.array(texts), items)]
+    assert got == [(0, 0, 20), (1, 1, len(chinese))]
+
+
+def test_long_repeated_words_stay_small():
+    """Half a million equal words against an item of equal words: 28 million pairs of seeds, one tile."""
+    items = tiling.Items.of([1], ["ka " * 60])
+    tracemalloc.start()
+    got = list(tiling.matches(pa.array(["ka " * 500_000]), items))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(text, item, [t[2] for t in cover]) for text, item, cover in got] == [(0, 0, [60])]
+    assert peak < 1_000_000_000
