@@ -94,8 +94,18 @@ def keyword_search_stats(
     return labelled.select("keyword", "ct", F.lit("SEARCH").alias("source"), "stt", "edt", "ts")
 
 
-def keyword_product_stats(product_stats: DataFrame) -> DataFrame:
-    """Tokens of each statistics row's SPU name crossed with its positive CLICK, CART, ORDER counts."""
+def name_keywords(products: DataFrame) -> DataFrame:
+    """The keywords of every product name: one row per distinct ``spu_name`` with its ``keywords``."""
+    names = products.select("spu_name").filter(F.col("spu_name").isNotNull()).distinct()
+    return names.select("spu_name", tokens(F.col("spu_name")).alias("keywords"))
+
+
+def keyword_product_stats(product_stats: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Tokens of each statistics row's SPU name crossed with its positive CLICK, CART, ORDER counts.
+
+    ``names`` is the ``name_keywords`` table of the products that the
+    statistics name; with it each name is split once, not once per row.
+    """
     acts = F.filter(
         F.array(
             F.struct(F.lit("CLICK").alias("source"), F.col("click_ct").alias("ct")),
@@ -105,7 +115,8 @@ def keyword_product_stats(product_stats: DataFrame) -> DataFrame:
         lambda a: a["ct"] > 0,
     )
     rows = product_stats.filter(F.col("spu_name").isNotNull()).select("stt", "edt", "ts", "spu_name", acts.alias("_acts"))
-    with_words = rows.select("stt", "edt", "ts", "_acts", F.explode(tokens(F.col("spu_name"))).alias("keyword"))
+    rows = rows.withColumn("keywords", tokens(F.col("spu_name"))) if names is None else rows.join(names, "spu_name")
+    with_words = rows.select("stt", "edt", "ts", "_acts", F.explode("keywords").alias("keyword"))
     return with_words.select("keyword", F.inline("_acts"), "stt", "edt", "ts").select(
         "keyword", F.col("ct").cast("bigint").alias("ct"), "source", "stt", "edt", "ts"
     )

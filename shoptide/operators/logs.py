@@ -66,6 +66,12 @@ def claim_minutes(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     return claims.select("mid", _minute().alias("minute"), business_day(F.col("ts"), clock).alias("day")).distinct()
 
 
+def first_new_days(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Each device's first business day with a claim of ``is_new = '1'``; works on streams too."""
+    claims = events.filter(F.col("mid").isNotNull() & (F.col("is_new_claim") == "1"))
+    return claims.groupBy("mid").agg(F.min(business_day(F.col("ts"), clock)).alias("first_new_day"))
+
+
 def first_day_minutes(events: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The claim minutes (``mid, minute``) on each device's first claimed day, where its claims are right."""
     first = F.min("day").over(Window.partitionBy("mid"))

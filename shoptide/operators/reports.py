@@ -95,10 +95,13 @@ def hourly_series(visitor_stats: DataFrame) -> DataFrame:
 def gmv(product_stats: DataFrame) -> DataFrame:
     """Daily sum of order amounts over every day from the first to the last with statistics."""
     daily = with_day(product_stats).groupBy("day").agg(F.sum("order_amount").alias("gmv"))
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    return days.join(daily, on="day", how="left").select(
-        "day", F.coalesce(F.col("gmv"), F.lit(0)).cast("decimal(20,2)").alias("gmv")
+    # Each day also stands for the empty days up to the next one, so the totals are read once.
+    following = F.lead("day").over(Window.orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("day"))
+    days = daily.filter(F.col("day").isNotNull()).withColumn("_until", until)
+    return days.select(F.explode(F.sequence("day", "_until")).alias("_d"), "day", "gmv").select(
+        F.col("_d").alias("day"),
+        F.when(F.col("_d") == F.col("day"), F.coalesce("gmv", F.lit(0))).otherwise(0).cast("decimal(20,2)").alias("gmv"),
     )
 
 

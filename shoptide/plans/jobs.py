@@ -381,14 +381,15 @@ def keyword_search_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyword_product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product-name keywords weighted by clicks, cart adds and orders per window."""
-    return keywords.keyword_product_stats(Inputs(spark, base_dir).product_stats())
+    inp = Inputs(spark, base_dir)
+    return keywords.keyword_product_stats(inp.product_stats(), keywords.name_keywords(inp.products))
 
 
 def top_keywords_day(spark: SparkSession, base_dir: str, limit: int = 20) -> DataFrame:
     """Daily top keywords by count, with the weighted popularity score."""
     inp = Inputs(spark, base_dir)
     search = keywords.keyword_search_stats(keywords.search_phrases(inp.log_events))
-    product = keywords.keyword_product_stats(inp.product_stats())
+    product = keywords.keyword_product_stats(inp.product_stats(), keywords.name_keywords(inp.products))
     return keywords.top_keywords(search.unionByName(product), limit)
 
 

@@ -130,9 +130,10 @@ def build_layers(spark: SparkSession, base_dir: str, out_dir: str) -> Layers:
         "dt",
     )
     search = keywords.keyword_search_stats(keywords.search_phrases(inp.log_events), clock=clock)
+    names = keywords.name_keywords(inp.products)
     kstats = L.layer(
         "dws/keyword_stats",
-        lambda: _with_dt(search.unionByName(keywords.keyword_product_stats(prod.drop("dt")))),
+        lambda: _with_dt(search.unionByName(keywords.keyword_product_stats(prod.drop("dt"), names))),
         "dt",
     )
 

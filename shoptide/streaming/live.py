@@ -272,8 +272,8 @@ def product_stats_query(
 
     Clicks and impressions come from the log stream; favourites, cart adds,
     reviews, refunds and ordered lines from the change stream.  Items behind
-    their input's watermark are dropped.  Distinct order counts use
-    ``size(collect_set(order_id))`` per window, which streams support.
+    their input's watermark are dropped.  Distinct orders are
+    counted by two chained aggregates, as in the batch job.
     Paid amounts come from joining callbacks to order lines on the stream.
     Unlike the batch job, ordered lines are counted without their header
     join (a line carries the order time).
@@ -342,12 +342,15 @@ def product_stats_query(
         items = items.unionByName(part)
     items = items.filter(F.col("sku_id").isNotNull())
     size = f"{window_ms // 1000} seconds"
-    agg = items.groupBy(F.window("et", size).alias("w"), "sku_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in cols],
-        *[F.sum(c).cast("decimal(16,2)").alias(c) for c in amounts],
-        F.size(F.collect_set(F.when(F.col("_src") == "order", F.col("_oid")))).cast("bigint").alias("order_ct"),
-        F.size(F.collect_set(F.when(F.col("_src") == "refund", F.col("_oid")))).cast("bigint").alias("refund_order_ct"),
-        F.size(F.collect_set(F.when(F.col("_src") == "payment", F.col("_oid")))).cast("bigint").alias("paid_order_ct"),
+    sums = [F.sum(c).cast("bigint").alias(c) for c in cols] + [F.sum(c).cast("decimal(16,2)").alias(c) for c in amounts]
+    # One row of state per window, SKU, source and order; these rows are then summed and counted per window and SKU.
+    per_order = items.groupBy(F.window("et", size).alias("w"), "sku_id", "_src", "_oid").agg(*sums)
+    agg = per_order.groupBy("w", "sku_id").agg(
+        *sums,
+        *[
+            F.count(F.when(F.col("_src") == src, F.col("_oid"))).alias(name)
+            for src, name in (("order", "order_ct"), ("refund", "refund_order_ct"), ("payment", "paid_order_ct"))
+        ],
     )
     measures = agg.select(
         F.unix_millis(F.col("w.start")).alias("_stt"), F.unix_millis(F.col("w.end")).alias("_edt"), "sku_id", *cols, *amounts,
@@ -459,39 +462,33 @@ def replay_with_dimensions(spark: SparkSession, base_dir: str, job: str, start:
 # Log split with flag repair ------------------------------------------------------
 
 
-def split_batch(batch: DataFrame, batch_id: int, out: str, spark: SparkSession, clock: Clock = DEFAULT_CLOCK) -> None:
-    """Split one micro-batch of log messages and repair new-visitor flags against stored state.
+def split_batch(batch: DataFrame, batch_id: int, out: str, clock: Clock = DEFAULT_CLOCK) -> None:
+    """Split one micro-batch of log messages and repair their new-visitor flags.
 
-    The state is one row per device with its first claimed day, kept as
-    versioned tables ``state/version=<batch id>``; each batch merges its own
-    claims (smallest day wins) and writes a new version.  Outputs go to
-    ``<kind>/batch_id=<id>``, so replaying a batch after a failure replaces
-    its own files and nothing is written twice.
+    Rows with a ``mid`` are not messages: they name the first claimed day of
+    every device that claims to be new in this batch. Outputs go to
+    ``<kind>/batch_id=<id>``, so replaying a batch after a failure replaces its
+    own files and nothing is written twice.
     """
-    base = out.rstrip("/")
-    msgs = logs.log_messages(batch)
-    classified = logs.classify_logs(msgs).persist()
+    base, tag = out.rstrip("/"), f"batch_id={int(batch_id)}"
+    batch.persist()  # each further read of the batch would run the stream's stateful steps again
+    classified = logs.classify_logs(logs.log_messages(batch.filter(F.col("mid").isNull()))).persist()
     try:
         events = logs.valid_events(classified)
-        minutes = logs.claim_minutes(events, clock)
-        claims = minutes.select("mid", F.col("day").alias("first_new_day"))
-        prev = sinks.read_latest_snapshot(spark, f"{base}/state")
-        if prev is not None:
-            claims = claims.unionByName(prev.select("mid", "first_new_day"))
-        state = claims.groupBy("mid").agg(F.min("first_new_day").alias("first_new_day"))
-        sinks.write_dim_snapshot(state, f"{base}/state", batch_id)
-        current = sinks.read_latest_snapshot(spark, f"{base}/state")
-        right = minutes.join(current, on="mid", how="inner").filter("day = first_new_day").select("mid", "minute")
+        firsts = batch.filter(F.col("mid").isNotNull()).select("mid", "first_new_day")
+        right = logs.claim_minutes(events, clock).join(firsts, on="mid").filter("day = first_new_day").select("mid", "minute")
         repaired = logs.repair_new_flag(events, right)
-        tag = f"batch_id={int(batch_id)}"
-        logs.start_log(repaired).write.mode("overwrite").parquet(f"{base}/start_log/{tag}")
-        logs.page_columns(repaired).write.mode("overwrite").parquet(f"{base}/page_log/{tag}")
-        logs.display_log(events).write.mode("overwrite").parquet(f"{base}/display_log/{tag}")
-        classified.filter(F.col("reason").isNotNull()).select("msg_id", "msg_time", "payload", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{base}/log_rejects/{tag}")
+        rejects = classified.filter(F.col("reason").isNotNull()).select("msg_id", "msg_time", "payload", "reason")
+        for name, rows in (
+            ("start_log", logs.start_log(repaired)),
+            ("page_log", logs.page_columns(repaired)),
+            ("display_log", logs.display_log(events)),
+            ("log_rejects", rejects),
+        ):
+            rows.write.mode("overwrite").parquet(f"{base}/{name}/{tag}")
     finally:
         classified.unpersist()
+        batch.unpersist()
 
 
 def log_split_query(
@@ -501,16 +498,30 @@ def log_split_query(
     """Route the running log into start, page, display and reject tables.
 
     Identical payloads arriving within ``dedupe_delay`` of each other are
-    kept once.  Flag repair state is per device and never expires, as a
-    device's first claimed day stays its first.
+    kept once. The first claimed day of each device is a running aggregate in
+    the query's state store: a batch touches only the devices that claim to be
+    new in it, and a busy device is one row before it is shuffled. These days
+    never expire, as a device's first claimed day stays its first.
     """
-    raw = read_topic(spark, topic).withWatermark("msg_time", dedupe_delay).dropDuplicatesWithinWatermark(["payload"])
-    w = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: split_batch(df, bid, out, spark, clock)
+    raw = read_topic(spark, topic).withWatermark("msg_time", dedupe_delay)
+    events = logs.valid_events(logs.classify_logs(raw.withColumn("v", J.parse(F.col("payload")))))
+    rows = raw.dropDuplicatesWithinWatermark(["payload"]).unionByName(logs.first_new_days(events, clock), allowMissingColumns=True)
+    w = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, bid: split_batch(df, bid, out, clock)
     )
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def log_split_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the behaviour log through the running split; returns the page events with their flags as repaired on arrival."""
+    inputs = Inputs(spark, base_dir)
+    run = run_folder(spark, "log_split_live")
+    topic = land_topic(inputs.wh.app_log(), f"{run}/app_log")
+    declare_result(spark, f"{run}/page_log", inputs.pages.schema)
+    _finish(log_split_query(spark, topic, run, f"{run}/checkpoints/split"))
+    return read_result(spark, f"{run}/page_log").select(*inputs.pages.columns)
+
+
 # Bounces ----------------------------------------------------------------------------
 
 
@@ -548,15 +559,31 @@ def bounces_stream(pages: DataFrame, followers: DataFrame, timeout_ms: int) -> D
     )
 
 
+def last_of_sessions(pages: DataFrame, timeout_ms: int) -> DataFrame:
+    """The last page of each device's runs of pages that follow each other in under ``timeout_ms``.
+
+    Session windows hold one row of state per device and open run, and give it
+    out once the watermark has passed the run's timeout. A session takes in
+    what starts at its very end, so its gap is a millisecond under the timeout.
+    """
+    first = ["ts", "msg_id"]
+    page = F.struct(*first, *[c for c in pages.columns if c not in (*first, "et", "mid")])
+    runs = pages.groupBy("mid", F.session_window("et", f"{int(timeout_ms) - 1} milliseconds")).agg(F.max(page).alias("page"))
+    return runs.select("mid", "page.*")
+
+
 def user_jump_query(
     spark: SparkSession, topic: str, out: str, checkpoint: str, timeout_ms: int = 10_000,
     delay: str = TRAFFIC_WATERMARK, available_now: bool = True,
 ) -> StreamingQuery:
-    """Write bounces as they become final (the watermark has passed entry time plus timeout)."""
+    """Write bounces as they become final (the watermark has passed entry time plus timeout).
+
+    A page without a follower in under the timeout ends a session of its
+    device, so bounces are the visit entries among the last pages of sessions.
+    """
     pages = _stream_pages(read_topic(spark, topic), delay)
-    followers = _stream_pages(read_topic(spark, topic), delay)
-    rows = bounces_stream(pages, followers, timeout_ms).drop("et")
-    w = _file_sink(rows, out, checkpoint)
+    rows = last_of_sessions(pages, timeout_ms).filter(traffic.is_entry())
+    w = _file_sink(rows.select("msg_id", "mid", "page_id", "ts", "ar", "ch", "vc", "is_new"), out, checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 

@@ -4,11 +4,11 @@ import json
 import os
 import time
 
-from builders import BASE_MS, change, page, rules, topic
+from builders import BASE_MS, DAY, change, page, rules, topic
 from pyspark.sql import functions as F
 from sample_data import data_dir
 
-from shoptide.operators import dims
+from shoptide.operators import dims, logs
 from shoptide.plans import jobs
 from shoptide.plans.inputs import Inputs
 from shoptide.sources import sinks
@@ -175,8 +175,6 @@ def test_live_bounces_equal_batch(spark):
 
 
 def test_streamed_split_repairs_flags_across_batches(spark, scratch_dir):
-    from builders import DAY
-
     src, out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "out", "ck"))
     topic(spark, [(1, page("m", BASE_MS + DAY, is_new="1")), (2, "{")]).write.parquet(os.path.join(src, "b1"))
     live._finish(live.log_split_query(spark, os.path.join(src, "*"), out, ck))
@@ -187,6 +185,33 @@ def test_streamed_split_repairs_flags_across_batches(spark, scratch_dir):
     assert [r["msg_id"] for r in spark.read.parquet(os.path.join(out, "log_rejects")).collect()] == [2]
 
 
+def test_running_split_equals_batch_on_ordered_input(spark, scratch_dir):
+    """Each device's days arrive in order, over several batches and a restart."""
+    src, out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "out", "ck"))
+    events = [(10 * d + i, page(f"m{i % 4}", BASE_MS + d * DAY + i, is_new="1" if d >= i % 4 or i > 6 else "0")) for d in range(4) for i in range(9)]
+    for d in range(4):
+        topic(spark, events[9 * d : 9 * d + 9]).coalesce(1).write.parquet(os.path.join(src, f"b{d}"))
+        if d != 1:
+            live._finish(live.log_split_query(spark, os.path.join(src, "*"), out, ck))
+    got = {r["msg_id"]: r["is_new"] for r in spark.read.parquet(os.path.join(out, "page_log")).collect()}
+    want = {r["msg_id"]: r["is_new"] for r in logs.repaired_events(logs.log_messages(topic(spark, events))).collect()}
+    assert got == want and set(want.values()) == {"0", "1"}
+    assert not os.path.exists(os.path.join(out, "state"))
+
+
+def test_running_bounces_end_at_the_timeout(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, n) for n in ("topic", "out", "ck"))
+    events = [
+        (1, page("a", BASE_MS)), (2, page("a", BASE_MS + 9_999, last="home")),  # followed just in time
+        (3, page("b", BASE_MS)), (4, page("b", BASE_MS + 10_000)),  # a follower at the timeout is too late
+        (5, page("c", BASE_MS)), (6, page("c", BASE_MS, page_id="x")),  # same time: the later message follows
+        (7, page(None, BASE_MS)), (8, page("z", BASE_MS + DAY)),
+    ]
+    topic(spark, events).coalesce(1).write.parquet(os.path.join(src, "b1"))
+    live._finish(live.user_jump_query(spark, os.path.join(src, "*"), out, ck))
+    assert sorted(r["msg_id"] for r in spark.read.parquet(out).collect()) == [3, 4, 6]
+
+
 def test_live_orders_and_products_track_batch(spark):
     base = data_dir("sf0.001")
     placed = jobs.order_wide(spark, base).count()
