@@ -9,6 +9,7 @@ lost executor costs at most one step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.llm import forest, mixing, neighbours, tiling, tokenfiles
 from shoptide.llm.staging import staged
@@ -18,7 +19,8 @@ from shoptide.llm.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = neighbours.quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return neighbours.with_score(docs, model, "quality_score").where("quality_score >= 0.5").select(*docs.columns)
+    score = "quality_score".ljust(max(map(len, docs.columns)) + 1, "_")  # longer than any column's name, so it replaces none
+    return neighbours.with_score(docs, model, score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
