@@ -55,3 +55,20 @@ def test_state_stores_do_not_outnumber_cores(many_partitions, tmp_path):
     stores = {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
     assert stores and max(stores) <= spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filters_do_not_read_fields_again(spark):
+    events = logs.valid_events(logs.classify_logs(raw(spark)))
+    assert plan_of(events.select("ts", "mid")).count("$.common.mid") == 1
+    assert plan_of(events.select("ts", "mid")).count("MapType(StringType,VariantType") <= 2
+
+
+def test_typed_changes_do_not_make_texts_of_their_rows(spark):
+    messages = cdc.change_messages(raw(spark))
+    facts = cdc.all_insert_facts(cdc.classify_changes(messages, texts=False))
+    assert "from_json" not in plan_of(facts) and "JsonToStructs" not in plan_of(facts)
+    assert "data" in cdc.classify_changes(messages).columns
