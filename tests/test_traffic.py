@@ -6,6 +6,7 @@ from builders import BASE_MS, DAY, page, topic
 from pyspark.sql import functions as F
 
 from shoptide.operators import logs, traffic
+from shoptide.plans.inputs import Inputs
 
 
 def _pages(spark, payloads):
@@ -78,3 +79,12 @@ def test_bounce_sweep_never_grows_with_timeout(spark):
     bounces = [r["bounces"] for r in rows]
     assert bounces == sorted(bounces, reverse=True)
     assert bounces[0] == 19 and bounces[-1] == 1
+
+
+def test_statistics_parse_the_log_once(spark, tmp_path):
+    # A made-up page event.
+    page = '{"common": {"mid": "m1", "is_new": "1"}, "page": {"page_id": "home", "during_time": 5}, "ts": 1622500000000}'
+    spark.createDataFrame([(1, None, page)], "msg_id long, msg_time timestamp, payload string").write.parquet(f"{tmp_path}/app_log.parquet")
+    stats = Inputs(spark, str(tmp_path)).visitor_stats()
+    assert "parseJson" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["uv_ct"], r["pv_ct"], r["sv_ct"], r["uj_ct"], r["dur_sum"], r["is_new"]) for r in stats.collect()] == [(1, 1, 1, 1, 5, "1")]
