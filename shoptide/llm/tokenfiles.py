@@ -23,11 +23,12 @@ from shoptide.llm import huffman
 from shoptide.llm.staging import Stage, new_folder, open_store, staged
 from shoptide.llm.tables import read_table
 from shoptide.llm.textblocks import column, text_blocks
-from shoptide.llm.tokenizing import PieceEncoder, vocabulary_text
+from shoptide.llm.tokenizing import PieceEncoder, forget_pieces, vocabulary_text
 
 END_ID = 2
 IDS_PER_FILE = 16_000_000
-IDS_PER_SEGMENT = 1_000_000
+#: Ids that a task packs, or counts, at once; numpy takes some 50 bytes for each.
+IDS_PER_SEGMENT = 250_000
 
 
 def encode(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
@@ -53,10 +54,12 @@ def id_counts(encoded: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(column(batch, "ids").to_pylist()), kind))
-            if len(found) > len(total):
-                found, total = total, found
-            total[: len(found)] += found
+            flat = np.frombuffer(b"".join(column(batch, "ids").to_pylist()), kind)
+            for start in range(0, len(flat), IDS_PER_SEGMENT):
+                found = np.bincount(flat[start : start + IDS_PER_SEGMENT])
+                if len(found) > len(total):
+                    found, total = total, found
+                total[: len(found)] += found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
@@ -70,6 +73,7 @@ def write_files(encoded: DataFrame, kind: str, folder: str, ids_per_file: int =
     book = huffman.Codebook.from_counts(ids, counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         part = TaskContext.get().partitionId()
         name = f"ids-{part:06d}-{uuid.uuid4().hex}.tok"
         store, path = open_store(folder)

@@ -18,7 +18,7 @@ from shoptide.llm.textblocks import IS_SPACE, SPACES, TextBlock, hash_spans
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Pieces that a worker remembers before it starts afresh (about 150 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 _encoders: dict[int, PieceEncoder] = {}
 
@@ -29,6 +29,12 @@ def vocabulary_text(path: str | None = None) -> str:
         return file.read()
 
 
+def forget_pieces() -> None:
+    """Free what this worker remembers of encoded pieces, for steps that no longer encode."""
+    for encoder in _encoders.values():
+        encoder.known = {}
+
+
 def piece_starts(block: TextBlock) -> np.ndarray:
     """Where pieces start: at texts, and at white space after a word.
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from shoptide.llm import huffman, tokenfiles
 from shoptide.llm.textblocks import text_blocks
-from shoptide.llm.tokenizing import PieceEncoder, vocabulary_text
+from shoptide.llm.tokenizing import PieceEncoder, forget_pieces, vocabulary_text
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +104,12 @@ def test_documents_come_back_in_order(spark, whole):
         start += len(ids)
     assert [tuple(r) for r in got] == want
     assert tokenfiles.token_files(docs.limit(0)).count() == 0
+
+
+def test_pieces_are_forgotten_and_encode_the_same_again():
+    encoder = PieceEncoder.of(vocabulary_text())
+    block = next(text_blocks(pa.array(["some words", "and some more words"])))
+    before = encoder.encode(block)[0].tolist()
+    assert encoder.known
+    forget_pieces()
+    assert not encoder.known and encoder.encode(block)[0].tolist() == before
