@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions import json as J
 from shoptide.operators import cdc, logs
+from shoptide.plans import jobs
 from shoptide.streaming.statistics import keyword_search_query
 from shoptide.streaming.topics import TOPIC_SCHEMA
 
@@ -72,3 +73,11 @@ def test_typed_changes_do_not_make_texts_of_their_rows(spark):
     facts = cdc.all_insert_facts(cdc.classify_changes(messages, texts=False))
     assert "from_json" not in plan_of(facts) and "JsonToStructs" not in plan_of(facts)
     assert "data" in cdc.classify_changes(messages).columns
+
+
+@pytest.mark.parametrize("job", [jobs.page_log, jobs.start_log, jobs.user_jump_detail, jobs.unique_visit])
+def test_jobs_that_repair_flags_read_stored_fields(spark, tmp_path, job):
+    # Made-up pages of one device.
+    pages = [{"common": {"mid": "m1", "is_new": "1"}, "page": {"page_id": "home"}, "ts": 1_622_500_000_000 + i} for i in range(3)]
+    spark.createDataFrame([(i, None, json.dumps(p)) for i, p in enumerate(pages)], TOPIC_SCHEMA).write.parquet(f"{tmp_path}/app_log.parquet")
+    assert parses(job(spark, str(tmp_path))) == 0
