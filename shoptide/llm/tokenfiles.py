@@ -23,7 +23,7 @@ from shoptide.llm import huffman
 from shoptide.llm.staging import Stage, new_folder, open_store, staged
 from shoptide.llm.tables import read_table
 from shoptide.llm.textblocks import column, text_blocks
-from shoptide.llm.tokenizing import PieceEncoder, forget_pieces, vocabulary_text
+from shoptide.llm.tokenizing import PieceEncoder, forget_pieces, return_freed_memory, vocabulary_text
 
 END_ID = 2
 IDS_PER_FILE = 16_000_000
@@ -36,6 +36,7 @@ def encode(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_freed_memory()
         encoder = PieceEncoder.of(shared.value)
         for batch in batches:
             for block in text_blocks(column(batch, "text")):
@@ -74,6 +75,7 @@ def write_files(encoded: DataFrame, kind: str, folder: str, ids_per_file: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_pieces()
+        return_freed_memory()
         part = TaskContext.get().partitionId()
         name = f"ids-{part:06d}-{uuid.uuid4().hex}.tok"
         store, path = open_store(folder)

@@ -8,10 +8,12 @@ the ids of their pieces.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shoptide.llm.textblocks import IS_SPACE, SPACES, TextBlock, hash_spans
@@ -35,6 +37,17 @@ def forget_pieces() -> None:
         encoder.known = {}
 
 
+def return_freed_memory() -> None:
+    """Give memory that this worker has freed back to the system, where its C library can.
+
+    Workers outlive a step, and what a step has freed would otherwise stay with them.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:
+        trim(0)
+
+
 def piece_starts(block: TextBlock) -> np.ndarray:
     """Where pieces start: at texts, and at white space after a word.
 
