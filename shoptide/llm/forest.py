Sort shingles text by text, for op8_near_duplicates

Symptom: Near-duplicate search spent more than half of its CPU time in Python, most of it on making signatures.
Evidence: Over 0.51 GB of documents it took 315 CPU seconds a GB, 192 of them in Python. A profile of the signature function showed over a third of its time in one two-key sort of the shingles of all texts of a block.
Fix: Each text's shingles are sorted on their own, minima are shortened to 32 bits after they are found and not before, and common shingles of a pair are counted without building their list. Signatures and links stay the same.
Effect: at 0.6 GB of input CPU 715 -> 680 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.92 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 13883 -> 9662 s, shuffle 18.71 -> 18.71 GB, spill 0.00 -> 0.00 GB, read 27.76 -> 27.76 GB, longest task 583 -> 406 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 14892 -> 11793 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 499 -> 468 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -69,14 +69,19 @@ class Likeness:
             few = np.flatnonzero(words.counts == short)
             whole = np.array([join_hashes(words.hashes[s : s + short], short)[0] for s in words.first[few]], np.uint64)
             text, hashes = np.concatenate((text, few)), np.concatenate((hashes, mix64(whole + np.uint64(short))))
-        order = np.lexsort((hashes, text))
+        order = np.argsort(text, kind="stable")
         text, hashes = text[order], hashes[order]
+        for own in np.split(hashes, np.flatnonzero(np.diff(text)) + 1):
+            own.sort()
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
         return text[new], hashes[new]
 
     def alike(self, a: np.ndarray, b: np.ndarray) -> bool:
-        common = len(np.intersect1d(a, b, assume_unique=True))
+        """Whether two shingle sets are similar enough; each holds a shingle once."""
+        both = np.concatenate((a, b))
+        both.sort()
+        common = np.count_nonzero(both[1:] == both[:-1])
         return 100 * common >= self.percent * (len(a) + len(b) - common)
 
 
@@ -101,7 +106,8 @@ def signatures(docs: DataFrame, likeness: Likeness) -> DataFrame:
                 if len(text):
                     first = (np.cumsum(sizes) - sizes)[sizes > 0]
                     keys = _set_keys(hashes, first)
-                    minima = np.column_stack([np.minimum.reduceat((hashes * a + b) >> np.uint64(32), first) for a, b in _FACTORS.T]).astype(">u4")
+                    minima = np.column_stack([np.minimum.reduceat(hashes * a + b, first) for a, b in _FACTORS.T])
+                    minima = (minima >> np.uint64(32)).astype(">u4")
                 place = (np.cumsum(sizes > 0) - 1).tolist()
                 rows = [[k if n else None for k, n in zip(place, sizes)]] * 3
                 parts = (keys, minima, minima.astype(np.uint8))

@@ -4,6 +4,8 @@ import itertools
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from samples import prose
@@ -11,6 +13,7 @@ from samples import prose
 from shoptide.llm.components import components
 from shoptide.llm import forest
 from shoptide.llm.forest import Likeness, first_of_each, near_duplicates
+from shoptide.llm.textblocks import text_blocks
 
 
 def plain_components(nodes, edges):
@@ -44,6 +47,22 @@ def test_components(spark, edges):
     assert got == want
 
 
+def test_shingles_are_distinct_and_in_order():
+    texts = ["b a b a b a b a", None, "one", "z y x w v u", "", "one two", "ONE", " \n", "z y x w v u", "a b a b a b a"]
+    for width in (3, 5):
+        likeness, found = Likeness(width), {}
+        for block in text_blocks(pa.array(texts), lower=True, max_texts=7):
+            text, hashes = likeness.shingles(block)
+            assert list(zip(text, hashes)) == sorted(set(zip(text, hashes)))
+            found |= {block.first_row + i: hashes[text == i] for i in range(len(block))}
+        sets = plain_sets(enumerate(texts), width)
+        assert {i: len(x) for i, x in found.items()} == {i: len(x) for i, x in sets.items()}
+        for (i, a), (j, b) in itertools.combinations(found.items(), 2):
+            common, total = len(sets[i] & sets[j]), len(sets[i] | sets[j])
+            assert len(np.intersect1d(a, b)) == common
+            assert likeness.alike(a, b) == (100 * common >= likeness.percent * total)
+
+
 def test_matches_all_pairs(spark):
     draw = random.Random(12)
     texts = [prose(draw, words=draw.randint(30, 300)) for _ in range(60)]
