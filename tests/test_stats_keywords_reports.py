@@ -24,6 +24,26 @@ def test_distinct_order_counts_per_window(spark):
     assert (got[28]["order_ct"], got[28]["click_ct"]) == (1, 1)
 
 
+def test_items_without_an_order_id_count_in_sums_only(spark):
+    rows = [(1_000, 1, "order", None, 2, "1.00"), (2_000, 1, "order", None, None, None), (3_000, 1, "order", 7, 1, "2.50"),
+            (4_000, 1, "order", 7, 1, "2.50"), (12_000, 1, "order", 7, 4, None), (5_000, 1, "click", None, None, None), (6_000, 2, "cart", None, None, None)]
+    items = spark.createDataFrame(
+        [(*r[:5], r[5] and Decimal(r[5])) for r in rows], "_ms bigint, sku_id bigint, _src string, _oid bigint, order_sku_num bigint, order_amount decimal(16,2)"
+    )
+    items = items.withColumn("click_ct", F.when(F.col("_src") == "click", F.lit(1).cast("bigint")))
+    got = {(r["_stt"], r["sku_id"]): (r["order_sku_num"], r["order_amount"], r["order_ct"], r["click_ct"], r["paid_order_ct"]) for r in stats.product_measures(items).collect()}
+    assert got == {(0, 1): (4, Decimal("6.00"), 1, 1, 0), (10_000, 1): (4, Decimal("0.00"), 1, 0, 0), (0, 2): (0, Decimal("0.00"), 0, 0, 0)}
+
+
+def test_only_items_of_orders_are_summed_per_order(spark):
+    clicks = spark.range(3).selectExpr("id AS _ms", "id AS sku_id", "'click' AS _src", "CAST(NULL AS bigint) AS _oid", "1L AS click_ct")
+    placed = spark.range(5).selectExpr("id AS _ms", "id AS sku_id", "'order' AS _src", "id AS _oid", "CAST(NULL AS bigint) AS click_ct")
+    plan = stats.product_measures(clicks.union(placed))._jdf.queryExecution().optimizedPlan().toString()
+    per_order = plan[plan.rindex("Aggregate") :]
+    assert "Range (0, 5" in per_order and "Range (0, 3" not in per_order
+    assert plan.count("Range (0, 5") == plan.count("Range (0, 3") == 1
+
+
 def test_ratios_round_half_up(spark):
     row = spark.range(1).select(
         bounce_rate(F.lit(1), F.lit(8)).alias("br"),
