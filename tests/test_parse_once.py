@@ -4,6 +4,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from sample_data import data_dir
 
 from shoptide.functions import json as J
 from shoptide.operators import cdc, logs
@@ -81,3 +82,9 @@ def test_jobs_that_repair_flags_read_stored_fields(spark, tmp_path, job):
     pages = [{"common": {"mid": "m1", "is_new": "1"}, "page": {"page_id": "home"}, "ts": 1_622_500_000_000 + i} for i in range(3)]
     spark.createDataFrame([(i, None, json.dumps(p)) for i, p in enumerate(pages)], TOPIC_SCHEMA).write.parquet(f"{tmp_path}/app_log.parquet")
     assert parses(job(spark, str(tmp_path))) == 0
+
+
+def test_product_statistics_read_the_changes_once(spark):
+    files = jobs.product_stats(spark, data_dir("sf0.001")).inputFiles()
+    assert any("app_log" in f for f in files)
+    assert not any("db_changes" in f for f in files)  # all that comes from changes is stored by now
